@@ -1,0 +1,171 @@
+"""The array steps of growing Gini trees level by level.
+
+A level is grown in three steps. ``tally`` counts labels per node, candidate input and bin;
+``choose_splits`` picks each node's best cut from such counts; ``branch`` makes the next level.
+Counts add up, so the steps work alike within one task and across a shuffle. All randomness is a hash
+of row, tree and path, so the trees do not depend on how the rows were spread over tasks.
+
+Inputs are ``codes``: a matrix with a bin number for every row and input.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from reelmill.functions.vectors import run_starts
+
+# Values of a node's `input` other than the input it splits on. A graft is continued by a subtree
+# that is stored apart.
+LEAF = -1
+GRAFT = -2
+
+# Rows whose code reaches `cut` go to node `left + 1`. `share` is the node's share of label 1.
+NODE = np.dtype(
+    [("input", "<i4"), ("left", "<i4"), ("share", "<f4"), ("depth", "<i2"), ("cut", "u1")]
+)
+GROWING_NODE = np.dtype([*NODE.descr, ("tree", "<i4"), ("path", "<u8")])
+SPLIT = np.dtype([("node", "i8"), ("rows", "i8"), ("share", "f8"), ("slot", "i8"), ("cut", "i8")])
+
+# A tally cell packs node, candidate slot and bin into one sortable number. Slot 0 holds the totals.
+NODE_SHIFT, _SLOT_SHIFT = 24, 8
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+
+
+@dataclass(frozen=True)
+class GrowthRules:
+    """``subsets`` holds random draws of candidate inputs, one of which each node picks."""
+
+    subsets: np.ndarray
+    max_depth: int
+    min_leaf: int
+
+    def candidates(self, level: np.ndarray) -> np.ndarray:
+        return self.subsets[level["path"] % np.uint64(len(self.subsets))]
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of 64-bit keys."""
+    keys = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> 31)
+
+
+def plant(trees: np.ndarray) -> np.ndarray:
+    """The root nodes of the trees with these numbers."""
+    roots = np.zeros(len(trees), GROWING_NODE)
+    roots["input"], roots["tree"], roots["path"] = LEAF, trees, scramble(trees)
+    return roots
+
+
+def bootstrap(row_keys: np.ndarray, labels: np.ndarray, trees: np.ndarray) -> tuple:
+    """Draw each row into each tree a Poisson(1) number of times.
+
+    Returns, for every row that a tree drew: the row, the tree's position, and a tag that packs the
+    number of draws with the label.
+    """
+    uniform = scramble(row_keys.astype(np.uint64) ^ scramble(trees)[:, None]) / 2.0**64
+    draws = np.searchsorted(_POISSON_CDF, uniform)
+    root, row = np.nonzero(draws)
+    return row, root, draws[root, row] * 2 + labels[row]
+
+
+def tally(codes, row, node, tag, candidates) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cells that occur, and for each its counts of rows, draws and draws of label 1.
+
+    Most inputs are in bin 0 for most rows. That bin is left out, as it follows from the totals.
+    """
+    seen = codes.take(candidates.take(node, axis=0) + (row * codes.shape[1])[:, None]).ravel()
+    filled = np.flatnonzero(seen != 0)
+    sample = filled // candidates.shape[1]
+    slot = filled - sample * candidates.shape[1] + 1
+    totals = node << (NODE_SHIFT + 8) | tag
+    in_bins = totals[sample] | (slot << _SLOT_SHIFT | seen[filled]) << 8
+    tagged = np.sort(np.concatenate((totals, in_bins)))
+    cells, draws = tagged >> 8, (tagged & 0xFF) >> 1
+    starts = run_starts(cells)
+    sums = [np.add.reduceat(counted, starts) for counted in (draws, draws * (tagged & 1))]
+    return cells[starts], np.array([np.diff(starts, append=len(cells)), *sums])
+
+
+def choose_splits(cells: np.ndarray, counts: np.ndarray, min_leaf: int) -> np.ndarray:
+    """Each tallied node's cut with the greatest fall in Gini impurity; slot -1 if there is none."""
+    node_starts, slot_starts = run_starts(cells >> NODE_SHIFT), run_starts(cells >> _SLOT_SHIFT)
+    node_sizes, slot_sizes = (np.diff(at, append=len(cells)) for at in (node_starts, slot_starts))
+    totals, running = counts[:, node_starts], np.cumsum(counts, axis=1)
+    right = np.repeat(running[:, slot_starts + slot_sizes - 1], slot_sizes, 1) - running + counts
+    left_rows, left_draws, left_ones = (np.repeat(totals, node_sizes, 1) - right).astype(float)
+    right_rows, right_draws, right_ones = right.astype(float)
+
+    gain = (left_ones * right_draws - right_ones * left_draws) ** 2
+    gain /= np.maximum(left_draws * right_draws, 1)
+    gain[np.minimum(left_rows, right_rows) < min_leaf] = 0
+    tied = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, node_starts), node_sizes))
+    best = tied[np.searchsorted(tied, node_starts)]
+
+    same_input = cells[best - 1] >> _SLOT_SHIFT == cells[best] >> _SLOT_SHIFT
+    bin_below = np.where(same_input, cells[best - 1] & 0xFF, 0)
+    splits = np.empty(len(best), SPLIT)
+    splits["node"], splits["rows"] = cells[best] >> NODE_SHIFT, totals[0]
+    splits["share"] = totals[2] / totals[1]
+    splits["slot"] = np.where(gain[best] > 0, (cells[best] >> _SLOT_SHIFT & 0xFFFF) - 1, -1)
+    splits["cut"] = (bin_below + (cells[best] & 0xFF) + 1) // 2
+    return splits
+
+
+def branch(level, splits, candidates, next_index: int, max_depth: int) -> np.ndarray:
+    """Record the splits in ``level`` and return its children, numbered from ``next_index``."""
+    level["share"][splits["node"]] = splits["share"]
+    taken = splits[(splits["slot"] >= 0) & (level["depth"][splits["node"]] < max_depth)]
+    parents = taken["node"]
+    level["input"][parents], level["cut"][parents] = candidates[parents, taken["slot"]], taken["cut"]
+    level["left"][parents] = next_index + 2 * np.arange(len(parents))
+
+    twice = np.repeat(parents, 2)
+    children = np.zeros(len(twice), GROWING_NODE)
+    children["input"], children["tree"] = LEAF, level["tree"][twice]
+    children["depth"] = level["depth"][twice] + 1
+    children["path"] = scramble(level["path"][twice] + np.arange(len(twice), dtype=np.uint64) % 2)
+    return children
+
+
+def grow(roots, codes, labels, row_keys, rules: GrowthRules) -> np.ndarray:
+    """Grow roots that all hold these rows to full depth. The roots come first in the result."""
+    row, node, tag = bootstrap(row_keys, labels, roots["tree"])
+    levels, n_nodes = [roots.copy()], len(roots)
+    while len(row):
+        level, candidates = levels[-1], rules.candidates(levels[-1])
+        splits = choose_splits(*tally(codes, row, node, tag, candidates), rules.min_leaf)
+        levels.append(branch(level, splits, candidates, n_nodes, rules.max_depth))
+        moving = np.flatnonzero(level["input"].take(node) >= 0)
+        row, tag = row[moving], tag[moving]
+        node = _child(level, node[moving], codes, row) - n_nodes
+        n_nodes += len(levels[-1])
+    return np.concatenate(levels)
+
+
+def descend(nodes, codes, row, start, max_depth: int) -> np.ndarray:
+    """The nodes at which rows stop when they walk down from ``start``, at most to ``max_depth``."""
+    columns = {name: np.ascontiguousarray(nodes[name]) for name in ("input", "cut", "left")}
+    is_open = (nodes["input"] >= 0) & (nodes["depth"] < max_depth)
+    at = start.astype(np.int64)
+    moving = np.flatnonzero(is_open[at])
+    while len(moving):
+        reached = _child(columns, at[moving], codes, row[moving])
+        at[moving] = reached
+        moving = moving[is_open[reached]]
+    return at
+
+
+def _child(nodes, node, codes, row) -> np.ndarray:
+    code = codes.take(row * codes.shape[1] + nodes["input"].take(node))
+    return nodes["left"].take(node).astype(np.int64) + (code >= nodes["cut"].take(node))
+
+
+def pack(nodes: np.ndarray) -> bytes:
+    """Grown nodes in the form in which they are stored."""
+    return nodes[list(NODE.names)].astype(NODE).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, NODE)

@@ -1,0 +1,72 @@
+"""Feature vectors as one byte per input, the form in which the forest reads them."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.vectors import SparseRows, entries
+
+MAX_BINS = 128
+
+# Only the placing of the bin edges rests on a sample. Every row is binned and learned from.
+EDGE_SAMPLE_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Rising edges for each input. A value's bin is the number of edges below it."""
+
+    edges: list[list[float]]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, key: str, width: int) -> "Binning":
+        """Space the edges evenly among the distinct values of each input in ``features``."""
+        sample = examples.orderBy(F.xxhash64(key), key).limit(EDGE_SAMPLE_ROWS)
+        vectors = SparseRows.of(sample.select(*entries("features")).toArrow())
+        order = np.argsort(vectors.indices)
+        bounds = np.searchsorted(vectors.indices[order], np.arange(1, width))
+        edges = []
+        for values in np.split(vectors.values[order], bounds):
+            distinct = np.unique(np.append(values, 0.0))
+            picked = np.unique(np.linspace(0, len(distinct) - 1, MAX_BINS - 1).astype(int))
+            edges.append(distinct[picked].tolist())
+        return cls(edges)
+
+    @property
+    def width(self) -> int:
+        return len(self.edges)
+
+    def codes(self, vectors: SparseRows) -> np.ndarray:
+        """The bin of every row and input."""
+        # Complex numbers sort by real and then imaginary part, so one search serves all inputs.
+        edges = np.concatenate([no + 1j * np.array(own) for no, own in enumerate(self.edges)])
+        inputs = np.arange(self.width)
+        first_edge = np.searchsorted(edges.real, inputs)
+        bin_of_zero = np.searchsorted(edges, inputs + 0j) - first_edge
+        codes = np.tile(bin_of_zero.astype(np.uint8), (len(vectors), 1))
+        found = np.searchsorted(edges, vectors.indices + 1j * vectors.values)
+        codes[vectors.entry_rows(), vectors.indices] = found - first_edge[vectors.indices]
+        return codes
+
+    def transform(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, and ``features`` as a binary ``codes`` column."""
+
+        def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes = self.codes(SparseRows.of(batch))
+                yield batch.select(keep).append_column("codes", codes_to_arrow(codes))
+
+        schema = f"{examples.select(*keep).schema.toDDL()}, codes binary"
+        return examples.select(*keep, *entries("features")).mapInArrow(add_codes, schema)
+
+
+def codes_to_arrow(codes: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in codes], pa.binary())
+
+
+def codes_from_arrow(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)

@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from reelmill.functions.lists import each_entry
 from reelmill.functions.numbers import log_cell, pearson
 from reelmill.operators.ranking import is_first, top_rows
-from reelmill.operators.summaries import Summary
+from reelmill.operators.summaries import SKETCH_ACCURACY, Summary
 from reelmill.session import local_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
 NEGLIGIBLE_DENSITY = 1e-12
 
-# Approximate quantiles are off by at most one in this many ranks.
-SKETCH_ACCURACY = 10_000
-
 
 def histogram(rows: DataFrame, column: str, n_bins: int, summary: Summary) -> DataFrame:
     """Equal bins from the least to the greatest value, empty ones too. No values give no bins."""

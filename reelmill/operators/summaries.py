@@ -18,8 +18,10 @@ from reelmill.session import local_frame
 
 MAX_SORTED_VALUES = 500_000
 
+# Sketched quantiles are off by at most one in this many ranks.
+SKETCH_ACCURACY = 5_000
+
 _STEPS = 1_000
-_SKETCH_ACCURACY = 4 * _STEPS
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def _values_at_ranks(values: DataFrame, ranks: dict, counts: dict, max_sorted: i
                     found[interval.series, rank] = interval.low
                 elif offset >= n_inside:
                     found[interval.series, rank] = interval.high
-                elif n_inside <= max(max_sorted, _SKETCH_ACCURACY):
+                elif n_inside <= max(max_sorted, SKETCH_ACCURACY):
                     narrow.setdefault(interval, {})[rank] = offset
                 else:
                     # A whole step of slack on each side outweighs the sketch's error.
@@ -128,7 +130,7 @@ def _measure(values: DataFrame, intervals: Sequence[_Interval]) -> dict:
         F.count_if(F.col("value") <= F.col("low")),
         F.count("inside"),
         F.min("inside"),
-        F.percentile_approx("inside", fractions, _SKETCH_ACCURACY),
+        F.percentile_approx("inside", fractions, SKETCH_ACCURACY),
         F.max("inside"),
     )
     return {

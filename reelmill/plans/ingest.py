@@ -148,6 +148,12 @@ def export_json_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     return read_json_arrays(spark, folder.path).agg(F.count("*").alias("n_records"))
 
 
+def unstored_arrivals(workspace: Workspace) -> DataFrame:
+    """The latest landed record of each movie that the store lacks, flat and uncleaned."""
+    latest = flatten(details.latest_records(_responses(workspace)))
+    return latest.join(workspace.stored_movies(), "movie_id", "left_anti")
+
+
 def _responses(workspace: Workspace) -> DataFrame:
     return use_all_cores(workspace.delivered("detail_responses"))
 

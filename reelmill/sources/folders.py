@@ -4,7 +4,10 @@ import json
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -55,3 +58,16 @@ class Folder:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+    def write_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a new Parquet table, and return it as written."""
+        table = self / name
+        rows.write.parquet(table.path)
+        table.write_json(_SCHEMA_FILE, rows.schema.jsonValue())
+        return self.spark.read.schema(rows.schema).parquet(table.path)
+
+    def read_rows(self, name: str) -> DataFrame:
+        """Scan what ``write_rows`` wrote, without a job to infer its schema."""
+        table = self / name
+        schema = StructType.fromJson(table.read_json(_SCHEMA_FILE))
+        return self.spark.read.schema(schema).parquet(table.path)

@@ -13,7 +13,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelmill.operators.ranking import last_per_key
 from reelmill.sources.folders import Folder
@@ -21,7 +20,6 @@ from reelmill.sources.folders import Folder
 MAX_PATCHES = 16
 
 _MARKER = "_PUBLISHED"
-_SCHEMA = "_schema.json"
 _VERSION = re.compile(r"\d{10}-(whole|patch)")
 
 
@@ -80,7 +78,7 @@ class Table(Published):
         self.key = key
 
     def read(self) -> DataFrame:
-        whole, *patches = (_scan(version) for version in self._require_live())
+        whole, *patches = (version.read_rows("rows") for version in self._require_live())
         if not patches:
             return whole
         numbered = (patch.withColumn("patch_no", F.lit(no)) for no, patch in enumerate(patches))
@@ -91,7 +89,7 @@ class Table(Published):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        return _scan(self._write(rows, "whole"))
+        return self._write(rows, "whole")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys, replacing the rows that hold these keys now.
@@ -106,13 +104,6 @@ class Table(Published):
         if n_live >= MAX_PATCHES:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str) -> Folder:
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         with self.new_version(kind) as folder:
-            rows.write.parquet(folder.path)
-            folder.write_json(_SCHEMA, rows.schema.jsonValue())
-        return folder
-
-
-def _scan(version: Folder) -> DataFrame:
-    schema = StructType.fromJson(version.read_json(_SCHEMA))
-    return version.spark.read.schema(schema).parquet(version.path)
+            return folder.write_rows("rows", rows)
