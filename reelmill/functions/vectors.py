@@ -4,6 +4,7 @@ Arrow cannot carry MLlib's vector type, so tasks receive the ``indices`` and ``v
 ``entries`` takes out of it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +52,13 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def split(self, size: int) -> Iterator["SparseRows"]:
+        """Consecutive batches of at most ``size`` vectors."""
+        for first in range(0, len(self), size):
+            offsets = self.offsets[first : first + size + 1]
+            own = slice(offsets[0], offsets[-1])
+            yield SparseRows(offsets - offsets[0], self.indices[own], self.values[own])
+
     def entry_rows(self) -> np.ndarray:
         """The row that each stored entry belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))

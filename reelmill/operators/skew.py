@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.session import materialize
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -22,8 +24,12 @@ def salted_join(
 
 
 def with_chunks(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int) -> DataFrame:
-    """Add a ``chunk`` number that deals each group into pieces of about ``size`` rows at most."""
+    """Add a ``chunk`` number that deals each group into pieces of about ``size`` rows at most.
+
+    The oversized groups are written down first. Spark then knows how many there are, and either
+    broadcasts them or splits the hot partitions of a shuffle join.
+    """
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_chunks"))
-    sized = salted_join(rows, counts.where(F.col("_chunks") > 1), keys, spread_by, "left")
+    sized = rows.join(materialize(counts.where(F.col("_chunks") > 1)), list(keys), "left")
     chunk = F.pmod(F.xxhash64(spread_by, *keys), F.coalesce("_chunks", F.lit(1)))
     return sized.select(*rows.columns, chunk.alias("chunk"))

@@ -1,7 +1,7 @@
 """Where a job finds its input and leaves its output."""
 
 import logging
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark = spark
         self.data = Folder(spark, str(data_dir))
-        self._work_dir = work_dir
-
-    @cached_property
-    def work(self) -> Folder:
-        return Folder(self.spark, str(self._work_dir or scratch_path(self.spark, "work")))
+        self.work = Folder(spark, str(work_dir or scratch_path(spark, "work")))
 
     def delivered(self, name: str) -> DataFrame:
         return read_delivered(self.data, name)

@@ -1 +1,6 @@
-"""Structured Streaming jobs that follow the landed detail replies."""
+"""Structured Streaming jobs that follow the landed detail replies.
+
+Each job takes in whatever has landed since its last run with the same work folder, and then stops.
+With ``every`` set to an interval such as '1 minute', it keeps running instead. Replies may be days
+late and must still count, so no job drops rows by a watermark.
+"""
