@@ -3,29 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.json_text import STRICT_JSON, is_filled_object
 from reelmill.schemas import RECORD_FIELDS
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OPENS_WITH_A_KEY = r'\A[ \t\r\n]*\{[ \t\r\n]*"'
-
-
-def is_filled_json_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object with at least one key.
-
-    Spark stops reading after the first JSON value and would overlook whatever trails it. So the
-    text is read as the first item of a two-item array, whose second item is a seal made from the
-    text's hash. The seal is only found in its place if everything before it was well-formed.
-    """
-    seal = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(framed, "array<struct<_seal bigint>>", STRICT_JSON)
-    sealed = F.get(items, 1)["_seal"] == seal
-    return F.coalesce(text.rlike(_OPENS_WITH_A_KEY) & sealed, F.lit(False))
-
 
 def is_usable() -> Column:
     """Whether the reply succeeded and its body can be read as a movie record."""
-    return (F.col("http_status") == 200) & is_filled_json_object(F.col("body"))
+    return (F.col("http_status") == 200) & is_filled_object(F.col("body"))
 
 
 def outcome() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import keyword_tokens
-from reelmill.functions.vectors import each_component, entries
+from reelmill.functions.vectors import entries
 from reelmill.operators.ranking import top_per_group
 from reelmill.operators.summaries import Summary, summarize
 from reelmill.operators.tfidf import Vocabulary, most_frequent_first, term_counts
@@ -181,19 +181,15 @@ class InputEncoding:
 
     def amounts(self, movies: DataFrame) -> DataFrame:
         """The inputs as (movie_id, feature, amount) rows: all z-scores, and the other non-zeros."""
-        vectors = self.transform(movies).select("*", *entries("features"))
-        n_numeric = len(self.scalings)
-        n_stored = F.size(F.filter("indices", lambda index: index < n_numeric))
-
-        def with_all_z_scores(column: str, z_part: Column) -> Column:
-            return F.concat(z_part, F.slice(column, n_stored + 1, F.size(column))).alias(column)
-
-        z_scores = F.array(*(scaling.z_score(name) for name, scaling in self.scalings.items()))
-        complete = vectors.select(
-            "movie_id",
-            with_all_z_scores("indices", F.sequence(F.lit(0), F.lit(n_numeric - 1))),
-            with_all_z_scores("values", z_scores),
+        z_scores = [
+            F.struct(F.lit(no).alias("indices"), scaling.z_score(name).alias("values"))
+            for no, (name, scaling) in enumerate(self.scalings.items())
+        ]
+        others = F.filter(
+            F.arrays_zip("indices", "values"),
+            lambda entry: (entry["indices"] >= len(z_scores)) & (entry["values"] != 0),
         )
+        each_input = F.inline(F.concat(F.array(*z_scores), others)).alias("index", "amount")
+        inputs = self.transform(movies).select("*", *entries("features")).select("movie_id", each_input)
         names = local_frame(movies.sparkSession, enumerate(self.feature_names), "index int, feature string")
-        named = complete.select("movie_id", each_component()).join(F.broadcast(names), "index")
-        return named.select("movie_id", "feature", F.col("value").alias("amount"))
+        return inputs.join(F.broadcast(names), "index").select("movie_id", "feature", "amount")

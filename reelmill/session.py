@@ -20,6 +20,7 @@ def build_session(app_name: str = "reelmill", settings: dict | None = None) -> S
     """Start a session. Master, memory and shuffle width are left to the deployment."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -5,13 +5,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.replies import STRICT_JSON
+from reelmill.functions.json_text import STRICT_JSON, is_well_formed
 from reelmill.operators.raw_catalog import place_after
 from reelmill.schemas import DELIVERED, MOVIE_FIELDS
 from reelmill.session import materialize
 
 RECORDS_PER_FILE = 5_000
 
+_FAIL_FAST = {"mode": "FAILFAST", **STRICT_JSON}
+_FILE_ORDER = ("file_path", "item_no")
+
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Nested raw records from array files, which are parsed once. A malformed file is an error.
@@ -19,17 +22,19 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     Records that carry no ``ingest_seq`` are placed after the others, by file name and then in the
     order of their array.
     """
-    options = {"multiLine": "true", "mode": "FAILFAST", "encoding": "UTF-8", **STRICT_JSON}
-    files = spark.read.schema(DELIVERED["raw_movies"]).options(**options).json(path)
-    file_order = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
-    records = materialize(files.withColumn("file_order", file_order))
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
+    array = F.from_json("value", f"array<struct<{DELIVERED['raw_movies']}>>", _FAIL_FAST)
+    malformed = F.raise_error(F.concat("file_path", F.lit(" is not well-formed JSON")))
+    checked = F.when(is_well_formed(F.col("value")), array).otherwise(malformed)
+    items = files.select("file_path", F.posexplode(checked).alias("item_no", "record"))
+    records = materialize(items.select(*_FILE_ORDER, "record.*"))
 
     unplaced = F.isnull("ingest_seq")
     last, n_unplaced = records.agg(F.max("ingest_seq"), F.count_if(unplaced)).first()
     if n_unplaced:
-        appended = place_after(last or 0, records.where(unplaced), ["file_order"], "ingest_seq")
+        appended = place_after(last or 0, records.where(unplaced), _FILE_ORDER, "ingest_seq")
         records = records.where(~unplaced).unionByName(appended)
-    return records.drop("file_order")
+    return records.drop(*_FILE_ORDER)
 
 
 def write_json_arrays(raw: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
