@@ -1,4 +1,9 @@
-"""Strict checks of JSON text."""
+"""Strict checks of JSON text.
+
+Spark stops reading after the first JSON value and would overlook whatever trails it. So the text is
+read as the first item of an array whose second item holds a seal, made from the text's hash. The
+seal is found in its place only if everything before it was well-formed. No other field is decoded.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,18 +12,20 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_WITH_A_KEY = r'\A[ \t\r\n]*\{[ \t\r\n]*"'
 
 
-def is_well_formed(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON value. False for null.
+def is_filled_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object with at least one key. False for null."""
+    found = _item_after(text, '{"_seal":%d}', "struct<_seal bigint>")["_seal"]
+    return text.rlike(_OPENS_WITH_A_KEY) & found.eqNullSafe(F.xxhash64(text))
 
-    Spark stops reading after the first value and would overlook whatever trails it. So the text is
-    read as the first item of an array whose second item is a seal, made from the text's hash. The
-    seal is found in its place only if everything before it was well-formed.
-    """
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    return F.get(F.from_json(framed, "array<string>", STRICT_JSON), 1).eqNullSafe(seal)
 
+def is_array_of_objects(text: Column) -> Column:
+    """Whether the text is exactly one JSON array of objects. False for null."""
+    found = _item_after(text, '[{"_seal":%d}]', "array<struct<_seal bigint>>")["_seal"]
+    return found.eqNullSafe(F.array(F.xxhash64(text)))
 
-def is_filled_object(text: Column) -> Column:
-    """Whether the text is a well-formed JSON object with at least one key. False for null."""
-    return text.rlike(_OPENS_WITH_A_KEY) & is_well_formed(text)
+
+def _item_after(text: Column, sealed_item: str, item_type: str) -> Column:
+    before, after = sealed_item.split("%d")
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+    return F.get(F.from_json(framed, f"array<{item_type}>", STRICT_JSON), 1)

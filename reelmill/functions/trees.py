@@ -2,8 +2,8 @@
 
 A level is grown in three steps. ``tally`` counts labels per node, candidate input and bin;
 ``choose_splits`` picks each node's best cut from such counts; ``branch`` makes the next level.
-Counts add up, so the steps work alike within one task and across a shuffle. All randomness is a hash
-of row, tree and path, so the trees do not depend on how the rows were spread over tasks.
+Counts add up, so the steps work alike within one task and across a shuffle. All randomness is a
+hash of row, tree and path, so the trees do not depend on how the rows were spread over tasks.
 
 Inputs are ``codes``: a matrix with a bin number for every row and input.
 """
@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelmill.functions.vectors import run_starts
+from reelmill.functions.arrays import run_starts, scramble
+
+UNLIMITED_DEPTH = np.iinfo(np.int16).max
 
 # Values of a node's `input` other than the input it splits on. A graft is continued by a subtree
 # that is stored apart.
@@ -43,14 +45,6 @@ class GrowthRules:
         return self.subsets[level["path"] % np.uint64(len(self.subsets))]
 
 
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash of 64-bit keys."""
-    keys = keys.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> 31)
-
-
 def plant(trees: np.ndarray) -> np.ndarray:
     """The root nodes of the trees with these numbers."""
     roots = np.zeros(len(trees), GROWING_NODE)
@@ -70,12 +64,16 @@ def bootstrap(row_keys: np.ndarray, labels: np.ndarray, trees: np.ndarray) -> tu
     return row, root, draws[root, row] * 2 + labels[row]
 
 
-def tally(codes, row, node, tag, candidates) -> tuple[np.ndarray, np.ndarray]:
+def tally(
+    codes: np.ndarray, row: np.ndarray, node: np.ndarray, tag: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted cells that occur, and for each its counts of rows, draws and draws of label 1.
 
     Most inputs are in bin 0 for most rows. That bin is left out, as it follows from the totals.
     """
-    seen = codes.take(candidates.take(node, axis=0) + (row * codes.shape[1])[:, None]).ravel()
+    places = candidates.take(node, axis=0)
+    places += (row * codes.shape[1])[:, None]
+    seen = codes.take(places.ravel(), mode="wrap")
     filled = np.flatnonzero(seen != 0)
     sample = filled // candidates.shape[1]
     slot = filled - sample * candidates.shape[1] + 1
@@ -113,12 +111,15 @@ def choose_splits(cells: np.ndarray, counts: np.ndarray, min_leaf: int) -> np.nd
     return splits
 
 
-def branch(level, splits, candidates, next_index: int, max_depth: int) -> np.ndarray:
+def branch(
+    level: np.ndarray, splits: np.ndarray, next_index: int, rules: GrowthRules
+) -> np.ndarray:
     """Record the splits in ``level`` and return its children, numbered from ``next_index``."""
     level["share"][splits["node"]] = splits["share"]
-    taken = splits[(splits["slot"] >= 0) & (level["depth"][splits["node"]] < max_depth)]
+    taken = splits[(splits["slot"] >= 0) & (level["depth"][splits["node"]] < rules.max_depth)]
     parents = taken["node"]
-    level["input"][parents], level["cut"][parents] = candidates[parents, taken["slot"]], taken["cut"]
+    level["input"][parents] = rules.candidates(level)[parents, taken["slot"]]
+    level["cut"][parents] = taken["cut"]
     level["left"][parents] = next_index + 2 * np.arange(len(parents))
 
     twice = np.repeat(parents, 2)
@@ -129,14 +130,20 @@ def branch(level, splits, candidates, next_index: int, max_depth: int) -> np.nda
     return children
 
 
-def grow(roots, codes, labels, row_keys, rules: GrowthRules) -> np.ndarray:
+def grow(
+    roots: np.ndarray,
+    codes: np.ndarray,
+    labels: np.ndarray,
+    row_keys: np.ndarray,
+    rules: GrowthRules,
+) -> np.ndarray:
     """Grow roots that all hold these rows to full depth. The roots come first in the result."""
     row, node, tag = bootstrap(row_keys, labels, roots["tree"])
     levels, n_nodes = [roots.copy()], len(roots)
     while len(row):
         level, candidates = levels[-1], rules.candidates(levels[-1])
         splits = choose_splits(*tally(codes, row, node, tag, candidates), rules.min_leaf)
-        levels.append(branch(level, splits, candidates, n_nodes, rules.max_depth))
+        levels.append(branch(level, splits, n_nodes, rules))
         moving = np.flatnonzero(level["input"].take(node) >= 0)
         row, tag = row[moving], tag[moving]
         node = _child(level, node[moving], codes, row) - n_nodes
@@ -144,8 +151,14 @@ def grow(roots, codes, labels, row_keys, rules: GrowthRules) -> np.ndarray:
     return np.concatenate(levels)
 
 
-def descend(nodes, codes, row, start, max_depth: int) -> np.ndarray:
-    """The nodes at which rows stop when they walk down from ``start``, at most to ``max_depth``."""
+def descend(
+    nodes: np.ndarray,
+    codes: np.ndarray,
+    row: np.ndarray,
+    start: np.ndarray,
+    max_depth: int = UNLIMITED_DEPTH,
+) -> np.ndarray:
+    """The nodes at which rows stop on their way down from ``start``."""
     columns = {name: np.ascontiguousarray(nodes[name]) for name in ("input", "cut", "left")}
     is_open = (nodes["input"] >= 0) & (nodes["depth"] < max_depth)
     at = start.astype(np.int64)

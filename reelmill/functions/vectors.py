@@ -18,7 +18,8 @@ def entries(vector: str) -> tuple[Column, Column]:
     """The ``indices`` and ``values`` that an MLlib vector stores, be it sparse or dense."""
     parts = F.unwrap_udt(vector)
     all_indices = F.sequence(F.lit(0), F.size(parts["values"]) - 1)
-    return F.coalesce(parts["indices"], all_indices).alias("indices"), parts["values"].alias("values")
+    indices = F.coalesce(parts["indices"], all_indices)
+    return indices.alias("indices"), parts["values"].alias("values")
 
 
 def each_component() -> Column:
@@ -26,11 +27,6 @@ def each_component() -> Column:
     return F.inline(F.arrays_zip("indices", "values")).alias("index", "value")
 
 
-def run_starts(keys: np.ndarray) -> np.ndarray:
-    """The positions at which a new run of equal keys begins."""
-    return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)])
-
-
 @dataclass(frozen=True)
 class SparseRows:
     """A batch of vectors in compressed sparse row form."""

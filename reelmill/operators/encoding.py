@@ -66,7 +66,7 @@ class Scaling:
         """The z-score, which is 0 throughout for a constant or wholly unknown column."""
         if not self.deviation:
             return F.lit(0.0)
-        return (F.coalesce(column, F.lit(self.median)) - self.mean) / self.deviation
+        return F.expr(f"(coalesce(`{column}`, {self.median}D) - {self.mean}D) / {self.deviation}D")
 
 
 def learn_scalings(

@@ -1,0 +1,20 @@
+"""A random forest for a 0/1 label whose trees are kept in a table.
+
+Trees of unlimited depth grow with the number of rows. MLlib's forest holds all of them in one
+process and ships them with every task, so it cannot follow a large catalogue. Here:
+
+* While a node holds more rows than a task should, it is split from label counts that Spark sums
+  over all partitions, one level per pass. These top levels are the *crown* of a tree.
+* Below the crown, rows are shuffled to the node that they reach, a *graft*, and each task finishes
+  the subtrees of its bounded share. A training set within that bound needs no crown.
+* Tops and subtrees are rows of the model table. Scoring sends movies down the tops, and shuffles
+  those that reach a graft to its subtree.
+
+The trees come out the same wherever the line between crown and subtrees falls.
+"""
+
+from reelmill.operators.forest.binning import TrainingRows
+from reelmill.operators.forest.model import Forest
+from reelmill.operators.forest.settings import ForestSettings
+
+__all__ = ["Forest", "ForestSettings", "TrainingRows"]

@@ -1,6 +1,6 @@
 """Feature vectors as one byte per input, the form in which the forest reads them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.vectors import SparseRows, entries
+from reelmill.operators.ranking import random_rows
+from reelmill.session import SEED, materialize
 
 MAX_BINS = 128
 
 # Only the placing of the bin edges rests on a sample. Every row is binned and learned from.
 EDGE_SAMPLE_ROWS = 10_000
 
+# No task is handed more than this many bytes of binned rows at once.
+TASK_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -23,14 +28,12 @@ class Binning:
     edges: list[list[float]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, key: str, width: int) -> "Binning":
-        """Space the edges evenly among the distinct values of each input in ``features``."""
-        sample = examples.orderBy(F.xxhash64(key), key).limit(EDGE_SAMPLE_ROWS)
-        vectors = SparseRows.of(sample.select(*entries("features")).toArrow())
-        order = np.argsort(vectors.indices)
-        bounds = np.searchsorted(vectors.indices[order], np.arange(1, width))
+    def of(cls, sample: SparseRows, width: int) -> "Binning":
+        """Space the edges evenly among the distinct values of each input."""
+        order = np.argsort(sample.indices)
+        bounds = np.searchsorted(sample.indices[order], np.arange(1, width))
         edges = []
-        for values in np.split(vectors.values[order], bounds):
+        for values in np.split(sample.values[order], bounds):
             distinct = np.unique(np.append(values, 0.0))
             picked = np.unique(np.linspace(0, len(distinct) - 1, MAX_BINS - 1).astype(int))
             edges.append(distinct[picked].tolist())
@@ -40,6 +43,10 @@ class Binning:
     def width(self) -> int:
         return len(self.edges)
 
+    @property
+    def rows_per_task(self) -> int:
+        return max(1, TASK_BYTES // self.width)
+
     def codes(self, vectors: SparseRows) -> np.ndarray:
         """The bin of every row and input."""
         # Complex numbers sort by real and then imaginary part, so one search serves all inputs.
@@ -52,16 +59,30 @@ class Binning:
         codes[vectors.entry_rows(), vectors.indices] = found - first_edge[vectors.indices]
         return codes
 
-    def transform(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, and ``features`` as a binary ``codes`` column."""
+
+@dataclass(frozen=True)
+class TrainingRows:
+    """(row_key, label, codes) rows on shared storage, from which many forests can be grown."""
+
+    rows: DataFrame
+    count: int
+    binning: Binning
+
+    @classmethod
+    def of(cls, examples: DataFrame, key: str, count: int, width: int) -> "TrainingRows":
+        """Bin ``count`` examples with a unique ``key``, a ``label`` and ``features``."""
+        row_key = F.xxhash64(key, F.lit("bootstrap"), F.lit(SEED)).alias("row_key")
+        vectors = examples.select(row_key, "label", *entries("features"))
+        sample = random_rows(vectors, "row_key", count, EDGE_SAMPLE_ROWS).toArrow()
+        binning = Binning.of(SparseRows.of(sample), width)
 
         def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                codes = self.codes(SparseRows.of(batch))
-                yield batch.select(keep).append_column("codes", codes_to_arrow(codes))
+                codes = codes_to_arrow(binning.codes(SparseRows.of(batch)))
+                yield batch.select(["row_key", "label"]).append_column("codes", codes)
 
-        schema = f"{examples.select(*keep).schema.toDDL()}, codes binary"
-        return examples.select(*keep, *entries("features")).mapInArrow(add_codes, schema)
+        binned = vectors.mapInArrow(add_codes, "row_key bigint, label int, codes binary")
+        return cls(materialize(binned), count, binning)
 
 
 def codes_to_arrow(codes: np.ndarray) -> pa.Array:

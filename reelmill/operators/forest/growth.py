@@ -1,0 +1,165 @@
+"""Growing the trees: crowns by aggregation, and what lies below them by shuffling rows to nodes."""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions import trees
+from reelmill.functions.trees import GrowthRules
+from reelmill.operators.forest.binning import TrainingRows, codes_from_arrow
+from reelmill.operators.forest.settings import ForestSettings
+from reelmill.session import SEED, materialize
+
+# Crowns are broadcast while they grow. Trees whose crowns would pass this size are grown apart.
+MAX_CROWN_NODES = 2_000_000
+
+_PARTS_SCHEMA = "first_tree int, n_trees int, graft int, nodes binary"
+_COUNTS = ("rows", "draws", "ones")
+_INPUT_SUBSETS = 4096
+_DRAWS_PER_STEP = 200_000
+_CROWN_NODES_PER_TASK = 10
+_NODE_BLOCK_BITS = 6
+
+
+def grow_parts(training: TrainingRows, settings: ForestSettings) -> DataFrame:
+    """The rows of the model table: the tops of ``n_trees`` trees, or one ``graft``'s subtree."""
+    subsets = _input_subsets(training.binning.width)
+    rules = GrowthRules(subsets, settings.depth_limit, settings.min_leaf)
+    if training.count <= training.binning.rows_per_task:
+        return _grow_whole_trees(training, np.arange(settings.n_trees), rules)
+    return _grow_crowns_and_subtrees(training, np.arange(settings.n_trees), rules)
+
+
+@cache
+def _input_subsets(width: int) -> np.ndarray:
+    generator, size = np.random.default_rng(SEED), math.isqrt(width)
+    return np.array([generator.choice(width, size, replace=False) for _ in range(_INPUT_SUBSETS)])
+
+
+def _grow_whole_trees(training: TrainingRows, numbers: np.ndarray, rules: GrowthRules) -> DataFrame:
+    """Deal the trees over the cores; the rows are few enough for each task to get a copy."""
+    n_steps = min(len(numbers), math.ceil(len(numbers) * training.count / _DRAWS_PER_STEP))
+    n_tasks = min(n_steps, training.rows.sparkSession.sparkContext.defaultParallelism)
+
+    def grow_share(key: tuple, rows: pa.Table) -> pa.Table:
+        arrays, own = _arrays(rows), np.array_split(numbers, n_tasks)[key[0].as_py()]
+        return _parts_table(
+            [
+                (step[0], len(step), None, trees.grow(trees.plant(step), *arrays, rules))
+                for step in np.array_split(own, n_steps // n_tasks)
+            ]
+        )
+
+    each_task = F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1)))
+    copies = training.rows.withColumn("task", each_task).repartitionById(n_tasks, "task")
+    return copies.groupBy("task").applyInArrow(grow_share, _PARTS_SCHEMA)
+
+
+def _grow_crowns_and_subtrees(
+    training: TrainingRows, numbers: np.ndarray, rules: GrowthRules
+) -> DataFrame:
+    crown = _grow_crown(training, numbers, rules)
+    if crown is None:
+        halves = np.array_split(numbers, 2)
+        grown = (materialize(_grow_crowns_and_subtrees(training, half, rules)) for half in halves)
+        return reduce(DataFrame.unionByName, grown)
+    spark = training.rows.sparkSession
+    shared = spark.sparkContext.broadcast(crown)
+
+    def send_to_grafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, row, node, _ in _draws_in_crown(batch, shared.value, numbers):
+                arrived = shared.value["input"][node] == trees.GRAFT
+                graft = pa.array(node[arrived], pa.int32())
+                yield batch.take(row[arrived]).append_column("graft", graft)
+
+    def grow_subtree(key: tuple, rows: pa.Table) -> pa.Table:
+        graft = key[0].as_py()
+        root = shared.value[[graft]]
+        root["input"] = trees.LEAF
+        return _parts_table([(numbers[0], 1, graft, trees.grow(root, *_arrays(rows), rules))])
+
+    sent = training.rows.mapInArrow(send_to_grafts, f"{training.rows.schema.toDDL()}, graft int")
+    subtrees = sent.groupBy("graft").applyInArrow(grow_subtree, _PARTS_SCHEMA)
+    top = spark.createDataFrame(_parts_table([(numbers[0], len(numbers), None, crown)]))
+    return subtrees.unionByName(top)
+
+
+def _grow_crown(
+    training: TrainingRows, numbers: np.ndarray, rules: GrowthRules
+) -> np.ndarray | None:
+    """Split all nodes that no task could hold. None if these trees are too many for one crown."""
+    rows_per_task = training.binning.rows_per_task
+    expected_nodes = len(numbers) * training.count / rows_per_task * _CROWN_NODES_PER_TASK
+    levels = [trees.plant(numbers)]
+    while len(levels[-1]):
+        crown, level = np.concatenate(levels), levels[-1]
+        if max(len(crown), expected_nodes) > MAX_CROWN_NODES and len(numbers) > 1:
+            return None
+        splits = _split_last_level(training.rows, crown, len(crown) - len(level), numbers, rules)
+        is_small = splits["rows"] <= rows_per_task
+        level["input"][splits["node"][is_small & (splits["slot"] >= 0)]] = trees.GRAFT
+        splits["slot"][is_small] = -1
+        levels.append(trees.branch(level, splits, len(crown), rules))
+    return np.concatenate(levels)
+
+
+def _split_last_level(
+    rows: DataFrame, crown: np.ndarray, level_start: int, numbers: np.ndarray, rules: GrowthRules
+) -> np.ndarray:
+    """One pass: tally in every partition, sum the tallies by cell, and choose one cut per node."""
+    shared = rows.sparkSession.sparkContext.broadcast(crown)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        candidates = rules.candidates(shared.value[level_start:])
+        for batch in batches:
+            for codes, row, node, tag in _draws_in_crown(batch, shared.value, numbers):
+                on_level = node >= level_start
+                draws = row[on_level], node[on_level] - level_start, tag[on_level]
+                cells, counts = trees.tally(codes, *draws, candidates)
+                yield pa.record_batch([cells, *counts], ["cell", *_COUNTS])
+
+    def choose(tallies: pa.Table) -> pa.Table:
+        tallies = tallies.sort_by("cell")
+        counts = np.array([tallies[name].to_numpy() for name in _COUNTS])
+        splits = trees.choose_splits(tallies["cell"].to_numpy(), counts, rules.min_leaf)
+        return pa.table({"splits": [splits.tobytes()]})
+
+    chosen = (
+        rows.mapInArrow(tally, "cell bigint, rows bigint, draws bigint, ones bigint")
+        .groupBy("cell")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .withColumn("node_block", F.shiftright("cell", trees.NODE_SHIFT + _NODE_BLOCK_BITS))
+        .groupBy("node_block")
+        .applyInArrow(choose, "splits binary")
+        .collect()
+    )
+    shared.destroy()
+    return np.sort(np.frombuffer(b"".join(row.splits for row in chosen), trees.SPLIT), order="node")
+
+
+def _draws_in_crown(
+    batch: pa.RecordBatch, crown: np.ndarray, numbers: np.ndarray
+) -> Iterator[tuple]:
+    """A few trees at a time: the batch's codes, and each drawn row with its crown node and tag."""
+    codes, labels, row_keys = _arrays(batch)
+    step = max(1, _DRAWS_PER_STEP // len(batch))
+    for first in range(0, len(numbers), step):
+        row, root, tag = trees.bootstrap(row_keys, labels, numbers[first : first + step])
+        yield codes, row, trees.descend(crown, codes, row, first + root), tag
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return codes_from_arrow(rows["codes"]), rows["label"].to_numpy(), rows["row_key"].to_numpy()
+
+
+def _parts_table(parts: Sequence[tuple[int, int, int | None, np.ndarray]]) -> pa.Table:
+    *numbers, nodes = zip(*parts)
+    columns = [pa.array(column, pa.int32()) for column in numbers]
+    packed = pa.array([trees.pack(part) for part in nodes], pa.binary())
+    return pa.table([*columns, packed], ["first_tree", "n_trees", "graft", "nodes"])

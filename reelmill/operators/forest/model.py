@@ -1,0 +1,93 @@
+"""The forest as a whole: growing, saving and scoring."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelmill.functions.vectors import entries
+from reelmill.operators.forest import voting
+from reelmill.operators.forest.binning import Binning, TrainingRows
+from reelmill.operators.forest.growth import grow_parts
+from reelmill.operators.forest.settings import ForestSettings
+from reelmill.operators.forest.voting import Views, vote_in_subtree
+from reelmill.operators.side_input import SideInput, Task
+from reelmill.operators.skew import with_chunks
+from reelmill.session import materialize, materialize_and_measure
+from reelmill.sources.folders import Folder
+
+_GRAFT = ["first_tree", "graft"]
+
+
+@dataclass(frozen=True)
+class Forest:
+    settings: ForestSettings
+    binning: Binning
+    parts: DataFrame
+    bytes_in_tops: int
+    n_subtrees: int
+
+    @classmethod
+    def grow(cls, training: TrainingRows, settings: ForestSettings) -> "Forest":
+        """Trees on bootstrap samples, split by Gini among the root of the number of inputs."""
+        parts = grow_parts(training, settings).withColumn("n_bytes", F.length("nodes"))
+        sizes = F.sum(F.when(F.isnull("graft"), F.col("n_bytes"))), F.count("graft")
+        return cls(settings, training.binning, *materialize_and_measure(parts, *sizes))
+
+    def save(self, folder: Folder) -> None:
+        folder.write_rows("parts", self.parts)
+        about = {
+            "settings": asdict(self.settings),
+            "edges": self.binning.edges,
+            "bytes_in_tops": self.bytes_in_tops,
+            "n_subtrees": self.n_subtrees,
+        }
+        folder.write_json("forest.json", about)
+
+    @classmethod
+    def load(cls, folder: Folder) -> "Forest":
+        about = folder.read_json("forest.json")
+        settings, binning = ForestSettings(**about.pop("settings")), Binning(about.pop("edges"))
+        return cls(settings, binning, folder.read_rows("parts"), **about)
+
+    def probabilities(
+        self, rows: DataFrame, keep: Sequence[str], views: Views | None = None
+    ) -> DataFrame:
+        """The ``keep`` columns, of which the first is unique, and a list of ``probabilities``.
+
+        The list has the probability of label 1 for each of the ``views``. A view takes the first
+        trees, cut off at its depth, which is just the forest that its settings would have grown.
+        """
+        views = views or [self.settings]
+        kept, vectors = rows.select(*keep).schema.toDDL(), rows.select(*keep, *entries("features"))
+        tops = SideInput(self.parts.where(F.isnull("graft")), ["first_tree"], self.bytes_in_tops)
+
+        def through_tops(task: Task, added_columns: str) -> DataFrame:
+            return tops.apply(task, vectors, keep[0], f"{kept}, {added_columns}")
+
+        votes = through_tops(partial(voting.vote_in_tops, self.binning, views), voting.VOTE_COLUMNS)
+        if self.n_subtrees:
+            reach_grafts = partial(voting.reach_grafts, self.binning)
+            arrivals = materialize(through_tops(reach_grafts, voting.ARRIVAL_COLUMNS))
+            votes = votes.union(self._subtree_votes(arrivals, views, votes.schema))
+        if self.n_subtrees or tops.is_split:
+            sums = [F.sum(F.col("votes")[no]) for no in range(len(views))]
+            votes = votes.groupBy(*keep).agg(F.array(*sums).alias("votes"))
+        means = [F.col("votes")[no] / view.n_trees for no, view in enumerate(views)]
+        return votes.select(*keep, F.array(*means).alias("probabilities"))
+
+    def _subtree_votes(self, arrivals: DataFrame, views: Views, schema: StructType) -> DataFrame:
+        """Bring each subtree together with bounded chunks of the rows that reached its graft."""
+        keep = schema.names[:-1]
+
+        def vote(part: pa.Table, arrived: pa.Table) -> pa.Table:
+            return vote_in_subtree(views, keep, part, arrived)
+
+        chunks = with_chunks(arrivals, _GRAFT, keep[0], self.binning.rows_per_task)
+        visited = materialize(chunks.select(*_GRAFT, "chunk").distinct()).join(self.parts, _GRAFT)
+        met = visited.groupBy(*_GRAFT, "chunk").cogroup(chunks.groupBy(*_GRAFT, "chunk"))
+        return met.applyInArrow(vote, schema)

@@ -1,0 +1,22 @@
+"""What can be chosen about a forest."""
+
+from dataclasses import dataclass
+
+from reelmill.functions.trees import UNLIMITED_DEPTH
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """A ``max_depth`` of 0 means unlimited. ``min_leaf`` counts distinct rows."""
+
+    n_trees: int = 100
+    max_depth: int = 0
+    min_leaf: int = 1
+
+    def __post_init__(self):
+        if self.n_trees < 1 or self.max_depth < 0 or self.min_leaf < 1:
+            raise ValueError(f"{self} does not describe a forest")
+
+    @property
+    def depth_limit(self) -> int:
+        return self.max_depth or UNLIMITED_DEPTH

@@ -1,0 +1,90 @@
+"""The Arrow tasks that send rows down stored trees and add up the trees' votes.
+
+A tree votes with the share of label 1 in the node where a row stops. A *view* of a forest takes its
+first trees only and stops at a depth; the tasks answer for several views in one walk.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from reelmill.functions import trees
+from reelmill.functions.vectors import SparseRows
+from reelmill.operators.forest.binning import Binning, codes_from_arrow, codes_to_arrow
+from reelmill.operators.forest.settings import ForestSettings
+
+VOTE_COLUMNS = "votes array<double>"
+ARRIVAL_COLUMNS = "first_tree int, graft int, tree int, codes binary"
+
+_TREES_PER_WALK = 16
+
+Views = Sequence[ForestSettings]
+Batches = Iterator[pa.RecordBatch]
+
+
+class _Walk(NamedTuple):
+    """Rows that set out from roots of one stored part, one array element per row and tree."""
+
+    first_tree: int
+    nodes: np.ndarray
+    root: np.ndarray
+    row: np.ndarray
+
+
+def vote_in_tops(binning: Binning, views: Views, tops: pa.Table, batches: Batches) -> Batches:
+    """Replace each row's vector by its ``VOTE_COLUMNS``. A graft votes with its own share."""
+    for batch in batches:
+        codes = binning.codes(SparseRows.of(batch))
+        votes = sum(_votes(walk, codes, views) for walk in _walks(tops, len(batch)))
+        yield batch.drop_columns(["indices", "values"]).append_column("votes", _as_lists(votes))
+
+
+def reach_grafts(binning: Binning, tops: pa.Table, batches: Batches) -> Batches:
+    """One row with the ``ARRIVAL_COLUMNS`` for each row and tree that ends at a graft."""
+    for batch in batches:
+        codes = binning.codes(SparseRows.of(batch))
+        for first_tree, nodes, root, row in _walks(tops, len(batch)):
+            node = trees.descend(nodes, codes, row, root)
+            at_graft = np.flatnonzero(nodes["input"][node] == trees.GRAFT)
+            place = {
+                "first_tree": np.full(len(at_graft), first_tree),
+                "graft": node[at_graft],
+                "tree": first_tree + root[at_graft],
+            }
+            arrived = batch.drop_columns(["indices", "values"]).take(row[at_graft])
+            for name, numbers in place.items():
+                arrived = arrived.append_column(name, pa.array(numbers, pa.int32()))
+            yield arrived.append_column("codes", codes_to_arrow(codes[row[at_graft]]))
+
+
+def vote_in_subtree(views: Views, keep: list[str], part: pa.Table, arrived: pa.Table) -> pa.Table:
+    """By how much a subtree changes the vote that its graft has cast for the arrived rows."""
+    nodes, codes = trees.unpack(part["nodes"][0].as_buffer()), codes_from_arrow(arrived["codes"])
+    tree = arrived["tree"][0].as_py()
+    walk = _Walk(tree, nodes, np.zeros(len(codes), int), np.arange(len(codes)))
+    cast_already = [float(nodes["share"][0]) * (tree < view.n_trees) for view in views]
+    changes = _votes(walk, codes, views) - cast_already
+    return arrived.select(keep).append_column("votes", _as_lists(changes))
+
+
+def _walks(tops: pa.Table, n_rows: int) -> Iterator[_Walk]:
+    for first_tree, n_trees, packed in zip(tops["first_tree"], tops["n_trees"], tops["nodes"]):
+        nodes, roots = trees.unpack(packed.as_buffer()), np.arange(n_trees.as_py())
+        for some in np.split(roots, roots[_TREES_PER_WALK::_TREES_PER_WALK]):
+            rows = np.tile(np.arange(n_rows), len(some))
+            yield _Walk(first_tree.as_py(), nodes, np.repeat(some, n_rows), rows)
+
+
+def _votes(walk: _Walk, codes: np.ndarray, views: Views) -> np.ndarray:
+    votes, at, tree = np.zeros((len(codes), len(views))), walk.root, walk.first_tree + walk.root
+    for no, view in sorted(enumerate(views), key=lambda numbered: numbered[1].depth_limit):
+        at = trees.descend(walk.nodes, codes, walk.row, at, view.depth_limit)
+        shares = walk.nodes["share"][at] * (tree < view.n_trees)
+        votes[:, no] = np.bincount(walk.row, shares, len(codes))
+    return votes
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

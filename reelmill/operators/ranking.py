@@ -1,12 +1,14 @@
 """Firsts, top lists and row numbers that never gather a large group in one task."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.skew import salted_join
-from reelmill.session import materialize
+from reelmill.session import SEED, materialize
 
 Ordering = Sequence[Column | str]
 
@@ -40,15 +42,25 @@ def number_rows(rows: DataFrame, order: Ordering, name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in a total order.
 
     The rows are range-sorted, numbered within their partitions and written down, so that a retried
-    task cannot number them differently. Each partition is then shifted by the rows before it. The
-    table of shifts has one row per partition, which bounds its window and its broadcast.
+    task cannot number them differently. Each partition is then shifted by the rows before it, which
+    takes one collected count per partition.
     """
     in_order = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    located = in_order.withColumn("_part", F.shiftright("_id", _ROW_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
-    shifts = located.groupBy("_part").count().select("_part", rows_before.alias("_shift"))
-    number = F.col("_shift") + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
-    return located.join(F.broadcast(shifts), "_part").select(*rows.columns, number.alias(name))
+    part = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(in_order.groupBy(part).count().collect())
+    shifts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    shift = F.from_json(F.lit(json.dumps(list(shifts))), "array<bigint>")[part]
+    number = shift + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    return in_order.select(*rows.columns, number.alias(name))
+
+
+def random_rows(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
+    """Up to ``size`` of the ``n_rows`` rows, drawn by the hash of a unique key.
+
+    All but a few times that many are filtered out where they lie, before the draw is merged.
+    """
+    ticket = F.pmod(F.xxhash64(key, F.lit("draw"), F.lit(SEED)), F.lit(max(1, n_rows)))
+    return rows.where(ticket < 2 * size).orderBy(ticket, key).limit(size)
 
 
 def top_rows(rows: DataFrame, order: Ordering, limit: int) -> DataFrame:

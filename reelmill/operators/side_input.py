@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.session import materialize_and_measure
+
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 100_000
 ROWS_PER_BATCH = 10_000
@@ -21,13 +23,17 @@ class SideInput:
 
     rows: DataFrame
     keys: Sequence[str]
-    n_pieces: int
+    n_bytes: int
 
     @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str], row_bytes: Column) -> "SideInput":
-        """Size up a stored table, given the memory that a task needs for each of its rows."""
-        total = rows.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(rows, keys, max(1, math.ceil(total / MAX_BROADCAST_BYTES)))
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_bytes: Column) -> "SideInput":
+        """Write the rows down and size them up, given the memory that a task needs for each."""
+        written, n_bytes = materialize_and_measure(rows, F.sum(row_bytes))
+        return cls(written, keys, n_bytes or 0)
+
+    @property
+    def n_pieces(self) -> int:
+        return max(1, math.ceil(self.n_bytes / MAX_BROADCAST_BYTES))
 
     @property
     def is_split(self) -> bool:

@@ -1,9 +1,10 @@
 """Counts, moments and exact quantiles of numeric columns of any length.
 
-Spark's exact ``percentile`` gathers every distinct value in one task. Here a quantile sketch only
-narrows down an interval around the wanted rank, and exact counts locate the rank within it. Each
-scan shrinks the interval some 300 times, until few enough values are left to sort. Ties never have
-to be gathered, because the interval's ends are counted and not kept. All series share the scans.
+Spark's exact ``percentile`` gathers every distinct value in one task, so it is used only up to
+``MAX_SORTED_VALUES`` rows. Beyond that, a quantile sketch narrows down an interval around the
+wanted rank, and exact counts locate the rank within it. Each scan shrinks the interval some 300
+times, until few enough values are left to sort. Ties never have to be gathered, because the
+interval's ends are counted and not kept. All series share the scans.
 """
 
 import math
@@ -63,9 +64,31 @@ def summarize(
     stacked = F.array(*series.values()).cast("array<double>")
     values = rows.select(F.posexplode(stacked).alias("series", "value")).dropna()
     figures = [figure("value") for figure in (F.count, F.min, F.max, F.avg, F.var_pop)]
-    moments = {row[0]: row[1:] for row in values.groupBy("series").agg(*figures).collect()}
+    if probabilities and rows.count() <= max_sorted:
+        sorted_at_once = F.percentile("value", list(map(float, probabilities)))
+        measured = values.groupBy("series").agg(*figures, sorted_at_once).collect()
+        moments = {no: found for no, *found, _ in measured}
+        quantiles = {no: found for no, *_, found in measured}
+    else:
+        moments = {no: found for no, *found in values.groupBy("series").agg(*figures).collect()}
+        counts = {no: count for no, (count, *_) in moments.items()}
+        quantiles = _narrowed_quantiles(values, counts, probabilities, max_sorted)
+    return {
+        name: Summary(*moments[no], dict(zip(probabilities, quantiles[no])))
+        if no in moments
+        else Summary(quantiles=dict.fromkeys(probabilities))
+        for no, name in enumerate(series)
+    }
+
+
+def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
+    """One linearly interpolated quantile of a column's non-null values."""
+    return summarize(rows, [column], [probability])[column].quantiles[probability]
 
-    counts = {no: count for no, (count, *_) in moments.items()}
+
+def _narrowed_quantiles(
+    values: DataFrame, counts: dict, probabilities: Sequence[float], max_sorted: int
+) -> dict[int, list[float]]:
     positions = {no: [p * (count - 1) for p in probabilities] for no, count in counts.items()}
     ranks = {
         no: sorted({nearest(at) for at in wanted for nearest in (math.floor, math.ceil)})
@@ -78,17 +101,7 @@ def summarize(
         below, above = ranked[no, math.floor(at)], ranked[no, math.ceil(at)]
         return below + (above - below) * (at - math.floor(at))
 
-    summaries = dict.fromkeys(series, Summary(quantiles=dict.fromkeys(probabilities)))
-    for no, name in enumerate(series):
-        if no in moments:
-            quantiles = {p: interpolate(no, at) for p, at in zip(probabilities, positions[no])}
-            summaries[name] = Summary(*moments[no], quantiles)
-    return summaries
-
-
-def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
-    """One linearly interpolated quantile of a column's non-null values."""
-    return summarize(rows, [column], [probability])[column].quantiles[probability]
+    return {no: [interpolate(no, at) for at in wanted] for no, wanted in positions.items()}
 
 
 def _values_at_ranks(values: DataFrame, ranks: dict, counts: dict, max_sorted: int) -> dict:

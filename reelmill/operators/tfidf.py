@@ -77,7 +77,11 @@ class Vocabulary:
 
 
 def _count_terms(rows: DataFrame, column: str, terms: list[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(terms or [""], column, "_counts").transform(rows)
+    # from_vocabulary makes two JVM calls per term. No term holds a line break, so one call will do.
+    jvm = rows.sparkSession._jvm
+    listed = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(listed))
+    return counter.setInputCol(column).setOutputCol("_counts").transform(rows)
 
 
 def _weigh(counted: DataFrame, idf: list[float], vector: str) -> DataFrame:
@@ -153,7 +157,8 @@ def shared_terms(rows: DataFrame) -> DataFrame:
 
 def choose_vocabulary(counts: DataFrame, n_movies: int, max_features: int) -> Vocabulary:
     """The ``max_features`` terms with most occurrences."""
-    return Vocabulary.from_counts(counts.orderBy(*most_frequent_first()).take(max_features), n_movies)
+    top = counts.orderBy(*most_frequent_first()).limit(max_features).toArrow()
+    return Vocabulary.from_counts(list(zip(*top.to_pydict().values())), n_movies)
 
 
 def _with_terms(indexed: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     Only a local session may leave the setting out: on a cluster, a temporary folder would be
     visible to one machine alone.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
@@ -57,6 +57,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_and_measure(frame: DataFrame, *aggregates: Column) -> tuple:
+    """``materialize``, followed by the values of some aggregates over the written rows."""
+    written = materialize(frame)
+    return written, *written.agg(*aggregates).first()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few files over the cluster before heavy per-row work.
 

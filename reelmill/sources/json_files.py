@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import STRICT_JSON, is_well_formed
+from reelmill.functions.json_text import STRICT_JSON, is_array_of_objects
 from reelmill.operators.raw_catalog import place_after
 from reelmill.schemas import DELIVERED, MOVIE_FIELDS
-from reelmill.session import materialize
+from reelmill.session import materialize_and_measure
 
 RECORDS_PER_FILE = 5_000
 
@@ -25,12 +25,12 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
     array = F.from_json("value", f"array<struct<{DELIVERED['raw_movies']}>>", _FAIL_FAST)
     malformed = F.raise_error(F.concat("file_path", F.lit(" is not well-formed JSON")))
-    checked = F.when(is_well_formed(F.col("value")), array).otherwise(malformed)
+    checked = F.when(is_array_of_objects(F.col("value")), array).otherwise(malformed)
     items = files.select("file_path", F.posexplode(checked).alias("item_no", "record"))
-    records = materialize(items.select(*_FILE_ORDER, "record.*"))
-
     unplaced = F.isnull("ingest_seq")
-    last, n_unplaced = records.agg(F.max("ingest_seq"), F.count_if(unplaced)).first()
+    records, last, n_unplaced = materialize_and_measure(
+        items.select(*_FILE_ORDER, "record.*"), F.max("ingest_seq"), F.count_if(unplaced)
+    )
     if n_unplaced:
         appended = place_after(last or 0, records.where(unplaced), _FILE_ORDER, "ingest_seq")
         records = records.where(~unplaced).unionByName(appended)

@@ -100,7 +100,7 @@ def test_each_row_sees_the_whole_side_input_once(spark, monkeypatch, row_bytes,
             yield batch.append_column("total", pa.repeat(sum(piece["id"].to_pylist()), len(batch)))
 
     monkeypatch.setattr(side_input, "ROWS_PER_SHARD", 40)
-    side = SideInput.measured(spark.range(20), ["id"], F.lit(row_bytes))
+    side = SideInput.of(spark.range(20), ["id"], F.lit(row_bytes))
     seen = side.apply(add_up, spark.range(100), "id", "id bigint, total bigint")
     assert side.is_split == is_split
     assert dict(seen.groupBy("id").sum("total").collect()) == dict.fromkeys(range(100), 190)
