@@ -28,5 +28,5 @@ def outcome() -> Column:
 
 
 def movie_record(body: Column | str) -> Column:
-    """The nested movie record in a usable body. Absent fields are null; unknown ones are skipped."""
+    """The nested movie record in a usable body. Absent fields are null, unknown ones skipped."""
     return F.from_json(body, RECORD_FIELDS, STRICT_JSON)

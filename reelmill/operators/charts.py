@@ -4,6 +4,7 @@ Functions that need a column's range or quartiles take its ``Summary``, so that
 serve many charts.
 """
 
+import datetime
 import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
@@ -95,7 +96,7 @@ def year_counts(movies: DataFrame) -> DataFrame:
 
 def releases_since(movies: DataFrame, first_year: int) -> DataFrame:
     """``year_counts`` from a year on, with the earliest of the busiest years marked."""
-    recent = movies.where(F.col("release_date") >= F.make_date(F.lit(first_year), F.lit(1), F.lit(1)))
+    recent = movies.where(F.col("release_date") >= datetime.date(first_year, 1, 1))
     return year_counts(recent).withColumn("is_peak", is_first(F.desc("n_movies"), "release_year"))
 
 

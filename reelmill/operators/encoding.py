@@ -94,7 +94,8 @@ def _in_subsets(rows: DataFrame, subsets: Sequence[Column], *columns: Column | s
 def learn_keywords(movies: DataFrame, subsets: Sequence[Column]) -> list[Vocabulary]:
     """For each subset, the ``MAX_KEYWORDS`` commonest tokens in its movies' keywords."""
     tokens = _in_subsets(movies, subsets, keyword_tokens("keywords").alias("terms"))
-    top = top_per_group(term_counts(tokens, ["subset"]), ["subset"], most_frequent_first(), MAX_KEYWORDS)
+    counted = term_counts(tokens, by=["subset"])
+    top = top_per_group(counted, ["subset"], most_frequent_first(), MAX_KEYWORDS)
     counts = defaultdict(list)
     for row in top.collect():
         counts[row.subset].append((row.term, row.occurrences, row.df))
@@ -152,7 +153,9 @@ class InputEncoding:
 
     @property
     def indicators(self) -> list[str]:
-        return [f"{name}={value}" for name, seen in self.categories.items() for value in sorted(seen)]
+        return [
+            f"{name}={value}" for name, seen in self.categories.items() for value in sorted(seen)
+        ]
 
     @property
     def feature_names(self) -> list[str]:
@@ -190,6 +193,8 @@ class InputEncoding:
             lambda entry: (entry["indices"] >= len(z_scores)) & (entry["values"] != 0),
         )
         each_input = F.inline(F.concat(F.array(*z_scores), others)).alias("index", "amount")
-        inputs = self.transform(movies).select("*", *entries("features")).select("movie_id", each_input)
-        names = local_frame(movies.sparkSession, enumerate(self.feature_names), "index int, feature string")
+        vectors = self.transform(movies).select("*", *entries("features"))
+        inputs = vectors.select("movie_id", each_input)
+        numbered = enumerate(self.feature_names)
+        names = local_frame(movies.sparkSession, numbered, "index int, feature string")
         return inputs.join(F.broadcast(names), "index").select("movie_id", "feature", "amount")

@@ -72,7 +72,9 @@ def _shuffled_by_label(labelled: DataFrame, seed: int) -> DataFrame:
     return number_rows(labelled, [LABEL, F.xxhash64("movie_id", F.lit(seed)), "movie_id"], "_turn")
 
 
-def with_holdout(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_holdout(
+    labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: 'test' for a random ``test_share`` of each label, and 'train' for the rest."""
     turn = F.col("_turn")
     is_test = F.floor(turn * test_share) > F.floor((turn - 1) * test_share)

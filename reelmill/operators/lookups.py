@@ -1,6 +1,6 @@
 """Questions that people ask of the stored movies.
 
-Every ordering ends in the movie id, so that ties fall the same way in each run. Wherever a ``limit``
+Every ordering ends in the movie id, so that ties fall the same way in each run. Where a ``limit``
 applies to the whole result, 0 means no limit.
 """
 
@@ -22,12 +22,17 @@ RELIABLY_RATED = 50
 BIG_BUDGET = 100_000_000.0
 
 
+class UnknownTitleError(ValueError):
+    """No movie has the title that was asked for."""
+
+
 def _highest(movies: DataFrame, measure: str, limit: int, shown: list[str]) -> DataFrame:
     order = [F.desc_nulls_last(measure), "movie_id"]
     return top_rows(movies.select("movie_id", "title", *shown), order, limit)
 
 
-def _first_stored(movies: DataFrame, limit: int, shown: list[str]) -> DataFrame:
+def first_stored(movies: DataFrame, limit: int, shown: list[str]) -> DataFrame:
+    """The first movies in stored order, with place, id, title and the ``shown`` columns."""
     listed = movies.select("movie_id", "title", *shown, "load_seq")
     return top_rows(listed, STORED_ORDER, limit).drop("load_seq")
 
@@ -53,12 +58,12 @@ def costliest(movies: DataFrame, min_budget: float = BIG_BUDGET, limit: int = 10
 def in_language(movies: DataFrame, language: str, limit: int = 10) -> DataFrame:
     """The first stored movies with exactly this original language."""
     spoken = movies.where(F.col("original_language") == language)
-    return _first_stored(spoken, limit, ["original_language", "vote_average"])
+    return first_stored(spoken, limit, ["original_language", "vote_average"])
 
 
 def with_keyword(movies: DataFrame, keyword: str, limit: int = 10) -> DataFrame:
     """The first stored movies that hold exactly this keyword."""
-    return _first_stored(movies.where(F.array_contains("keywords", keyword)), limit, ["keywords"])
+    return first_stored(movies.where(F.array_contains("keywords", keyword)), limit, ["keywords"])
 
 
 def genre_ratings(movies: DataFrame, min_votes: int = RELIABLY_RATED) -> DataFrame:
@@ -85,7 +90,8 @@ def index_keywords(movies: DataFrame, per_keyword: int = 10) -> DataFrame:
     tagged = movies.select(each_distinct("keywords").alias("keyword"), "title", *STORED_ORDER)
     totals = tagged.groupBy("keyword").agg(F.count("*").alias("n_movies"))
     firsts = top_per_group(tagged, ["keyword"], STORED_ORDER, per_keyword)
-    return firsts.join(totals, "keyword").select("keyword", "place", "movie_id", "title", "n_movies")
+    indexed = firsts.join(totals, "keyword")
+    return indexed.select("keyword", "place", "movie_id", "title", "n_movies")
 
 
 def best_rated_per_genre_and_decade(
@@ -95,7 +101,9 @@ def best_rated_per_genre_and_decade(
     groups, shown = ["genre", "release_decade"], ["movie_id", "title", "vote_average", "vote_count"]
     admitted = movies.where((F.col("vote_count") >= min_votes) & F.col("release_date").isNotNull())
     entries = admitted.select(
-        each_distinct("genres").alias("genre"), decade("release_date").alias("release_decade"), *shown
+        each_distinct("genres").alias("genre"),
+        decade("release_date").alias("release_decade"),
+        *shown,
     )
     order = [F.desc_nulls_last("vote_average"), "movie_id"]
     return top_per_group(entries, groups, order, per_group).select(*groups, "place", *shown)
@@ -109,6 +117,15 @@ def sorted_titles(movies: DataFrame) -> DataFrame:
     return placed.select("title", "place", "n_movies", "movie_id")
 
 
+def find_title(movies: DataFrame, title: str, ignore_case: bool = True) -> int:
+    """The id of the first stored movie with this title. Raises ``UnknownTitleError``."""
+    same = F.lower("title") == F.lower(F.lit(title)) if ignore_case else F.col("title") == title
+    first = movies.where(same).orderBy(*STORED_ORDER).select("movie_id").first()
+    if first is None:
+        raise UnknownTitleError(f"No movie is titled {title!r}")
+    return first.movie_id
+
+
 def match_titles(requests: DataFrame, movies: DataFrame, ignore_case: bool = True) -> DataFrame:
     """Each distinct request with ``n_matches``, and the first match's id and ``stored_title``.
 

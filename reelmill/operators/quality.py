@@ -40,7 +40,7 @@ def column_profile(flat: DataFrame) -> DataFrame:
 
 
 def missing_values(profile: DataFrame) -> DataFrame:
-    """The columns of a ``column_profile`` that have nulls, with the share to a tenth of a percent."""
+    """The columns of a ``column_profile`` that have nulls, with their share to 0.1 percent."""
     per_mille = F.rint(F.col("n_missing") * 1000.0 / F.col("n_rows"))
     incomplete = profile.where(F.col("n_missing") > 0)
     return incomplete.select("column_name", "n_missing", (per_mille / 10).alias("pct_missing"))

@@ -19,7 +19,9 @@ MAX_SINGLE_TASK_LIMIT = 10_000
 _ROW_BITS = 33
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, *more: Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Ordering, *more: Column
+) -> DataFrame:
     """Each key's whole row that sorts first, plus any ``more`` aggregates over all its rows.
 
     This is an aggregate, so every map task passes on one row per key, however hot the key is.

@@ -131,13 +131,14 @@ def _values_at_ranks(values: DataFrame, ranks: dict, counts: dict, max_sorted: i
 def _beside_intervals(values: DataFrame, intervals: Sequence[_Interval]) -> DataFrame:
     """Pair values with their series' intervals, of which there are two per quantile at most."""
     numbered = [(no, *interval) for no, interval in enumerate(intervals)]
-    bounds = local_frame(values.sparkSession, numbered, "no int, series int, low double, high double")
+    layout = "no int, series int, low double, high double"
+    bounds = local_frame(values.sparkSession, numbered, layout)
     paired = values.join(F.broadcast(bounds), "series")
     return paired.withColumn("inside", F.expr("if(value > low AND value < high, value, null)"))
 
 
 def _measure(values: DataFrame, intervals: Sequence[_Interval]) -> dict:
-    """Per interval: the values up to its low end, the values inside, and equal steps among these."""
+    """Per interval: the count up to its low end, the count inside, and equal steps inside."""
     fractions = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(1, _STEPS))})")
     measures = _beside_intervals(values, intervals).groupBy("no").agg(
         F.count_if(F.col("value") <= F.col("low")),

@@ -100,17 +100,21 @@ def count_empty(cleaned: DataFrame) -> DataFrame:
     """One row with the number and share of ``cleaned_overviews`` that are empty."""
     n_movies, n_empty = F.count("*"), F.count_if("is_empty")
     share = percentage(n_empty, n_movies)
-    return cleaned.agg(n_movies.alias("n_movies"), n_empty.alias("n_empty"), share.alias("pct_empty"))
+    return cleaned.agg(
+        n_movies.alias("n_movies"), n_empty.alias("n_empty"), share.alias("pct_empty")
+    )
 
 
-def overview_terms(movies: DataFrame, stop_words: DataFrame, max_ngram: int = MAX_NGRAM) -> DataFrame:
+def overview_terms(
+    movies: DataFrame, stop_words: DataFrame, max_ngram: int = MAX_NGRAM
+) -> DataFrame:
     """Replace ``overview`` by ``terms``: its words without stop words, and their short runs."""
     tokenized = movies.withColumn("_tokens", overview_tokens("overview"))
     grams = _without_stop_words(tokenized, stop_words, "_grams1")
     for n in range(2, max_ngram + 1):
         grams = NGram(n=n, inputCol="_grams1", outputCol=f"_grams{n}").transform(grams)
     terms = F.concat(*(f"_grams{n}" for n in range(1, max_ngram + 1)))
-    return grams.select(*(name for name in movies.columns if name != "overview"), terms.alias("terms"))
+    return grams.select(*movies.columns, terms.alias("terms")).drop("overview")
 
 
 def _without_stop_words(tokenized: DataFrame, stop_words: DataFrame, name: str) -> DataFrame:
@@ -162,7 +166,7 @@ def choose_vocabulary(counts: DataFrame, n_movies: int, max_features: int) -> Vo
 
 
 def _with_terms(indexed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    terms = vocabulary.to_frame(indexed.sparkSession).select(F.col("term_index").alias("index"), "term")
+    terms = vocabulary.to_frame(indexed.sparkSession).selectExpr("term_index AS index", "term")
     return indexed.join(F.broadcast(terms), "index")
 
 
@@ -234,7 +238,8 @@ def compare_vocabularies(
         .agg(F.sum("value").alias("total"))
     )
     top = top_per_group(totals, ["setting"], [F.round("total", 6).desc(), "index"], n_top)
-    named = top.join(F.broadcast(local_frame(spark, enumerate(terms), "index int, term string")), "index")
+    names = local_frame(spark, enumerate(terms), "index int, term string")
+    named = top.join(F.broadcast(names), "index")
     top_lists = named.groupBy("setting").agg(terms_by_place().alias("top_terms"))
 
     shapes = local_frame(
@@ -243,7 +248,8 @@ def compare_vocabularies(
             (no, *setting, n_movies, len(vocabulary.terms), sum(vocabulary.df))
             for no, (setting, vocabulary) in enumerate(vocabularies.items())
         ],
-        "setting int, max_features int, max_ngram int, n_movies bigint, n_terms int, n_nonzero bigint",
+        """setting int, max_features int, max_ngram int,
+        n_movies bigint, n_terms int, n_nonzero bigint""",
     )
     compared = shapes.withColumn("density_pct", _density_pct()).join(top_lists, "setting", "left")
     return compared.withColumn("top_terms", F.coalesce("top_terms", F.array())).drop("setting")

@@ -32,6 +32,11 @@ class Candidate:
     def untuned(cls, kind: str) -> "Candidate":
         return cls(kind, ForestSettings() if kind == RANDOM_FOREST else None)
 
+    @property
+    def description(self) -> tuple:
+        """The kind, number of trees, depth and leaf size."""
+        return self.kind, *(astuple(self.settings) if self.settings else (None, None, None))
+
 
 def forest_grid(
     tree_counts: Sequence[int], max_depths: Sequence[int], min_leaves: Sequence[int]
@@ -55,7 +60,7 @@ def cross_validate(folded: DataFrame, candidates: Sequence[Candidate], n_folds:
     expected = local_frame(
         spark,
         [
-            (no, fold, candidate.kind, *(astuple(candidate.settings) if candidate.settings else [None] * 3))
+            (no, fold, *candidate.description)
             for (no, candidate), fold in product(enumerate(candidates), range(n_folds))
         ],
         "candidate int, fold int, model string, n_trees int, max_depth int, min_leaf int",
@@ -105,4 +110,5 @@ def _score_forest_family(
     largest = ForestSettings(max(v.n_trees for v in views), deepest.max_depth, deepest.min_leaf)
     scored = Forest.grow(training, largest).probabilities(held_out, keep, views)
     by_candidate = F.map_from_arrays(F.lit(list(family)), "probabilities")
-    return with_prediction(scored.select(*keep, F.explode(by_candidate).alias("candidate", "score")))
+    each_candidate = F.explode(by_candidate).alias("candidate", "score")
+    return with_prediction(scored.select(*keep, each_candidate))

@@ -27,7 +27,8 @@ def engagement_labels(
     threshold = engagement.vote_threshold(movies, quantile)
     labelled = engagement.with_label(movies, threshold)
     share = labelled.agg(percentage(F.sum(LABEL), F.count("*"))).scalar()
-    return labelled.withColumns({"threshold": F.lit(threshold).cast("double"), "positive_pct": share})
+    constants = {"threshold": F.lit(threshold).cast("double"), "positive_pct": share}
+    return labelled.withColumns(constants)
 
 
 def approx_engagement_threshold(

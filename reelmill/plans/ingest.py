@@ -122,6 +122,13 @@ def parse_detail_responses(
     return records.select("response_id", "movie_id", "fetched_at", *MOVIE_FIELDS)
 
 
+def unusable_responses(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """List the distinct replies that hold no movie record, each with the reason."""
+    return details.unusable(_responses(Workspace(spark, data_dir, work_dir)))
+
+
 def response_outcomes_by_day(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -136,7 +143,8 @@ def import_json_files(
 
     A file that is not well-formed fails the job and leaves the earlier catalogue in place.
     """
-    catalog = Workspace(spark, data_dir, work_dir).adopt_raw_movies(read_json_arrays(spark, json_dir))
+    records = read_json_arrays(spark, json_dir)
+    catalog = Workspace(spark, data_dir, work_dir).adopt_raw_movies(records)
     return flatten(catalog, "ingest_seq").select("ingest_seq", *MOVIE_COLUMNS)
 
 
@@ -172,7 +180,8 @@ def _extract(workspace: Workspace, n_movies: int, force: bool) -> DataFrame:
     raw = workspace.raw_movies(missing_ok=True).where(F.lit(not force))
     last_held = raw_catalog.last_position(raw, "ingest_seq")
 
-    missing = wanted.withColumnRenamed("movie_id", "id").join(raw_catalog.held_ids(raw), "id", "anti")
+    asked_for = wanted.withColumnRenamed("movie_id", "id")
+    missing = asked_for.join(raw_catalog.held_ids(raw), "id", "left_anti")
     fetched = details.latest_records(_responses(workspace)).join(missing, "id")
     added = raw_catalog.place_after(last_held, fetched, ["crawl_id", "list_pos"], "ingest_seq")
     held = raw_catalog.held_records(raw).select(*raw.columns)

@@ -47,13 +47,20 @@ WHERE vote_count >= 50 AND adult IS NOT TRUE"""
 
 PARSE_DETAIL_RESPONSES = f"WITH {RECORDS} FROM records"
 
-RESPONSE_OUTCOMES_BY_DAY = f"""
-WITH {RECORDS}
-SELECT {FETCH_DAY} AS fetch_day,
+_OUTCOME = """
     CASE WHEN usable THEN 'ok' WHEN http_status = 200 THEN 'bad_body'
          WHEN http_status = 401 THEN 'unauthorized' WHEN http_status = 404 THEN 'not_found'
          WHEN http_status = 429 THEN 'rate_limited' WHEN http_status >= 500 THEN 'server_error'
-         WHEN http_status IS NULL THEN 'network_error' ELSE 'unexpected' END AS outcome,
+         WHEN http_status IS NULL THEN 'network_error' ELSE 'unexpected' END"""
+
+UNUSABLE_RESPONSES = f"""
+WITH {RECORDS}
+SELECT response_id, movie_id, fetched_at, attempt, http_status, {_OUTCOME} AS reason
+FROM replies WHERE NOT usable"""
+
+RESPONSE_OUTCOMES_BY_DAY = f"""
+WITH {RECORDS}
+SELECT {FETCH_DAY} AS fetch_day, {_OUTCOME} AS outcome,
     count(*) AS n_responses, count(DISTINCT movie_id) AS n_movies,
     count(*) FILTER (attempt > 1) AS n_retries
 FROM replies GROUP BY ALL"""

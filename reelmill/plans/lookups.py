@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from reelmill.operators import lookups
 from reelmill.sources.workspace import Workspace
 
+# The movie that jobs about a single title answer for when none is given.
+SHOWCASE_TITLE = "The Velmorrow Signal"
+
 
 def top_rated_movies(
     spark: SparkSession,

@@ -58,7 +58,8 @@ _BODY_LAYOUT = """{"title": "VARCHAR", "overview": "VARCHAR", "release_date": "V
     "keywords": {"keywords": [{"name": "VARCHAR"}]}, "budget": "DOUBLE", "revenue": "DOUBLE",
     "popularity": "DOUBLE", "vote_average": "DOUBLE", "vote_count": "BIGINT"}"""
 
-IS_LATEST = "row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) = 1"
+IS_LATEST = """
+    row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, response_id DESC) = 1"""
 FETCH_DAY = "timezone('UTC', fetched_at)::DATE"
 
 RECORDS = f"""

@@ -36,7 +36,8 @@ def store_reload_changes(
 ) -> DataFrame:
     """Preview a reload: which movies it would add, remove or change, and in which columns."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return store.reload_changes(workspace.stored_movies(missing_ok=True), freshly_cleaned(workspace))
+    stored = workspace.stored_movies(missing_ok=True)
+    return store.reload_changes(stored, freshly_cleaned(workspace))
 
 
 def export_store_documents(

@@ -56,7 +56,9 @@ def vectorize_overviews(
     def report_inputs() -> None:
         workspace.reports(
             empty_overviews=tfidf.count_empty(tfidf.cleaned_overviews(featured_movies(workspace))),
-            tfidf_experiments=tfidf.compare_vocabularies(terms, compared, n_movies, TERMS_PER_GROUP),
+            tfidf_experiments=tfidf.compare_vocabularies(
+                terms, compared, n_movies, TERMS_PER_GROUP
+            ),
         )
 
     vectors, _ = concurrently(spark, [publish, report_inputs])

@@ -36,7 +36,8 @@ def weights(max_features: int = 5000, max_ngram: int = 2) -> str:
 def _experiment(max_features: int, max_ngram: int) -> str:
     return f"""(
     WITH {weights(max_features, max_ngram)},
-    totals AS (SELECT term, round(sum(weight), 6) AS total, count(*) AS n FROM weights GROUP BY term),
+    totals AS (
+        SELECT term, round(sum(weight), 6) AS total, count(*) AS n FROM weights GROUP BY term),
     shape AS (
         SELECT (SELECT count(*) FROM stored_movies) AS n_movies, count(*)::INT AS n_terms,
             coalesce(sum(n), 0)::BIGINT AS n_nonzero,

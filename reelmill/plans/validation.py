@@ -45,7 +45,7 @@ def forest_grid_search(
     min_leaves: Sequence[int] = MIN_LEAVES,
     n_folds: int = N_FOLDS,
 ) -> DataFrame:
-    """Score every forest setting by cross-validated F1, and save the best one, fitted on all movies.
+    """Score every forest setting by cross-validated F1, and save the best, fitted on all movies.
 
     A depth of 0 is unlimited.
     """
@@ -78,7 +78,8 @@ def validate_and_tune(
     _, summary = _validate(workspace, "validation", labelled, [*untuned, *grid], n_folds)
 
     in_grid = F.col("candidate") >= len(untuned)
-    is_tuned = F.col("candidate") == _refit_best(workspace, labelled, summary.where(in_grid)).candidate
+    best = _refit_best(workspace, labelled, summary.where(in_grid))
+    is_tuned = F.col("candidate") == best.candidate
     before = summary.where(F.col("candidate") == KINDS.index(RANDOM_FOREST)).first().mean_f1
     return (
         summary.where(~in_grid | is_tuned)

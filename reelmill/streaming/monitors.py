@@ -57,7 +57,8 @@ def stream_engagement_scores(
     """
     workspace = Workspace(spark, data_dir, work_dir)
     classifier, threshold = production_classifier(workspace, LOGISTIC_REGRESSION)
-    records = flatten(details.all_records(landing_replies(workspace, files_per_batch)), "response_id")
+    arriving = landing_replies(workspace, files_per_batch)
+    records = flatten(details.all_records(arriving), "response_id")
     labelled = with_label(with_features(clean_rows(records)), threshold)
     scored = classifier.score(labelled, ["response_id", "movie_id", LABEL])
     scored = scored.withColumnRenamed("score", "probability")

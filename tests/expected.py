@@ -18,7 +18,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = list(table.glob("*.parquet")) if table.is_dir() else [table]
-            connection.register(table.stem, pq.read_table(files) if files else as_table(table.stem, []))
+            rows = pq.read_table(files) if files else as_table(table.stem, [])
+            connection.register(table.stem, rows)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -30,7 +31,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(_in_order(actual), _in_order(expected)):
         assert all(map(_same_value, found, wanted)), f"{found} instead of {wanted}"
@@ -55,7 +56,7 @@ def by_movie(frame: DataFrame) -> pd.DataFrame:
 
 
 def stored_movies(data_dir: str) -> pd.DataFrame:
-    return run_sql("FROM stored_movies ORDER BY movie_id", data_dir).to_pandas().set_index("movie_id")
+    return run_sql("FROM stored_movies", data_dir).to_pandas().set_index("movie_id").sort_index()
 
 
 def as_matrix(long_sql: str, data_dir: str) -> pd.DataFrame:

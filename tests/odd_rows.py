@@ -83,7 +83,7 @@ RAW_MOVIES = [
 STORED_MOVIES = [
     stored(1, title="Harbour Lights", load_seq=9),
     stored(2, title="The Velmorrow Signal", overview="The pilot hears a signal. Signal lost!"),
-    stored(3, title="THE VELMORROW SIGNAL", load_seq=2, overview="pilot of the signal", runtime=90.0),
+    stored(3, title="THE VELMORROW SIGNAL", load_seq=2, overview="pilot of a signal", runtime=90.0),
     stored(4, overview="", genres=[], keywords=[], release_date=None, runtime=None, budget=None),
     stored(5, overview=" \n", genres=[None], keywords=[None], vote_count=None, runtime=120.0),
     stored(6, overview="霧灯　砂鐘", title="🎬", original_language=None, popularity=0.0),

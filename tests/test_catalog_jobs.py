@@ -15,7 +15,8 @@ from tests.expected import rows_of, run_sql, stored_movies
 
 
 def test_extraction_adds_only_what_is_missing(spark, tmp_path, work):
-    data = write_tables(tmp_path / "data", listing_pages=[page(1, 1, 1, [3, 2]), page(2, 1, 2, [2, 1])])
+    pages = [page(1, 1, 1, [3, 2]), page(2, 1, 2, [2, 1])]
+    data = write_tables(tmp_path / "data", listing_pages=pages)
     land(data, "detail_responses", [reply(1, 1), reply(2, 2, http_status=404), reply(3, 3)])
     assert rows_of(ingest.extract_catalog(spark, data, work)) == [(2, 0, 1, 3, 2)]
 
@@ -25,7 +26,8 @@ def test_extraction_adds_only_what_is_missing(spark, tmp_path, work):
     assert rows_of(saved.select("ingest_seq", "movie_id")) == [(1, 3), (2, 1), (3, 2)]
     assert saved.where("title = 'Fetched Again'").isEmpty()
 
-    assert rows_of(ingest.extract_catalog(spark, data, work, n_movies=2, force=True)) == [(2, 0, 0, 2, 2)]
+    forced = ingest.extract_catalog(spark, data, work, n_movies=2, force=True)
+    assert rows_of(forced) == [(2, 0, 0, 2, 2)]
 
 
 def test_a_saved_id_list_is_reused_while_it_is_long_enough(spark, tmp_path, work):
@@ -51,15 +53,18 @@ def test_merging_the_same_replies_again_changes_no_record(spark, odd_tables, wor
 
 def test_a_missing_catalogue_reads_as_empty(spark, tmp_path, odd_tables, caplog):
     records = ingest.load_saved_records(spark, str(tmp_path))
-    assert records.isEmpty() and records.dtypes == ingest.load_saved_records(spark, odd_tables).dtypes
+    assert records.isEmpty()
+    assert records.dtypes == ingest.load_saved_records(spark, odd_tables).dtypes
     profile = cleaning.inspect_raw_catalog(spark, str(tmp_path)).collect()
     assert [row.n_rows for row in profile] == [0] * 13
     assert "no raw catalogue" in caplog.text
 
 
 def test_clean_and_rejected_rows_add_up_to_the_raw_rows(spark, odd_tables, work):
-    clean = {row.ingest_seq: row for row in cleaning.clean_catalog(spark, odd_tables, work).collect()}
-    reasons = dict(cleaning.cleaning_rejects(spark, odd_tables).select("ingest_seq", "reason").collect())
+    cleaned = cleaning.clean_catalog(spark, odd_tables, work)
+    clean = {row.ingest_seq: row for row in cleaned.collect()}
+    rejects = cleaning.cleaning_rejects(spark, odd_tables)
+    reasons = {row.ingest_seq: row.reason for row in rejects.collect()}
     assert sorted([*clean, *reasons]) == list(range(1, 19))
     assert (reasons[3], reasons[4], reasons[6]) == ("no_title", "duplicate_id", "duplicate_id")
     assert (clean[7].runtime, clean[7].budget, clean[7].vote_average) == (None, None, None)
@@ -82,14 +87,17 @@ def test_a_load_with_a_repeated_id_is_refused_and_can_be_rerun(spark, odd_tables
 
     workspace.table(cleaning.CLEAN_TABLE).replace(clean)
     assert rows_of(store.load_store(spark, odd_tables, work)) == [(15, 11, 3, 7)]
-    assert rows_of(workspace.stored_movies().select(*MOVIE_COLUMNS)) == rows_of(clean.select(*MOVIE_COLUMNS))
+    loaded = workspace.stored_movies()
+    assert rows_of(loaded.select(*MOVIE_COLUMNS)) == rows_of(clean.select(*MOVIE_COLUMNS))
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "tiny_tables"])
 def test_exported_documents_parse_back_to_their_rows(spark, request, tables, work):
     data = request.getfixturevalue(tables)
-    exported = {row.movie_id: row for row in store.export_store_documents(spark, data, work).collect()}
-    sql = "SELECT * EXCLUDE load_seq REPLACE (release_date::VARCHAR AS release_date) FROM stored_movies"
+    documents = store.export_store_documents(spark, data, work)
+    exported = {row.movie_id: row for row in documents.collect()}
+    sql = """SELECT * EXCLUDE load_seq REPLACE (release_date::VARCHAR AS release_date)
+        FROM stored_movies"""
     for movie in run_sql(sql, data).to_pylist():
         assert json.loads(exported[movie["movie_id"]].document) == movie
         assert exported[movie["movie_id"]].null_fields == [k for k, v in movie.items() if v is None]
@@ -98,7 +106,8 @@ def test_exported_documents_parse_back_to_their_rows(spark, request, tables, wor
 
 
 def test_a_limit_of_zero_lists_everything_in_order(spark, tiny_tables):
-    listed = sorted(lookups.movies_by_language(spark, tiny_tables, language="en", limit=0).collect())
+    unlimited = lookups.movies_by_language(spark, tiny_tables, language="en", limit=0)
+    listed = sorted(unlimited.collect())
     english = stored_movies(tiny_tables).query("original_language == 'en'").sort_values("load_seq")
     assert [(row.place, row.movie_id) for row in listed] == list(enumerate(english.index, start=1))
 
@@ -107,7 +116,8 @@ def test_exploration_publishes_nine_chart_tables(spark, tiny_tables, work):
     exploration.explore_catalog(spark, tiny_tables, work)
     names = [path.name for path in Path(work, "tables").glob("chart_*")]
     assert len(names) == 9
-    assert not any(Workspace(spark, tiny_tables, work).table(name).read().isEmpty() for name in names)
+    workspace = Workspace(spark, tiny_tables, work)
+    assert not any(workspace.table(name).read().isEmpty() for name in names)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
@@ -115,7 +125,8 @@ def test_sketched_quartiles_keep_their_rank_error(spark, request, tables):
     data = request.getfixturevalue(tables)
     for box in exploration.approx_box_statistics(spark, data).collect():
         values = stored_movies(data)[box.column_name].dropna()
-        assert (box.n_values, box.min_value, box.max_value) == (len(values), values.min(), values.max())
+        assert box.n_values == len(values)
+        assert (box.min_value, box.max_value) == (values.min(), values.max())
         for share, estimate in ((0.25, box.q1), (0.5, box.median), (0.75, box.q3)):
             assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
@@ -123,7 +134,7 @@ def test_sketched_quartiles_keep_their_rank_error(spark, request, tables):
         assert box.n_outliers == (~values.between(box.q1 - reach, box.q3 + reach)).sum()
 
 
-def test_a_refresh_stops_at_a_failed_stage_and_a_rerun_completes_it(spark, tmp_path, work, monkeypatch):
+def test_a_refresh_stops_at_a_failed_stage_and_can_be_rerun(spark, tmp_path, work, monkeypatch):
     data = write_tables(
         tmp_path / "data",
         listing_pages=[page(1, 1, 1, [1, 2])],
@@ -141,7 +152,9 @@ def test_a_refresh_stops_at_a_failed_stage_and_a_rerun_completes_it(spark, tmp_p
     assert [row.movie_id for row in lookups.top_rated_movies(spark, data, work).collect()] == [2]
 
 
-def test_the_daily_run_retries_once_and_resumes_at_the_failed_task(spark, tiny_tables, work, monkeypatch):
+def test_the_daily_run_retries_once_and_resumes_at_the_failed_task(
+    spark, tiny_tables, work, monkeypatch
+):
     calls, failures = [], {"clean_catalog": 1, "load_store": 2}
 
     def unreliable(name: str):
@@ -157,7 +170,8 @@ def test_the_daily_run_retries_once_and_resumes_at_the_failed_task(spark, tiny_t
         return name
 
     names = ["extract_catalog", "clean_catalog", "build_features", "load_store"]
-    extract, clean, features, load, train = map(unreliable, [*names, "train_engagement_classifiers"])
+    extract, clean, features, load = map(unreliable, names)
+    train = unreliable("train_engagement_classifiers")
     options = {"run_day": "2025-04-01", "retry_seconds": 0}
     with pytest.raises(OSError):
         refresh.daily_refresh_and_train(spark, tiny_tables, work, **options)

@@ -37,7 +37,8 @@ def test_keyword_tokens_never_span_two_keywords(spark):
 
 
 def test_only_real_dates_in_the_exact_form_are_read(spark):
-    wrong = ["2023-02-29", "2009", "2019-2-3", " 2019-02-03", "2019-02-03\n", "0000-01-01", "", None]
+    wrong = ["2023-02-29", "0000-01-01", "", None]
+    wrong += ["2009", "2019-2-3", " 2019-02-03", "2019-02-03\n"]
     parsed = evaluate(spark, dates.exact_date, ["2024-02-29", *wrong])
     assert parsed == [datetime.date(2024, 2, 29)] + [None] * len(wrong)
 
@@ -57,12 +58,15 @@ def test_json_check_agrees_with_a_strict_parser_on_damaged_bodies(spark):
         return isinstance(parsed, dict) and bool(parsed)
 
     # Made up for the test: one good body, damaged at random and in ways that lenient parsers allow.
-    good, generator = json.dumps(record(title='Say "hi"\\', extra={"a": [1, None]})), random.Random(1)
+    good = json.dumps(record(title='Say "hi"\\', extra={"a": [1, None]}))
+    generator = random.Random(1)
     bodies = [good, f" {good}\n", good * 2, f"{good},{good}", f"{good}]", f'{good},{{"_seal":1}}]']
-    bodies += ['{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', '{"":0}', '{"_seal":"x"}']
+    bodies += ['{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}']
+    bodies += ['{"":0}', '{"_seal":"x"}']
     for _ in range(3000):
         at = generator.randrange(len(good))
-        bodies.append(good[:at] + generator.choice([*'{}[]",:\\x1 \n', ""]) + good[at + generator.randrange(3) :])
+        inserted = generator.choice([*'{}[]",:\\x1 \n', ""])
+        bodies.append(good[:at] + inserted + good[at + generator.randrange(3) :])
     bodies += [good[:end] for end in range(len(good))]
     found = evaluate(spark, json_text.is_filled_object, bodies)
     assert [body for body, verdict in zip(bodies, found) if verdict != is_filled_object(body)] == []
@@ -77,5 +81,6 @@ def test_sparse_rows_multiply_like_their_dense_matrix():
             {"indices": [np.flatnonzero(r) for r in dense], "values": [r[r != 0] for r in dense]}
         )
         rows, other = SparseRows.of(batch.slice(3)), generator.normal(size=(200, 4))
-        np.testing.assert_allclose(np.vstack([some.times(other) for some in rows.split(8)]), dense[3:] @ other)
+        product = np.vstack([some.times(other) for some in rows.split(8)])
+        np.testing.assert_allclose(product, dense[3:] @ other)
         np.testing.assert_allclose(rows.squared_lengths(), (dense[3:] ** 2).sum(axis=1))

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reelmill.cli import jobs
-from reelmill.plans.recommendation import UnknownTitleError
+from reelmill.operators.lookups import UnknownTitleError
 from tests.expected import assert_matches_sql
 
 JOBS = jobs()
@@ -26,7 +26,8 @@ def comparisons(spark, request):
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

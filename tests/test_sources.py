@@ -32,7 +32,7 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, table):
 
 def test_a_failed_write_leaves_the_earlier_content(spark, table):
     table.replace(things(spark, ("a", 1)))
-    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("stop")).otherwise("x"), "id")
+    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("stop")).otherwise("x"))
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert rows_of(table.read()) == [("a", 1)]
@@ -64,13 +64,14 @@ def test_json_array_files_give_back_the_records(spark, request, tables, tmp_path
     assert rows_of(read_json_arrays(spark, str(tmp_path / "json"))) == rows_of(records)
 
 
-def test_imported_records_without_a_position_keep_their_file_order(spark, empty_tables, tmp_path, work):
+def test_imported_records_without_a_position_keep_their_order(spark, empty_tables, tmp_path, work):
     files = tmp_path / "json"
     files.mkdir()
     Path(files, "b.json").write_text('[{"id": 1}, {"id": 7, "ingest_seq": 40}]')
     Path(files, "a.json").write_text('[\n{"id": 9, "unknown": true},\n{"id": 2, "genres": null}\n]')
     imported = ingest.import_json_files(spark, empty_tables, work, json_dir=str(files))
-    assert rows_of(imported.select("ingest_seq", "movie_id")) == [(40, 7), (41, 9), (42, 2), (43, 1)]
+    positions = rows_of(imported.select("ingest_seq", "movie_id"))
+    assert positions == [(40, 7), (41, 9), (42, 2), (43, 1)]
     assert ingest.export_json_files(spark, empty_tables, work).first().n_records == 4
 
 

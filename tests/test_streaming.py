@@ -60,7 +60,8 @@ def test_late_repeated_and_replayed_replies_change_nothing(spark, data, tmp_path
 
 
 def test_streamed_records_go_behind_the_untouched_held_ones(spark, data, work):
-    land(data, "detail_responses", [reply(1, 1, title="Held Already"), reply(2, 51, 3), reply(3, 50, 5)])
+    held_already = reply(1, 1, title="Held Already")
+    land(data, "detail_responses", [held_already, reply(2, 51, 3), reply(3, 50, 5)])
     land(data, "detail_responses", [reply(4, 50, 2), reply(5, 52, 9)])
     upserts.stream_ingest_new_movies(spark, data, work, files_per_batch=1)
     workspace = Workspace(spark, data, work)

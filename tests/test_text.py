@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from reelmill.operators import neighbours, side_input, tfidf
+from reelmill.operators.lookups import UnknownTitleError
 from reelmill.plans import recommendation, recommendation_sql, text, text_sql
 from reelmill.sources.workspace import Workspace
 from tests.builders import stored, write_tables
@@ -12,7 +13,8 @@ def test_the_text_job_saves_every_vector_and_its_reports(spark, odd_tables, work
     text.vectorize_overviews(spark, odd_tables, work)
     workspace = Workspace(spark, odd_tables, work)
     vectors, vocabulary = text.saved_vectors(workspace)
-    assert vocabulary.terms == ["crosses", "crosses harbour", "harbour", "pilot", "pilot crosses", "signal", "signal signal"]
+    words = ["crosses", "harbour", "pilot", "signal"]
+    assert vocabulary.terms == sorted([*words, "crosses harbour", "pilot crosses", "signal signal"])
     assert sorted(round(row.vector.norm(2), 12) for row in vectors.collect()) == [0] * 4 + [1] * 11
 
     def report(name: str):
@@ -26,7 +28,8 @@ def test_the_text_job_saves_every_vector_and_its_reports(spark, odd_tables, work
 
 def test_a_stop_list_too_long_to_ship_gives_the_same_vocabulary(spark, tiny_tables, monkeypatch):
     monkeypatch.setattr(tfidf, "MAX_SHIPPED_STOP_WORDS", 10)
-    assert_matches_sql(text.tfidf_vocabulary(spark, tiny_tables), text_sql.TFIDF_VOCABULARY, tiny_tables)
+    learned = text.tfidf_vocabulary(spark, tiny_tables)
+    assert_matches_sql(learned, text_sql.TFIDF_VOCABULARY, tiny_tables)
 
 
 @pytest.mark.parametrize("tables", ["tiny_tables", "odd_tables"])
@@ -47,7 +50,7 @@ def test_the_map_has_zeros_where_the_texts_offer_no_axis(spark, tmp_path, overvi
 
 
 def test_an_unknown_title_is_an_error(spark, odd_tables):
-    with pytest.raises(recommendation.UnknownTitleError, match="Nowhere"):
+    with pytest.raises(UnknownTitleError, match="Nowhere"):
         recommendation.recommend_by_title(spark, odd_tables, title="Nowhere")
 
 
@@ -60,10 +63,12 @@ def test_requests_too_many_to_broadcast_get_the_same_answers(spark, tiny_tables,
 
 
 @pytest.mark.parametrize("tables, reach", [("small_tables", neighbours.REACH), ("odd_tables", 1)])
-def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(spark, request, monkeypatch, tables, reach):
+def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(
+    spark, request, monkeypatch, tables, reach
+):
     monkeypatch.setattr(neighbours, "REACH", reach)
     data = request.getfixturevalue(tables)
-    found = recommendation.approx_similar_movies(spark, data).toPandas().sort_values(["movie_id", "place"])
+    found = recommendation.approx_similar_movies(spark, data).sort("movie_id", "place").toPandas()
     matrix = overview_matrix(data)
     cosines = matrix.to_numpy() @ matrix.to_numpy().T
     np.fill_diagonal(cosines, 0)
@@ -71,7 +76,8 @@ def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(spark, reques
     rows, columns = (matrix.index.get_indexer(found[name]) for name in ("movie_id", "similar_id"))
     np.testing.assert_allclose(found.similarity, cosines[rows, columns], atol=1e-12)
     assert found.similarity.min() > 0 and not found.duplicated(["movie_id", "similar_id"]).any()
-    assert (found.place == found.groupby("movie_id").cumcount() + 1).all() and found.place.max() == 5
+    assert (found.place == found.groupby("movie_id").cumcount() + 1).all()
+    assert found.place.max() == 5
     assert found.groupby("movie_id").similarity.diff().max() < 1e-9
     assert (found.similarity >= 0.5).sum() >= 0.97 * (np.sort(cosines)[:, -5:] >= 0.5).sum()
 
