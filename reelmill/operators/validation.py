@@ -13,7 +13,7 @@ from reelmill.operators.classifiers import RANDOM_FOREST, Classifier, Examples,
 from reelmill.operators.encoding import InputEncoding
 from reelmill.operators.engagement import LABEL
 from reelmill.operators.forest import Forest, ForestSettings, TrainingRows
-from reelmill.session import concurrently, local_frame
+from reelmill.session import concurrently, local_frame, materialize
 
 # The forest settings worth trying. A depth of 0 is unlimited.
 TREE_COUNTS = (100, 300)
@@ -83,8 +83,13 @@ def summarize_folds(per_fold: DataFrame) -> DataFrame:
 def _score_fold(
     folded: DataFrame, fold: int, encoding: InputEncoding, candidates: Sequence[Candidate]
 ) -> DataFrame:
-    examples = Examples.of(folded.where(F.col("fold") != fold), encoding)
-    held_out = encoding.transform(folded.where(F.col("fold") == fold))
+    examples, held_out = concurrently(
+        folded.sparkSession,
+        [
+            lambda: Examples.of(folded.where(F.col("fold") != fold), encoding),
+            lambda: materialize(encoding.transform(folded.where(F.col("fold") == fold))),
+        ],
+    )
     keep = ["movie_id", "fold", LABEL]
 
     def score_linear(no: int) -> DataFrame:

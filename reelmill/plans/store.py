@@ -11,16 +11,14 @@ def load_store(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Replace the store's whole content with the clean table, and count what came and went.
 
     If no clean table has been published, the raw catalogue is cleaned on the way. A load with a
-    repeated movie id is refused before anything is written.
+    repeated movie id is refused, and leaves the store as it was.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     table = workspace.table(CLEAN_TABLE)
     clean = table.read() if table.exists() else freshly_cleaned(workspace)
-    store.require_unique_ids(clean)
-
     before = workspace.stored_movies(missing_ok=True)
     rows = store.nan_to_null(clean).withColumnRenamed("ingest_seq", "load_seq")
-    after = workspace.store.replace(rows.select(*before.columns))
+    after = workspace.store.replace(rows.select(*before.columns), check=store.require_unique_ids)
     return workspace.report("store_load", store.load_counts(before, after))
 
 

@@ -7,7 +7,7 @@ object stores. A table or model has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -22,6 +22,8 @@ MAX_PATCHES = 16
 _MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"\d{10}-(whole|patch)")
 
+Check = Callable[[DataFrame], None]
+
 
 class Published:
     """The versions of one table or model."""
@@ -87,9 +89,12 @@ class Table(Published):
         newest = last_per_key(changes, [self.key], ["patch_no"]).drop("patch_no")
         return untouched.unionByName(newest).select(*whole.columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written."""
-        return self._write(rows, "whole")
+    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Make the rows the table's whole content, and return them as written.
+
+        ``check`` sees the written rows before any reader does, and refuses them by raising.
+        """
+        return self._write(rows, "whole", check)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys, replacing the rows that hold these keys now.
@@ -104,6 +109,9 @@ class Table(Published):
         if n_live >= MAX_PATCHES:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, check: Check | None = None) -> DataFrame:
         with self.new_version(kind) as folder:
-            return folder.write_rows("rows", rows)
+            written = folder.write_rows("rows", rows)
+            if check:
+                check(written)
+        return written

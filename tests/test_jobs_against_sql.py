@@ -7,6 +7,7 @@ import pytest
 
 from reelmill.cli import jobs
 from reelmill.operators.lookups import UnknownTitleError
+from reelmill.plans import shared_sql
 from tests.expected import assert_matches_sql
 
 JOBS = jobs()
@@ -26,7 +27,7 @@ def comparisons(spark, request):
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
 
-    items = [item for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(6)
     yield {
@@ -45,3 +46,11 @@ def test_job_matches_its_sql(comparisons, name, tables):
         assert isinstance(comparisons[name, tables].exception(), UnknownTitleError)
     else:
         comparisons[name, tables].result()
+
+
+def test_no_sql_statement_is_left_without_its_job():
+    modules = {f"{job.__module__}_sql" for job in JOBS.values()}
+    for module in map(importlib.import_module, filter(importlib.util.find_spec, modules)):
+        texts = {name for name, value in vars(module).items() if isinstance(value, str)}
+        statements = {name for name in texts - set(vars(shared_sql)) if not name.startswith("_")}
+        assert statements and all(sql_of(name.lower()) for name in statements)
