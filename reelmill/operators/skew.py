@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmill.session import materialize
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -23,6 +25,17 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop rows that a later join with a written table of numeric keys would drop anyway.
+
+    If the keys are few, they are broadcast and the rows never reach a shuffle. Otherwise the rows
+    are left alone, so that they can shrink to one per key before they are joined.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def with_chunks(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int) -> DataFrame:
     """Add a ``chunk`` number that deals each group into pieces of about ``size`` rows at most.
 

@@ -1,10 +1,10 @@
 """Counts, moments and exact quantiles of numeric columns of any length.
 
 Spark's exact ``percentile`` gathers every distinct value in one task, so it is used only up to
-``MAX_SORTED_VALUES`` rows. Beyond that, a quantile sketch narrows down an interval around the
-wanted rank, and exact counts locate the rank within it. Each scan shrinks the interval some 300
-times, until few enough values are left to sort. Ties never have to be gathered, because the
-interval's ends are counted and not kept. All series share the scans.
+``MAX_SORTED_VALUES`` in all series together. Beyond that, a quantile sketch narrows down an
+interval around the wanted rank, and exact counts locate the rank within it. Each scan shrinks the
+interval some 300 times, until few enough values are left to sort. Ties never have to be gathered,
+because the interval's ends are counted and not kept. All series share the scans.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmill.session import local_frame
 
-MAX_SORTED_VALUES = 500_000
+MAX_SORTED_VALUES = 2_000_000
 
 # Sketched quantiles are off by at most one in this many ranks.
 SKETCH_ACCURACY = 5_000
@@ -53,7 +53,6 @@ def summarize(
     rows: DataFrame,
     series: Sequence[str] | Mapping[Hashable, Column],
     probabilities: Sequence[float] = (),
-    max_sorted: int = MAX_SORTED_VALUES,
 ) -> dict[Hashable, Summary]:
     """Summarise columns, or named expressions, with their linearly interpolated quantiles.
 
@@ -64,6 +63,7 @@ def summarize(
     stacked = F.array(*series.values()).cast("array<double>")
     values = rows.select(F.posexplode(stacked).alias("series", "value")).dropna()
     figures = [figure("value") for figure in (F.count, F.min, F.max, F.avg, F.var_pop)]
+    max_sorted = MAX_SORTED_VALUES // len(series)
     if probabilities and rows.count() <= max_sorted:
         sorted_at_once = F.percentile("value", list(map(float, probabilities)))
         measured = values.groupBy("series").agg(*figures, sorted_at_once).collect()

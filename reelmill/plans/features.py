@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators import features
 from reelmill.plans.cleaning import CLEAN_TABLE
 from reelmill.schemas import FETCH_ORDER
+from reelmill.session import materialize
 from reelmill.sources.workspace import Workspace
 
 FEATURE_TABLE = "movie_features"
@@ -33,7 +34,9 @@ def build_features(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def feature_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Summarise the stored movies: years, tags, overview length, English and budget shares."""
     movies = Workspace(spark, data_dir, work_dir).stored_movies()
-    return features.summarize_features(features.with_features(movies))
+    # The exact median takes several passes, which should not count the words again.
+    derived = materialize(features.with_features(movies).drop(*movies.columns))
+    return features.summarize_features(derived)
 
 
 def runtime_category_counts(

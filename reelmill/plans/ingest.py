@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from reelmill.operators import details, listing, raw_catalog
 from reelmill.operators.listing import MOVIES_PER_CRAWL
 from reelmill.operators.raw_catalog import flatten
+from reelmill.operators.skew import prefiltered
 from reelmill.schemas import FETCH_ORDER, MOVIE_COLUMNS, MOVIE_FIELDS
-from reelmill.session import use_all_cores
+from reelmill.session import materialize, use_all_cores
 from reelmill.sources.json_files import read_json_arrays, write_json_arrays
 from reelmill.sources.workspace import Workspace
 
@@ -176,14 +177,17 @@ def _saved_id_lists(workspace: Workspace, n_movies: int, force: bool) -> DataFra
 
 
 def _extract(workspace: Workspace, n_movies: int, force: bool) -> DataFrame:
+    raw = workspace.raw_movies(missing_ok=True)
+    if force:
+        raw = raw.limit(0)
     wanted = listing.wanted_ids(_saved_id_lists(workspace, n_movies, force))
-    raw = workspace.raw_movies(missing_ok=True).where(F.lit(not force))
-    last_held = raw_catalog.last_position(raw, "ingest_seq")
+    missing = materialize(wanted.join(raw_catalog.held_ids(raw), F.expr("movie_id = id"), "anti"))
 
-    asked_for = wanted.withColumnRenamed("movie_id", "id")
-    missing = asked_for.join(raw_catalog.held_ids(raw), "id", "left_anti")
-    fetched = details.latest_records(_responses(workspace)).join(missing, "id")
+    replies = prefiltered(_responses(workspace), missing.select("movie_id"))
+    fetched = details.latest_records(replies).join(missing, F.expr("movie_id = id"))
+    last_held = raw_catalog.last_position(raw, "ingest_seq")
     added = raw_catalog.place_after(last_held, fetched, ["crawl_id", "list_pos"], "ingest_seq")
+
     held = raw_catalog.held_records(raw).select(*raw.columns)
     catalog = workspace.raw_catalog.replace(
         held.union(added.withColumn("streamed", F.lit(False)).select(*raw.columns))

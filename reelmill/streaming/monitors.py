@@ -1,6 +1,7 @@
 """Streams that look at every distinct reply once.
 
 Spark's state store remembers the response ids seen, which spread evenly however hot a movie is.
+Replies shrink to their few results before the repeats are dropped, so no body is shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,10 @@ def stream_engagement_scores(
     workspace = Workspace(spark, data_dir, work_dir)
     classifier, threshold = production_classifier(workspace, LOGISTIC_REGRESSION)
     arriving = landing_replies(workspace, files_per_batch)
-    records = flatten(details.all_records(arriving), "response_id")
+    records = flatten(details.parse(details.usable(arriving)), "response_id")
     labelled = with_label(with_features(clean_rows(records)), threshold)
     scored = classifier.score(labelled, ["response_id", "movie_id", LABEL])
-    scored = scored.withColumnRenamed("score", "probability")
+    scored = scored.withColumnRenamed("score", "probability").dropDuplicates(["response_id"])
 
     path = (workspace.work / "appended" / "engagement_scores").path
     run(scored.writeStream.format("parquet").option("path", path), workspace, "scores", every)
@@ -69,7 +70,6 @@ def stream_engagement_scores(
 
 
 def _daily_quality(responses: DataFrame) -> DataFrame:
-    """Replies shrink to their flags before the repeats are dropped, so no body is shuffled."""
     records = flatten(details.parse(details.usable(responses)), "response_id", "fetched_at")
     suspects = suspect_values(today=utc_day("fetched_at"))
     flags = [holds.alias(name) for name, holds in suspects.items()]

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators import ranking, side_input
+from reelmill.operators import ranking, side_input, skew, summaries
 from reelmill.operators.side_input import SideInput
 from reelmill.operators.skew import salted_join, with_chunks
 from reelmill.operators.summaries import Summary, summarize
@@ -27,7 +27,8 @@ def physical_plan(frame, capsys) -> str:
 
 
 @pytest.mark.parametrize("max_sorted", [10, 1_000_000])
-def test_quantiles_are_exact_whether_narrowed_down_or_sorted(spark, max_sorted):
+def test_quantiles_are_exact_whether_narrowed_down_or_sorted(spark, monkeypatch, max_sorted):
+    monkeypatch.setattr(summaries, "MAX_SORTED_VALUES", max_sorted)
     generator, n = np.random.default_rng(0), 40_001
     columns = {
         "tail": generator.lognormal(0, 3, n),
@@ -37,17 +38,18 @@ def test_quantiles_are_exact_whether_narrowed_down_or_sorted(spark, max_sorted):
     }
     probabilities = [0, 0.1, 0.25, 0.5, 0.50001, 0.75, 0.99999, 1]
     rows = spark.createDataFrame(pa.table(columns)).repartition(7)
-    found = summarize(rows, list(columns), probabilities, max_sorted)
+    found = summarize(rows, list(columns), probabilities)
     for name, values in columns.items():
         exact = np.quantile(values, probabilities)
         assert list(found[name].quantiles.values()) == pytest.approx(exact, rel=1e-12)
         assert found[name].variance == pytest.approx(values.var(), abs=1e-12, rel=1e-9)
 
 
-def test_quantiles_survive_repeated_narrowing(spark):
+def test_quantiles_survive_repeated_narrowing(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "MAX_SORTED_VALUES", 10)
     n = 3_000_000
     shuffled = spark.range(n).selectExpr(f"id * 1000003 % {n} AS value")
-    found = summarize(shuffled, ["value"], [0.75], max_sorted=10)
+    found = summarize(shuffled, ["value"], [0.75])
     assert found["value"].quantiles == {0.75: 0.75 * (n - 1)}
 
 
@@ -88,6 +90,12 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_a_prefilter_broadcasts_only_a_few_keys(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    assert skew.prefiltered(skewed, spark.range(1).toDF("key")).count() == 1000
+    assert skew.prefiltered(skewed, spark.range(2).toDF("key")) is skewed
+
+
 def test_chunks_bound_a_hot_group_and_leave_the_others_whole(skewed):
     sizes = with_chunks(skewed, ["key"], "id", 100).groupBy("key", "chunk").count().toPandas()
     assert sizes["count"].sum() == 3000
