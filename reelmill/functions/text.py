@@ -38,3 +38,12 @@ def keyword_tokens(keywords: Column | str) -> Column:
     """The lower-cased runs of two or more letters, digits or underscores in a list of keywords."""
     joined = or_empty(F.array_join(keywords, " "))
     return F.regexp_extract_all(F.lower(joined), F.lit(_KEYWORD_TOKEN), 0)
+
+
+def word_runs(words: Column, length: int) -> Column:
+    """Every run of ``length`` adjacent words in a list, joined by spaces."""
+
+    def run_up_to(last_word: Column, start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + step] for step in range(length - 1)), last_word)
+
+    return F.transform(F.slice(words, length, F.size(words)), run_up_to)

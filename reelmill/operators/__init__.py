@@ -1 +1 @@
-"""DataFrame building blocks. They know columns, but no paths."""
+"""DataFrame building blocks. They know columns, but not where any table is kept."""

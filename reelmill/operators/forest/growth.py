@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions import trees
-from reelmill.functions.trees import GrowthRules
+from reelmill.operators.forest import trees
 from reelmill.operators.forest.binning import TrainingRows, codes_from_arrow
 from reelmill.operators.forest.settings import ForestSettings
+from reelmill.operators.forest.trees import GrowthRules
 from reelmill.session import SEED, materialize
 
 # Crowns are broadcast while they grow. Trees whose crowns would pass this size are grown apart.

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from reelmill.functions.trees import UNLIMITED_DEPTH
+from reelmill.operators.forest.trees import UNLIMITED_DEPTH
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmill.functions import trees
 from reelmill.functions.vectors import SparseRows
+from reelmill.operators.forest import trees
 from reelmill.operators.forest.binning import Binning, codes_from_arrow, codes_to_arrow
 from reelmill.operators.forest.settings import ForestSettings
 

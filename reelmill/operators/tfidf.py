@@ -1,4 +1,4 @@
-"""TF-IDF vectors: learning a vocabulary, weighting with it, and reading the weights.
+"""TF-IDF vectors: cutting overviews into terms, learning a vocabulary and weighting with it.
 
 A weight is the term's count in the movie times ln((1 + N) / (1 + df)) + 1, and every vector is
 scaled to length 1. Learning shuffles only per-task term counts. The vocabulary is bounded by its
@@ -9,21 +9,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    NGram,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import percentage
-from reelmill.functions.text import overview_tokens, plain_words
-from reelmill.functions.vectors import each_component, entries
-from reelmill.operators.ranking import top_per_group, top_rows
+from reelmill.functions.text import overview_tokens, plain_words, word_runs
 from reelmill.session import local_frame
 
 MAX_FEATURES = 5000
@@ -31,7 +23,7 @@ MAX_NGRAM = 2
 MIN_MOVIES_PER_TERM = 2
 
 # A longer list of stop words is joined and not shipped with the tasks.
-MAX_SHIPPED_STOP_WORDS = 100_000
+MAX_SHIPPED_STOP_WORDS = 10_000
 
 _VOCABULARY_SCHEMA = "term string, term_index int, occurrences bigint, df bigint, idf double"
 
@@ -72,11 +64,12 @@ class Vocabulary:
 
     def vectorize(self, rows: DataFrame, terms: str = "terms", vector: str = "vector") -> DataFrame:
         """Replace a column of term lists by their TF-IDF vectors. Unknown terms are ignored."""
-        counted = _count_terms(rows, terms, self.terms).drop(terms)
-        return _weigh(counted, self.idf, vector).drop("_counts")
+        counted = with_counts(rows, terms, self.terms).drop(terms)
+        return with_weights(counted, self.idf, vector).drop("_counts")
 
 
-def _count_terms(rows: DataFrame, column: str, terms: list[str]) -> DataFrame:
+def with_counts(rows: DataFrame, column: str, terms: list[str]) -> DataFrame:
+    """Add ``_counts``, the vector of how often each of ``terms`` occurs in a list column."""
     # from_vocabulary makes two JVM calls per term. No term holds a line break, so one call will do.
     jvm = rows.sparkSession._jvm
     listed = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
@@ -84,7 +77,8 @@ def _count_terms(rows: DataFrame, column: str, terms: list[str]) -> DataFrame:
     return counter.setInputCol(column).setOutputCol("_counts").transform(rows)
 
 
-def _weigh(counted: DataFrame, idf: list[float], vector: str) -> DataFrame:
+def with_weights(counted: DataFrame, idf: list[float], vector: str) -> DataFrame:
+    """Add the product of ``_counts`` and ``idf``, scaled to length 1."""
     scale = ElementwiseProduct(scalingVec=Vectors.dense(idf or [0.0]))
     weighted = scale.setInputCol("_counts").setOutputCol("_weights").transform(counted)
     return Normalizer(inputCol="_weights", outputCol=vector).transform(weighted).drop("_weights")
@@ -110,18 +104,15 @@ def overview_terms(
 ) -> DataFrame:
     """Replace ``overview`` by ``terms``: its words without stop words, and their short runs."""
     tokenized = movies.withColumn("_tokens", overview_tokens("overview"))
-    grams = _without_stop_words(tokenized, stop_words, "_grams1")
-    for n in range(2, max_ngram + 1):
-        grams = NGram(n=n, inputCol="_grams1", outputCol=f"_grams{n}").transform(grams)
-    terms = F.concat(*(f"_grams{n}" for n in range(1, max_ngram + 1)))
-    return grams.select(*movies.columns, terms.alias("terms")).drop("overview")
+    worded = _without_stop_words(tokenized, stop_words, "_words")
+    terms = F.concat("_words", *(word_runs(F.col("_words"), n) for n in range(2, max_ngram + 1)))
+    return worded.select(*movies.columns, terms.alias("terms")).drop("overview")
 
 
 def _without_stop_words(tokenized: DataFrame, stop_words: DataFrame, name: str) -> DataFrame:
     words = [row.word for row in stop_words.take(MAX_SHIPPED_STOP_WORDS + 1)]
     if len(words) <= MAX_SHIPPED_STOP_WORDS:
-        remover = StopWordsRemover(stopWords=words, caseSensitive=True, locale="en_US")
-        return remover.setInputCol("_tokens").setOutputCol(name).transform(tokenized)
+        return tokenized.withColumn(name, F.filter("_tokens", lambda token: ~token.isin(words)))
     kept = (
         tokenized.select("movie_id", F.posexplode("_tokens").alias("position", "word"))
         .join(stop_words, "word", "left_anti")
@@ -134,18 +125,16 @@ def _without_stop_words(tokenized: DataFrame, stop_words: DataFrame, name: str)
 def term_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per term in ``terms``: its ``occurrences`` and ``df``, the number of rows that hold it.
 
-    Each row's distinct terms are listed ahead of all its terms. So one aggregate gives both counts,
-    and no shuffle by row and term is needed.
+    With a row's terms sorted, the last of each run of equal terms stands for the row. So one
+    aggregate gives both counts, and no shuffle by row and term is needed.
     """
-    distinct = rows.select(*by, "terms", F.array_distinct("terms").alias("once"))
-    listed = distinct.select(
-        *by, F.size("once").alias("n_once"), F.posexplode_outer(F.concat("once", "terms"))
-    )
-    in_front = F.col("pos") < F.col("n_once")
+    in_order = rows.select(*by, F.sort_array("terms").alias("terms"))
+    with_next = F.arrays_zip("terms", F.slice("terms", 2, F.size("terms")))
+    ends_run = ~F.col("term").eqNullSafe(F.col("next_term"))
     return (
-        listed.dropna(subset="col")
-        .groupBy(*by, F.col("col").alias("term"))
-        .agg(F.count_if(~in_front).alias("occurrences"), F.count_if(in_front).alias("df"))
+        in_order.select(*by, F.inline(with_next).alias("term", "next_term"))
+        .groupBy(*by, "term")
+        .agg(F.count("*").alias("occurrences"), F.count_if(ends_run).alias("df"))
     )
 
 
@@ -163,93 +152,3 @@ def choose_vocabulary(counts: DataFrame, n_movies: int, max_features: int) -> Vo
     """The ``max_features`` terms with most occurrences."""
     top = counts.orderBy(*most_frequent_first()).limit(max_features).toArrow()
     return Vocabulary.from_counts(list(zip(*top.to_pydict().values())), n_movies)
-
-
-def _with_terms(indexed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    terms = vocabulary.to_frame(indexed.sparkSession).selectExpr("term_index AS index", "term")
-    return indexed.join(F.broadcast(terms), "index")
-
-
-def _components(vectors: DataFrame, *keep: str) -> DataFrame:
-    return vectors.select(*keep, *entries("vector")).select(*keep, each_component())
-
-
-def weights_by_term(vectors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One (movie_id, term, weight) row for each term that a movie holds."""
-    weights = _with_terms(_components(vectors, "movie_id"), vocabulary)
-    return weights.select("movie_id", "term", F.col("value").alias("weight"))
-
-
-def heaviest_terms(vectors: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
-    """The terms with the greatest total weight, as (place, term, score)."""
-    totals = _components(vectors).groupBy("index").agg(F.sum("value").alias("total"))
-    top = top_rows(_with_terms(totals, vocabulary), [F.round("total", 6).desc(), "term"], limit)
-    return top.select("place", "term", F.round("total", 2).alias("score"))
-
-
-def typical_terms(vectors: DataFrame, vocabulary: Vocabulary, group: str, limit: int) -> DataFrame:
-    """Each group's terms of highest mean weight. Movies without a term count as zeros."""
-    sizes = vectors.groupBy(group).agg(F.count("*").alias("n_movies"))
-    totals = _components(vectors, group).groupBy(group, "index").agg(F.sum("value").alias("total"))
-    means = _with_terms(totals, vocabulary).join(sizes, group)
-    means = means.withColumn("mean_weight", F.col("total") / F.col("n_movies"))
-    top = top_per_group(means, [group], [F.round("mean_weight", 9).desc(), "term"], limit)
-    return top.select(group, "place", "term", "mean_weight", "n_movies")
-
-
-def terms_by_place() -> Column:
-    """Aggregate: a top list's terms as one list, best first."""
-    return F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-
-
-def matrix_shape(vectors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row with the size and density of the movie-by-term matrix."""
-    shape = vectors.select(*entries("vector")).agg(
-        F.count("*").alias("n_movies"),
-        F.lit(len(vocabulary.terms)).alias("n_terms"),
-        F.zeroifnull(F.sum(F.size("indices"))).alias("n_nonzero"),
-    )
-    return shape.withColumn("density_pct", _density_pct())
-
-
-def _density_pct() -> Column:
-    return percentage(F.col("n_nonzero"), F.col("n_movies") * F.col("n_terms"))
-
-
-def compare_vocabularies(
-    rows: DataFrame, vocabularies: dict[tuple[int, int], Vocabulary], n_movies: int, n_top: int
-) -> DataFrame:
-    """Shape, density and top terms for vocabularies keyed by (max_features, max_ngram).
-
-    The terms are counted once against all vocabularies together. Each vocabulary then weighs these
-    counts with zeros for the terms that it lacks, so one scan serves the whole comparison.
-    """
-    spark = rows.sparkSession
-    terms = sorted({term for vocabulary in vocabularies.values() for term in vocabulary.terms})
-    weighted = _count_terms(rows, "terms", terms)
-    for no, vocabulary in enumerate(vocabularies.values()):
-        idf = dict(zip(vocabulary.terms, vocabulary.idf))
-        weighted = _weigh(weighted, [idf.get(term, 0.0) for term in terms], f"vector{no}")
-    each_vector = F.posexplode(F.array(*(f"vector{no}" for no in range(len(vocabularies)))))
-    totals = (
-        _components(weighted.select(each_vector.alias("setting", "vector")), "setting")
-        .where(F.col("value") > 0)
-        .groupBy("setting", "index")
-        .agg(F.sum("value").alias("total"))
-    )
-    top = top_per_group(totals, ["setting"], [F.round("total", 6).desc(), "index"], n_top)
-    names = local_frame(spark, enumerate(terms), "index int, term string")
-    named = top.join(F.broadcast(names), "index")
-    top_lists = named.groupBy("setting").agg(terms_by_place().alias("top_terms"))
-
-    shapes = local_frame(
-        spark,
-        [
-            (no, *setting, n_movies, len(vocabulary.terms), sum(vocabulary.df))
-            for no, (setting, vocabulary) in enumerate(vocabularies.items())
-        ],
-        """setting int, max_features int, max_ngram int,
-        n_movies bigint, n_terms int, n_nonzero bigint""",
-    )
-    compared = shapes.withColumn("density_pct", _density_pct()).join(top_lists, "setting", "left")
-    return compared.withColumn("top_terms", F.coalesce("top_terms", F.array())).drop("setting")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.lists import each_distinct
 from reelmill.functions.text import keyword_tokens
-from reelmill.operators import tfidf
+from reelmill.operators import tfidf, top_terms
 from reelmill.operators.encoding import learn_keywords
 from reelmill.operators.projection import project_to_plane
 from reelmill.operators.tfidf import MAX_FEATURES, MAX_NGRAM, Vocabulary
@@ -48,21 +48,21 @@ def vectorize_overviews(
     def publish() -> DataFrame:
         written = _publish_vectors(workspace, terms, vocabulary)
         workspace.reports(
-            tfidf_shape=tfidf.matrix_shape(written, vocabulary),
-            tfidf_top_terms=tfidf.heaviest_terms(written, vocabulary, TOP_TERMS),
+            tfidf_shape=top_terms.matrix_shape(written, vocabulary),
+            tfidf_top_terms=top_terms.heaviest_terms(written, vocabulary, TOP_TERMS),
         )
         return written
 
     def report_inputs() -> None:
         workspace.reports(
             empty_overviews=tfidf.count_empty(tfidf.cleaned_overviews(featured_movies(workspace))),
-            tfidf_experiments=tfidf.compare_vocabularies(
+            tfidf_experiments=top_terms.compare_vocabularies(
                 terms, compared, n_movies, TERMS_PER_GROUP
             ),
         )
 
     vectors, _ = concurrently(spark, [publish, report_inputs])
-    return tfidf.weights_by_term(vectors, vocabulary)
+    return top_terms.weights_by_term(vectors, vocabulary)
 
 
 def clean_overviews(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def tfidf_top_terms(
     workspace = Workspace(spark, data_dir, work_dir)
     terms = _overview_terms(workspace)
     vocabulary = _learn_vocabulary(workspace, terms)
-    return tfidf.heaviest_terms(vocabulary.vectorize(terms), vocabulary, limit)
+    return top_terms.heaviest_terms(vocabulary.vectorize(terms), vocabulary, limit)
 
 
 def tfidf_experiments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def tfidf_experiments(spark: SparkSession, data_dir: str, work_dir: str | None =
     workspace = Workspace(spark, data_dir, work_dir)
     terms, n_movies = _overview_terms(workspace), featured_movies(workspace).count()
     learned = _learn_vocabularies(terms, n_movies, EXPERIMENTS)
-    return tfidf.compare_vocabularies(terms, learned, n_movies, TERMS_PER_GROUP)
+    return top_terms.compare_vocabularies(terms, learned, n_movies, TERMS_PER_GROUP)
 
 
 def genre_top_terms(
@@ -110,7 +110,7 @@ def genre_top_terms(
     terms = _overview_terms(workspace, carried=["genres"])
     vocabulary = _learn_vocabulary(workspace, terms)
     members = vocabulary.vectorize(terms).select(each_distinct("genres").alias("genre"), "vector")
-    return tfidf.typical_terms(members, vocabulary, "genre", per_genre)
+    return top_terms.typical_terms(members, vocabulary, "genre", per_genre)
 
 
 def overview_projection(
@@ -135,7 +135,7 @@ def vectorize_new_overviews(
     vocabulary = Vocabulary.from_frame(saved.read())
     arrivals = unstored_arrivals(workspace).select("movie_id", "overview")
     terms = tfidf.overview_terms(arrivals, workspace.delivered("stop_words"), vocabulary.max_ngram)
-    return tfidf.weights_by_term(vocabulary.vectorize(terms), vocabulary)
+    return top_terms.weights_by_term(vocabulary.vectorize(terms), vocabulary)
 
 
 def keyword_tfidf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def keyword_tfidf(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     movies = featured_movies(Workspace(spark, data_dir, work_dir))
     (vocabulary,) = learn_keywords(movies, [F.lit(True)])
     tokens = movies.select("movie_id", keyword_tokens("keywords").alias("terms"))
-    return tfidf.weights_by_term(vocabulary.vectorize(tokens), vocabulary)
+    return top_terms.weights_by_term(vocabulary.vectorize(tokens), vocabulary)
 
 
 def saved_vectors(workspace: Workspace) -> tuple[DataFrame, Vocabulary]:

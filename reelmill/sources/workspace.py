@@ -83,7 +83,7 @@ class Workspace:
         written = self.report_table(name).replace(rows)
         if log.isEnabledFor(logging.INFO):
             head = written.limit(LOGGED_REPORT_ROWS).toPandas()
-            log.info("%s\n%s", name, head.to_string(index=False))
+            log.info("%s\n%s", name, head.to_string(index=False, max_colwidth=100))
         return written
 
     def reports(self, **named_rows: DataFrame) -> dict[str, DataFrame]:

@@ -81,4 +81,6 @@ def land(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add one more file to a table that is delivered as a folder."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream skips names with a leading underscore, and so never sees half a file.
+    pq.write_table(as_table(name, rows), table / "_landing")
+    (table / "_landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")

@@ -36,6 +36,12 @@ def test_keyword_tokens_never_span_two_keywords(spark):
     assert evaluate(spark, text.keyword_tokens, keywords, "array<string>") == tokens
 
 
+def test_word_runs_need_enough_words(spark):
+    lists = [["old", "night", "ferry", "home"], ["old", "night"], []]
+    runs = evaluate(spark, lambda words: text.word_runs(words, 3), lists, "array<string>")
+    assert runs == [["old night ferry", "night ferry home"], [], []]
+
+
 def test_only_real_dates_in_the_exact_form_are_read(spark):
     wrong = ["2023-02-29", "0000-01-01", "", None]
     wrong += ["2009", "2019-2-3", " 2019-02-03", "2019-02-03\n"]

@@ -1,5 +1,7 @@
 """The streams must end in the same tables however the replies are batched, repeated or delayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -71,6 +73,23 @@ def test_streamed_records_go_behind_the_untouched_held_ones(spark, data, work):
     assert rows_of(streamed) == [(19, 51, 2), (20, 50, 4), (21, 52, 5)]
 
 
+def test_a_stream_with_an_interval_keeps_following_new_files(spark, data, work):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(upserts.stream_genre_ratings, spark, data, work, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for day, rating in ((1, 4.0), (2, 8.0)):
+                land(data, "detail_responses", [reply(day, 7, day, vote_average=rating)])
+                query.processAllAvailable()
+            # The call above may return on a look at the folder that began before the file landed.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(running.result()) == [("Drama", 1, 8.0)]
+
+
 def test_every_titled_reply_is_scored_once_without_its_vote_count(spark, data, work):
     assert monitors.stream_engagement_scores(spark, data, work).isEmpty()
     first = [reply(1, 70, vote_count=1), reply(2, 71, title=" "), reply(3, 72, http_status=404)]
