@@ -49,6 +49,14 @@ class _Interval(NamedTuple):
     high: float = math.inf
 
 
+class _Search(NamedTuple):
+    """The hunt for one rank, with an upper bound on the values strictly inside its interval."""
+
+    rank: int
+    interval: _Interval
+    n_inside: int
+
+
 def summarize(
     rows: DataFrame,
     series: Sequence[str] | Mapping[Hashable, Column],
@@ -90,12 +98,16 @@ def _narrowed_quantiles(
     values: DataFrame, counts: dict, probabilities: Sequence[float], max_sorted: int
 ) -> dict[int, list[float]]:
     positions = {no: [p * (count - 1) for p in probabilities] for no, count in counts.items()}
-    ranks = {
-        no: sorted({nearest(at) for at in wanted for nearest in (math.floor, math.ceil)})
+    searches = {
+        _Search(nearest(at), _Interval(no), counts[no])
         for no, wanted in positions.items()
-        if wanted
+        for at in wanted
+        for nearest in (math.floor, math.ceil)
     }
-    ranked = _values_at_ranks(values, ranks, counts, max_sorted)
+    while wide := {s for s in searches if s.n_inside > max(max_sorted, SKETCH_ACCURACY)}:
+        measured = _measure(values, list({search.interval for search in wide}))
+        searches = searches - wide | {_narrow(s, *measured[s.interval]) for s in wide}
+    ranked = _sort_and_pick(values, searches) if searches else {}
 
     def interpolate(no: int, at: float) -> float:
         below, above = ranked[no, math.floor(at)], ranked[no, math.ceil(at)]
@@ -104,28 +116,16 @@ def _narrowed_quantiles(
     return {no: [interpolate(no, at) for at in wanted] for no, wanted in positions.items()}
 
 
-def _values_at_ranks(values: DataFrame, ranks: dict, counts: dict, max_sorted: int) -> dict:
-    """Map (series, rank from 0) to the value at that rank."""
-    found = {}
-    wide = {_Interval(no): ranks[no] for no in ranks if counts[no] > max_sorted}
-    narrow = {_Interval(no): {r: r for r in ranks[no]} for no in ranks if counts[no] <= max_sorted}
-    while wide:
-        measured, searching, wide = _measure(values, list(wide)), wide, {}
-        for interval, (n_up_to_low, n_inside, steps) in measured.items():
-            for rank in searching[interval]:
-                offset = rank - n_up_to_low
-                if offset < 0:
-                    found[interval.series, rank] = interval.low
-                elif offset >= n_inside:
-                    found[interval.series, rank] = interval.high
-                elif n_inside <= max(max_sorted, SKETCH_ACCURACY):
-                    narrow.setdefault(interval, {})[rank] = offset
-                else:
-                    # A whole step of slack on each side outweighs the sketch's error.
-                    step = offset * _STEPS // n_inside
-                    low, high = steps[max(step - 1, 0)], steps[min(step + 2, _STEPS)]
-                    wide.setdefault(_Interval(interval.series, low, high), []).append(rank)
-    return found | (_sort_and_pick(values, narrow) if narrow else {})
+def _narrow(search: _Search, n_up_to_low: int, n_inside: int, steps: list[float]) -> _Search:
+    series, low, high = search.interval
+    offset = search.rank - n_up_to_low
+    if not 0 <= offset < n_inside:
+        end = low if offset < 0 else high
+        return _Search(search.rank, _Interval(series, end, end), 0)
+    # A whole step of slack on each side outweighs the sketch's error.
+    step = offset * _STEPS // n_inside
+    interval = _Interval(series, steps[max(step - 1, 0)], steps[min(step + 2, _STEPS)])
+    return _Search(search.rank, interval, math.ceil(4 * n_inside / _STEPS))
 
 
 def _beside_intervals(values: DataFrame, intervals: Sequence[_Interval]) -> DataFrame:
@@ -153,15 +153,20 @@ def _measure(values: DataFrame, intervals: Sequence[_Interval]) -> dict:
     }
 
 
-def _sort_and_pick(values: DataFrame, narrow: dict) -> dict:
-    """Sort the few values inside each interval, and read off the wanted offsets."""
-    intervals = list(narrow)
-    offsets = sorted({offset for wanted in narrow.values() for offset in wanted.values()})
-    in_order = F.sort_array(F.collect_list("inside")).alias("in_order")
-    gathered = _beside_intervals(values, intervals).groupBy("no").agg(in_order)
-    picks = F.transform(F.lit(offsets), lambda offset: F.get("in_order", offset))
-    return {
-        (intervals[no].series, rank): picked[offsets.index(offset)]
-        for no, picked in gathered.select("no", picks).collect()
-        for rank, offset in narrow[intervals[no]].items()
-    }
+def _sort_and_pick(values: DataFrame, searches: set[_Search]) -> dict[tuple[int, int], float]:
+    """Sort the few values inside each interval, and map each (series, rank) to its value."""
+    intervals = list({search.interval for search in searches})
+    ranks = [(intervals.index(search.interval), search.rank) for search in searches]
+    wanted = local_frame(values.sparkSession, ranks, "no int, rank bigint")
+    gathered = _beside_intervals(values, intervals).groupBy("no", "low", "high").agg(
+        F.count_if(F.col("value") <= F.col("low")).alias("n_up_to_low"),
+        F.sort_array(F.collect_list("inside")).alias("in_order"),
+    )
+    offset = F.col("rank") - F.col("n_up_to_low")
+    value = (
+        F.when(offset < 0, F.col("low"))
+        .when(offset < F.size("in_order"), F.get("in_order", offset.cast("int")))
+        .otherwise(F.col("high"))
+    )
+    picks = gathered.join(F.broadcast(wanted), "no").select("no", "rank", value)
+    return {(intervals[no].series, rank): found for no, rank, found in picks.collect()}

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numbers import percentage
 from reelmill.operators import engagement, metrics
-from reelmill.operators.encoding import InputEncoding
+from reelmill.operators.encoding import INPUT_COLUMNS, InputEncoding
 from reelmill.operators.engagement import ENGAGED_QUANTILE, LABEL, N_FOLDS, TEST_SHARE
 from reelmill.operators.summaries import summarize
 from reelmill.plans.features import featured_movies
-from reelmill.session import SEED
+from reelmill.session import SEED, materialize
 from reelmill.sources.workspace import Workspace
 
 BASELINE_PREDICTORS = ("runtime", "budget", "revenue", "popularity", "vote_average")
@@ -81,7 +81,7 @@ def encode_model_inputs(
 ) -> DataFrame:
     """Learn and save the classifiers' input encoding, and list every movie's inputs by name."""
     workspace = Workspace(spark, data_dir, work_dir)
-    movies = featured_movies(workspace)
+    movies = materialize(featured_movies(workspace).select("movie_id", *INPUT_COLUMNS))
     encoding = InputEncoding.learn(movies)
     with workspace.model("input_encoding").new_version() as folder:
         encoding.save(folder)
