@@ -1,4 +1,4 @@
-"""Expressions that judge and parse a landed detail reply."""
+"""Expressions that check and parse a landed detail reply."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -35,7 +35,7 @@ def earliest_records(responses: DataFrame) -> DataFrame:
     return parse(first_per_key(usable(responses), ["movie_id"], FETCH_ORDER))
 
 
-def judged(responses: DataFrame) -> DataFrame:
+def with_outcomes(responses: DataFrame) -> DataFrame:
     """One narrow row per distinct reply, with its outcome in place of its body."""
     columns = ["response_id", "movie_id", "fetched_at", "attempt", "http_status"]
     return responses.select(*columns, replies.outcome().alias("outcome")).distinct()
@@ -43,13 +43,14 @@ def judged(responses: DataFrame) -> DataFrame:
 
 def unusable(responses: DataFrame) -> DataFrame:
     """The distinct replies that hold no record, each with the reason."""
-    return judged(responses).where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
+    failures = with_outcomes(responses).where(F.col("outcome") != "ok")
+    return failures.withColumnRenamed("outcome", "reason")
 
 
 def outcomes_by_day(responses: DataFrame) -> DataFrame:
     """Replies, movies and retries per UTC day and outcome."""
     return (
-        judged(responses)
+        with_outcomes(responses)
         .groupBy(utc_day("fetched_at").alias("fetch_day"), "outcome")
         .agg(
             F.count("*").alias("n_responses"),
@@ -65,7 +66,7 @@ def fetch_outcomes(wanted: DataFrame, raw: DataFrame, responses: DataFrame) -> D
     Replies and raw records shrink to one row per movie before they are joined.
     """
     tries = (
-        judged(responses)
+        with_outcomes(responses)
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("n_responses"),

@@ -1,4 +1,4 @@
-"""The high-engagement label, and the stratified splits that models are judged on."""
+"""The high-engagement label, and the stratified splits that models are tested on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -23,9 +23,9 @@ GRAFT = -2
 
 # Rows whose code reaches `cut` go to node `left + 1`. `share` is the node's share of label 1.
 NODE = np.dtype(
-    [("input", "<i4"), ("left", "<i4"), ("share", "<f4"), ("depth", "<i2"), ("cut", "u1")]
+    [("input", "<i4"), ("left", "<i4"), ("share", "<f4"), ("depth", "<i2"), ("cut", "<u2")]
 )
-GROWING_NODE = np.dtype([*NODE.descr, ("tree", "<i4"), ("path", "<u8")])
+GROWING_NODE = np.dtype([*NODE.descr, ("tree", "<i8"), ("path", "<u8")])
 SPLIT = np.dtype([("node", "i8"), ("rows", "i8"), ("share", "f8"), ("slot", "i8"), ("cut", "i8")])
 
 # A tally cell packs node, candidate slot and bin into one sortable number. Slot 0 holds the totals.
@@ -146,7 +146,7 @@ def grow(
         levels.append(branch(level, splits, n_nodes, rules))
         moving = np.flatnonzero(level["input"].take(node) >= 0)
         row, tag = row[moving], tag[moving]
-        node = _child(level, node[moving], codes, row) - n_nodes
+        node = _child(level.take(node[moving]), codes, row) - n_nodes
         n_nodes += len(levels[-1])
     return np.concatenate(levels)
 
@@ -159,20 +159,18 @@ def descend(
     max_depth: int = UNLIMITED_DEPTH,
 ) -> np.ndarray:
     """The nodes at which rows stop on their way down from ``start``."""
-    columns = {name: np.ascontiguousarray(nodes[name]) for name in ("input", "cut", "left")}
-    is_open = (nodes["input"] >= 0) & (nodes["depth"] < max_depth)
-    at = start.astype(np.int64)
-    moving = np.flatnonzero(is_open[at])
+    at, moving = start.astype(np.int64), np.arange(len(start))
     while len(moving):
-        reached = _child(columns, at[moving], codes, row[moving])
-        at[moving] = reached
-        moving = moving[is_open[reached]]
+        here = nodes.take(at[moving])
+        goes_on = np.flatnonzero((here["input"] >= 0) & (here["depth"] < max_depth))
+        moving = moving[goes_on]
+        at[moving] = _child(here.take(goes_on), codes, row[moving])
     return at
 
 
-def _child(nodes, node, codes, row) -> np.ndarray:
-    code = codes.take(row * codes.shape[1] + nodes["input"].take(node))
-    return nodes["left"].take(node).astype(np.int64) + (code >= nodes["cut"].take(node))
+def _child(parent: np.ndarray, codes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    code = codes.take(row * codes.shape[1] + parent["input"])
+    return parent["left"].astype(np.int64) + (code >= parent["cut"])
 
 
 def pack(nodes: np.ndarray) -> bytes:

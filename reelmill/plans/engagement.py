@@ -89,7 +89,7 @@ def encode_model_inputs(
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Judge five single columns as predictors of engagement: the marks a classifier must beat.
+    """Test five single columns as predictors of engagement: the marks a classifier must beat.
 
     A column's value is its score, and it predicts label 1 for its own top quarter.
     """

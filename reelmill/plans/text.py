@@ -134,7 +134,7 @@ def vectorize_new_overviews(
         tfidf_vocabulary(spark, data_dir, workspace.work.path)
     vocabulary = Vocabulary.from_frame(saved.read())
     arrivals = unstored_arrivals(workspace).select("movie_id", "overview")
-    terms = tfidf.overview_terms(arrivals, workspace.delivered("stop_words"), vocabulary.max_ngram)
+    terms = tfidf.overview_terms(arrivals, workspace.stop_words(), vocabulary.max_ngram)
     return top_terms.weights_by_term(vocabulary.vectorize(terms), vocabulary)
 
 
@@ -172,7 +172,7 @@ def _overview_terms(
     workspace: Workspace, max_ngram: int = MAX_NGRAM, carried: Sequence[str] = ()
 ) -> DataFrame:
     movies = use_all_cores(featured_movies(workspace).select("movie_id", "overview", *carried))
-    return tfidf.overview_terms(movies, workspace.delivered("stop_words"), max_ngram)
+    return tfidf.overview_terms(movies, workspace.stop_words(), max_ngram)
 
 
 def _learn_vocabulary(workspace: Workspace, terms: DataFrame) -> Vocabulary:

@@ -3,6 +3,7 @@
 import logging
 from functools import partial
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,13 @@ class Workspace:
             return self.store.read()
         return _without_reply(self._starting_rows("stored_movies", missing_ok))
 
+    def stop_words(self) -> DataFrame:
+        """The delivered stop words, or MLlib's English ones if there is no such table."""
+        if is_delivered(self.data, "stop_words"):
+            return self.delivered("stop_words")
+        english = StopWordsRemover.loadDefaultStopWords("english")
+        return local_frame(self.spark, zip(english), DELIVERED["stop_words"])
+
     def _starting_rows(self, name: str, missing_ok: bool) -> DataFrame:
         if missing_ok and not is_delivered(self.data, name):
             return local_frame(self.spark, [], DELIVERED[name])

@@ -52,7 +52,7 @@ DETAIL_RESPONSES = [
     reply(21, 25, http_status=401),
     reply(22, 25, http_status=403),
     reply(23, 26, title="Titled First", genres=named("Noir")),
-    reply(24, 26, 2, title=" \t", genres=named("Noir")),
+    reply(24, 26, 2, title="\u00a0\t", genres=named("Noir")),
     reply(25, 28, fetched_at=at(5, 23), release_date="2025-03-06", overview=None, vote_count=49),
     reply(26, BIG_ID, body=json.dumps(record(title='Café "🎬"\n', keywords={}), indent=2)),
     reply(27, 30, genres=[None, *named("Drama", None, "Drama")], overview="Pilot pilot; signal!"),
@@ -62,7 +62,7 @@ DETAIL_RESPONSES = [
 RAW_MOVIES = [
     raw(1, 1),
     raw(2, 1),
-    raw(3, 2, title=" 　"),
+    raw(3, 2, title=" \u3000"),
     raw(4, 2, title="Titled Too Late"),
     raw(5, None, title="No Id"),
     raw(6, None, title=None),
@@ -85,9 +85,9 @@ STORED_MOVIES = [
     stored(2, title="The Velmorrow Signal", overview="The pilot hears a signal. Signal lost!"),
     stored(3, title="THE VELMORROW SIGNAL", load_seq=2, overview="pilot of a signal", runtime=90.0),
     stored(4, overview="", genres=[], keywords=[], release_date=None, runtime=None, budget=None),
-    stored(5, overview=" \n", genres=[None], keywords=[None], vote_count=None, runtime=120.0),
-    stored(6, overview="霧灯　砂鐘", title="🎬", original_language=None, popularity=0.0),
-    stored(7, overview="café2go naïve_x", title="￮", original_language="", revenue=-5.0),
+    stored(5, overview="\u00a0\n", genres=[None], keywords=[None], vote_count=None, runtime=120.0),
+    stored(6, overview="霧灯\u3000砂鐘", title="🎬", original_language=None, popularity=0.0),
+    stored(7, overview="café2go naïve_x", title="\uffee", original_language="", revenue=-5.0),
     stored(8, genres=["War", "War", "war", None], keywords=["love", "love", "Love"], runtime=150.0),
     stored(9, vote_count=1000, vote_average=None, original_language="fr", runtime=10_000.0),
     stored(40, vote_count=1000, release_date=date(2000, 1, 1), popularity=None, budget=1e8),

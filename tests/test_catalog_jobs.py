@@ -7,10 +7,10 @@ import pytest
 
 from reelmill import cli
 from reelmill.operators.store import DuplicateMovieError
-from reelmill.plans import cleaning, exploration, ingest, lookups, refresh, store
+from reelmill.plans import cleaning, exploration, ingest, lookups, recommendation, refresh, store
 from reelmill.schemas import MOVIE_COLUMNS
 from reelmill.sources.workspace import Workspace
-from tests.builders import land, page, raw, reply, write_tables
+from tests.builders import land, page, raw, record, reply, write_tables
 from tests.expected import rows_of, run_sql, stored_movies
 
 
@@ -183,6 +183,17 @@ def test_the_daily_run_retries_once_and_resumes_at_the_failed_task(
     assert [row.n_movies for row in results] == [n_stored] * 3
 
 
+def test_a_json_file_alone_leads_to_recommendations(spark, tmp_path, work):
+    plots = {"Tide": "The ferry and the storm", "Ebb": "A ferry in a storm", "Dune": "The camel"}
+    records = [record(id=no, title=t, overview=plot) for no, (t, plot) in enumerate(plots.items())]
+    Path(tmp_path, "movies.json").write_text(json.dumps(records))
+    no_data = str(tmp_path / "nothing")
+    ingest.import_json_files(spark, no_data, work, json_dir=str(tmp_path / "movies.json"))
+    assert rows_of(store.load_store(spark, no_data, work)) == [(0, 3, 3, 0)]
+    similar = recommendation.recommend_by_title(spark, no_data, work, title="TIDE")
+    assert [(row.title, row.similarity) for row in similar.collect()] == [("Ebb", 1), ("Dune", 0)]
+
+
 def test_the_command_line_passes_options_to_a_job(spark, odd_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     monkeypatch.setattr(cli, "show_reports_in_log", lambda: None)

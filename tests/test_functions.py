@@ -18,7 +18,7 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def test_words_are_split_on_any_unicode_white_space(spark):
-    texts = ["a short plot", "", None, " \t\n", "one two　three\u0085four", " x "]
+    texts = ["a short plot", "", None, " \t\n", "one two\u3000three\u0085four", " x "]
     assert evaluate(spark, text.word_count, texts) == [3, 0, 0, 0, 4, 1]
     assert evaluate(spark, text.has_content, texts) == [True, False, False, False, True, True]
 
