@@ -23,6 +23,11 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     order of their array.
     """
     files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
+    # Spark skips files without any bytes, which would lose a cut-off file's records in silence.
+    n_empty = len(files.inputFiles()) - spark.read.format("binaryFile").load(path).count()
+    if n_empty:
+        raise ValueError(f"{path} is not well-formed JSON: {n_empty} of its files are empty")
+
     array = F.from_json("value", f"array<struct<{DELIVERED['raw_movies']}>>", _FAIL_FAST)
     malformed = F.raise_error(F.concat("file_path", F.lit(" is not well-formed JSON")))
     checked = F.when(is_array_of_objects(F.col("value")), array).otherwise(malformed)
@@ -45,9 +50,12 @@ def write_json_arrays(raw: DataFrame, path: str, records_per_file: int = RECORDS
     """
     n_files = max(1, math.ceil(raw.count() / records_per_file))
     dealt = raw.select(
-        F.pmod(F.xxhash64("ingest_seq"), F.lit(n_files)).alias("file_no"),
+        F.pmod(F.xxhash64("ingest_seq"), F.lit(n_files)).cast("int").alias("file_no"),
         F.to_json(F.struct("ingest_seq", "id", *MOVIE_FIELDS, "adult")).alias("record"),
     )
+    every_file = raw.sparkSession.range(n_files).selectExpr("int(id) AS file_no")
+    complete = dealt.unionByName(every_file, allowMissingColumns=True)
+    by_file = complete.repartitionById(n_files, "file_no")
     array = F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]"))
-    arrays = dealt.repartition(n_files, "file_no").groupBy("file_no").agg(array.alias("text"))
+    arrays = by_file.groupBy("file_no").agg(array.alias("text"))
     arrays.select("text").write.option("maxRecordsPerFile", 1).text(path)

@@ -59,7 +59,7 @@ def test_reading_an_unpublished_table_names_its_place(table):
 def test_json_array_files_give_back_the_records(spark, request, tables, tmp_path):
     records = Workspace(spark, request.getfixturevalue(tables)).delivered("raw_movies")
     write_json_arrays(records, str(tmp_path / "json"), records_per_file=10)
-    arrays = [json.loads(path.read_text() or "[]") for path in (tmp_path / "json").glob("part-*")]
+    arrays = [json.loads(path.read_text()) for path in (tmp_path / "json").glob("part-*")]
     assert sum(map(len, arrays)) == records.count()
     assert rows_of(read_json_arrays(spark, str(tmp_path / "json"))) == rows_of(records)
 
@@ -76,7 +76,7 @@ def test_imported_records_without_a_position_keep_their_order(spark, empty_table
 
 
 # Deliberately broken files, made up for the test.
-@pytest.mark.parametrize("content", ['[{"id": 1}, {"id": 2', '[{"id": 1}] trailing', "<html>"])
+@pytest.mark.parametrize("content", ['[{"id": 1}, {"id": 2', '[{"id": 1}] trailing', "<html>", ""])
 def test_a_malformed_file_fails_the_import(spark, empty_tables, tmp_path, work, content):
     Path(tmp_path, "movies.json").write_text(content)
     with pytest.raises(Exception, match="movies.json is not well-formed"):

@@ -1,9 +1,13 @@
+import re
+
 import numpy as np
 import pytest
 
 from reelmill.operators import neighbours, side_input, tfidf
 from reelmill.operators.lookups import UnknownTitleError
+from reelmill.operators.projection import leading_axes
 from reelmill.plans import recommendation, recommendation_sql, text, text_sql
+from reelmill.session import concurrently
 from reelmill.sources.workspace import Workspace
 from tests.builders import stored, write_tables
 from tests.expected import assert_matches_sql, by_movie, overview_matrix, rows_of
@@ -41,6 +45,13 @@ def test_the_map_equals_the_leading_axes_of_a_full_svd(spark, request, tables):
     np.testing.assert_allclose(found, exact * np.sign((exact * found).sum(axis=0)), atol=1e-5)
 
 
+def test_maps_made_at_the_same_time_do_not_disturb_each_other(spark, tiny_tables):
+    vectors, vocabulary = text.saved_vectors(Workspace(spark, tiny_tables))
+    first, *others = concurrently(spark, [lambda: leading_axes(vectors, vocabulary.width, 2)] * 3)
+    for axes in others:
+        np.testing.assert_allclose(axes, first, atol=1e-6)
+
+
 @pytest.mark.parametrize("overview, x", [("", 0.0), ("ferry", 1.0), ("night ferry", 1.0)])
 def test_the_map_has_zeros_where_the_texts_offer_no_axis(spark, tmp_path, overview, x):
     movies = [stored(1, overview=overview), stored(2, overview=overview), stored(3, overview="")]
@@ -54,6 +65,13 @@ def test_an_unknown_title_is_an_error(spark, odd_tables):
         recommendation.recommend_by_title(spark, odd_tables, title="Nowhere")
 
 
+def test_request_lists_are_cut_before_they_are_shuffled(spark, tiny_tables, capsys):
+    recommendation.recommend_for_requests(spark, tiny_tables).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 def test_requests_too_many_to_broadcast_get_the_same_answers(spark, tiny_tables, monkeypatch):
     monkeypatch.setattr(side_input, "MAX_BROADCAST_BYTES", 1500)
     monkeypatch.setattr(side_input, "ROWS_PER_SHARD", 70)
