@@ -44,5 +44,5 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int)
     """
     counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_chunks"))
     sized = rows.join(materialize(counts.where(F.col("_chunks") > 1)), list(keys), "left")
-    chunk = F.pmod(F.xxhash64(spread_by, *keys), F.coalesce("_chunks", F.lit(1)))
+    chunk = F.pmod(F.xxhash64(spread_by), F.coalesce("_chunks", F.lit(1)))
     return sized.select(*rows.columns, chunk.alias("chunk"))

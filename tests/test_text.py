@@ -100,8 +100,17 @@ def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(
     assert (found.similarity >= 0.5).sum() >= 0.97 * (np.sort(cosines)[:, -5:] >= 0.5).sum()
 
 
-def test_a_huge_group_of_copies_gets_full_lists(spark, tmp_path):
+def test_a_huge_group_of_copies_gets_full_lists_from_few_comparisons(spark, tmp_path, monkeypatch):
+    compared, best_matches = [], neighbours._best_matches
+
+    def count_pairs(pairs, *arguments):
+        compared.append(pairs.count())
+        return best_matches(pairs, *arguments)
+
+    monkeypatch.setattr(neighbours, "_best_matches", count_pairs)
+    monkeypatch.setattr(neighbours, "_MOVIES_PER_LINE", 200)
     copies = [stored(no, overview="Plot details are still to come.") for no in range(600)]
     data = write_tables(tmp_path, stored_movies=copies, stop_words=[])
     found = recommendation.approx_similar_movies(spark, data).toPandas()
     assert len(found) == 3000 and found.similarity.min() == pytest.approx(1)
+    assert sum(compared) <= 3000
