@@ -62,6 +62,15 @@ def unkeyed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def with_computed(frame: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however it is used later.
+
+    The optimizer would copy a plain column's expression into later filters, and there even into
+    the bodies of array functions. It never does so with the output of a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(column)))
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
