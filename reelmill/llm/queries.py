@@ -1,13 +1,18 @@
 """Each corpus operator applied to its whole delivered table, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import read_table, text_or_empty, words
+from reelmill.llm.mixing import Mixture, mix
+from reelmill.llm.near_dedup import near_duplicate_classes
+from reelmill.llm.nearest_neighbours import nearest_neighbours
 from reelmill.llm.packing import CAPACITY, cut_into_pieces, pack_pieces
+from reelmill.llm.quality import COUNTS, judge_quality, learn_quality_rules
 from reelmill.llm.substring_dedup import remove_repeated_windows
 from reelmill.llm.suffix_dedup import remove_repeated_bytes
 from reelmill.llm.token_counts import count_tokens
+from reelmill.llm.toxicity import score_toxicity, train_toxicity
 from reelmill.llm.url_filter import ALLOW, BLOCK, UNWANTED_HOSTS, Rule, filter_urls
 
 SITE_RULES = (
@@ -16,6 +21,10 @@ SITE_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+JUNK = "junk"
+# Half of the corpus, without repeats: less English and junk, and flatter sources than it has.
+MIXTURE = Mixture({"en": 0.45, "de": 0.19, "fr": 0.19, "es": 0.13, JUNK: 0.04})
+TOXIC_FROM = 0.5
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,3 +78,59 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "verdict",
         F.when(~by_site, F.col("rule")).alias("pattern"),
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    return classes.select("doc_id", "class_id", "keep")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def with_mixing_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Apply ``MIXTURE``. A labelled document's domain is junk, or else its language."""
+    judged = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).dropna()
+    languages = documents.groupBy("doc_id").agg(F.max("lang").alias("lang"))
+    domain = F.when(F.col("quality") == 0, JUNK).otherwise(F.col("lang"))
+    return mix(documents, judged.join(languages, "doc_id").withColumn("domain", domain), MIXTURE)
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its domain posteriors, its sampling rate and its copies in the mix."""
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    mixed = with_mixing_rates(*tables)
+    return mixed.select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its text statistics, and the verdict of the fixed and the learned rules."""
+    documents = read_table(spark, sf_dir, "documents")
+    rules = learn_quality_rules(documents, read_table(spark, sf_dir, "labels"))
+    judged = judge_quality(documents, rules)
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "rejected_by")
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are never learned; true without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
+def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score all documents with a model of those that are labelled and not held out."""
+    return score_toxicity(documents, train_toxicity(documents, labels.where(~is_held_out())))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity score and the label that this predicts."""
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return with_toxicity(*tables).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
