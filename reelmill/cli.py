@@ -24,7 +24,7 @@ from reelmill.plans import (
     text,
     validation,
 )
-from reelmill.session import build_session
+from reelmill.session import build_session, temporary_staging
 from reelmill.streaming import monitors, upserts
 
 JOB_MODULES = (
@@ -96,8 +96,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, output, n_shown = (options.pop(key) for key in ("job", "output", "show"))
     show_reports_in_log()
-    result = jobs()[name](build_session(f"reelmill {name}"), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(n_shown, truncate=60)
+    spark = build_session(f"reelmill {name}")
+    with temporary_staging(spark):
+        result = jobs()[name](spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(n_shown, truncate=60)

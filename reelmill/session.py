@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ SEED = 42
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
+
 
 def build_session(app_name: str = "reelmill", settings: dict | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to the deployment."""
@@ -48,12 +52,36 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/reelmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_path(spark: SparkSession) -> str:
+    """A ``scratch_path`` for interim data, which an enclosing ``temporary_staging`` releases."""
+    path = scratch_path(spark, "stage")
+    _staged_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the interim tables that it staged itself, and nothing else.
+
+    DataFrames made in the block may read those tables, so results must be written within it.
+    """
+    own_paths = []
+    outer = _staged_paths.set(own_paths)
+    try:
+        yield
+    finally:
+        _staged_paths.reset(outer)
+        for path in own_paths:
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to shared storage, where they outlive any executor.
 
     A Parquet table also gives the optimizer true sizes and lets later passes prune columns.
     """
-    path = scratch_path(frame.sparkSession, "stage")
+    path = staging_path(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -83,5 +111,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

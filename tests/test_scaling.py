@@ -12,7 +12,15 @@ from reelmill.operators.side_input import SideInput
 from reelmill.operators.skew import salted_join, with_chunks
 from reelmill.operators.summaries import Summary, summarize
 from reelmill.plans import lookups
-from reelmill.session import CHECKPOINT_SETTING, local_frame, materialize, scratch_path
+from reelmill.session import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    local_frame,
+    materialize,
+    scratch_path,
+    temporary_staging,
+)
+from reelmill.sources.folders import Folder
 from tests.expected import rows_of
 
 
@@ -125,6 +133,14 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_a_block_releases_its_own_staged_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3)).inputFiles()
+    with temporary_staging(spark):
+        (own,) = concurrently(spark, [lambda: materialize(spark.range(3)).inputFiles()])
+    assert all(Folder(spark, path).exists() for path in earlier)
+    assert own and not any(Folder(spark, path).exists() for path in own)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
