@@ -1,7 +1,8 @@
 """Cross-validation of classifiers, and the search over forest settings."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
@@ -12,13 +13,14 @@ from reelmill.operators import metrics
 from reelmill.operators.classifiers import RANDOM_FOREST, Classifier, Examples, with_prediction
 from reelmill.operators.encoding import InputEncoding
 from reelmill.operators.engagement import LABEL
-from reelmill.operators.forest import Forest, ForestSettings, TrainingRows
+from reelmill.operators.forest import ForestSettings, nested_probabilities
 from reelmill.session import concurrently, local_frame, materialize
 
 # The forest settings worth trying. A depth of 0 is unlimited.
 TREE_COUNTS = (100, 300)
 MAX_DEPTHS = (0, 10, 20)
 MIN_LEAVES = (1, 2, 4)
+TUNED_SETTINGS = ("n_trees", "max_depth", "min_leaf")
 
 
 @dataclass(frozen=True)
@@ -29,21 +31,30 @@ class Candidate:
     settings: ForestSettings | None = None
 
     @classmethod
-    def untuned(cls, kind: str) -> "Candidate":
-        return cls(kind, ForestSettings() if kind == RANDOM_FOREST else None)
+    def untuned(cls, kind: str, max_training_rows: int) -> "Candidate":
+        forest = ForestSettings(max_training_rows=max_training_rows)
+        return cls(kind, forest if kind == RANDOM_FOREST else None)
+
+    @property
+    def family(self) -> "Candidate":
+        """What candidates must share for one fit to serve them all."""
+        return replace(self, settings=self.settings and replace(self.settings, n_trees=1, max_depth=0))
 
     @property
     def description(self) -> tuple:
         """The kind, number of trees, depth and leaf size."""
-        return self.kind, *(astuple(self.settings) if self.settings else (None, None, None))
+        return self.kind, *(getattr(self.settings, name, None) for name in TUNED_SETTINGS)
 
 
 def forest_grid(
-    tree_counts: Sequence[int], max_depths: Sequence[int], min_leaves: Sequence[int]
+    tree_counts: Sequence[int],
+    max_depths: Sequence[int],
+    min_leaves: Sequence[int],
+    max_training_rows: int,
 ) -> list[Candidate]:
     """All combinations, in the order that settles ties: by depth, leaf size, number of trees."""
     return [
-        Candidate(RANDOM_FOREST, ForestSettings(n_trees, max_depth, min_leaf))
+        Candidate(RANDOM_FOREST, ForestSettings(n_trees, max_depth, min_leaf, max_training_rows))
         for max_depth, min_leaf, n_trees in product(max_depths, min_leaves, tree_counts)
     ]
 
@@ -55,8 +66,12 @@ def cross_validate(folded: DataFrame, candidates: Sequence[Candidate], n_folds:
     """
     spark = folded.sparkSession
     encodings = InputEncoding.learn_each(folded, [F.col("fold") != no for no in range(n_folds)])
-    folds = [partial(_score_fold, folded, no, encodings[no], candidates) for no in range(n_folds)]
-    scored = reduce(DataFrame.unionByName, concurrently(spark, folds))
+    folds = concurrently(spark, [partial(_encode, folded, *own) for own in enumerate(encodings)])
+    families = defaultdict(dict)
+    for no, candidate in enumerate(candidates):
+        families[candidate.family][no] = candidate
+    fits = [partial(_score, *fold, family) for family in families.values() for fold in folds]
+    scored = reduce(DataFrame.unionByName, concurrently(spark, fits))
     expected = local_frame(
         spark,
         [
@@ -80,40 +95,29 @@ def summarize_folds(per_fold: DataFrame) -> DataFrame:
     return in_order.groupBy("candidate", "model", "n_trees", "max_depth", "min_leaf").agg(*figures)
 
 
-def _score_fold(
-    folded: DataFrame, fold: int, encoding: InputEncoding, candidates: Sequence[Candidate]
-) -> DataFrame:
-    examples, held_out = concurrently(
-        folded.sparkSession,
-        [
-            lambda: Examples.of(folded.where(F.col("fold") != fold), encoding),
-            lambda: materialize(encoding.transform(folded.where(F.col("fold") == fold))),
-        ],
-    )
-    keep = ["movie_id", "fold", LABEL]
-
-    def score_linear(no: int) -> DataFrame:
-        classifier = Classifier.train(candidates[no].kind, examples)
-        return classifier.score_encoded(held_out, keep).withColumn("candidate", F.lit(no))
-
-    fits = [partial(score_linear, no) for no, one in enumerate(candidates) if not one.settings]
-    forests = {no: one.settings for no, one in enumerate(candidates) if one.settings}
-    if forests:
-        training = examples.binned()
-        for min_leaf in {settings.min_leaf for settings in forests.values()}:
-            family = {no: s for no, s in forests.items() if s.min_leaf == min_leaf}
-            fits.append(partial(_score_forest_family, training, held_out, keep, family))
-    return reduce(DataFrame.unionByName, concurrently(folded.sparkSession, fits))
-
-
-def _score_forest_family(
-    training: TrainingRows, held_out: DataFrame, keep: list[str], family: dict[int, ForestSettings]
-) -> DataFrame:
-    """Score forests with one leaf size by growing only the largest, which contains the others."""
-    views = list(family.values())
+def _encode(folded: DataFrame, fold: int, encoding: InputEncoding) -> tuple[Examples, DataFrame]:
+    """A fold's training and held-out movies, encoded once for all candidates."""
+    held_out = materialize(encoding.transform(folded.where(F.col("fold") == fold)))
+    return Examples.of(folded.where(F.col("fold") != fold), encoding), held_out
+
+
+def _score(examples: Examples, held_out: DataFrame, family: dict[int, Candidate]) -> DataFrame:
+    """Fit once, and score for a whole family. Its largest forest contains the others."""
+    keep, first = ["movie_id", "fold", LABEL], next(iter(family.values()))
+    if first.kind != RANDOM_FOREST:
+        scored = Classifier.train(first.kind, examples).score_encoded(held_out, keep)
+        return scored.withColumn("candidate", F.explode(F.lit(list(family))))
+
+    views = [candidate.settings for candidate in family.values()]
     deepest = max(views, key=lambda view: view.depth_limit)
-    largest = ForestSettings(max(v.n_trees for v in views), deepest.max_depth, deepest.min_leaf)
-    scored = Forest.grow(training, largest).probabilities(held_out, keep, views)
-    by_candidate = F.map_from_arrays(F.lit(list(family)), "probabilities")
-    each_candidate = F.explode(by_candidate).alias("candidate", "score")
-    return with_prediction(scored.select(*keep, each_candidate))
+    largest = replace(deepest, n_trees=max(view.n_trees for view in views))
+    forest = Classifier.train(RANDOM_FOREST, examples, largest)
+    if len(family) == 1:
+        scored = forest.score_encoded(held_out, keep).withColumn("candidate", F.lit(*family))
+    else:
+        by_candidate = F.map_from_arrays(F.lit(list(family)), "probabilities")
+        each_candidate = F.explode(by_candidate).alias("candidate", "score")
+        voted = nested_probabilities(forest.model, held_out, keep, views)
+        scored = with_prediction(voted.select(*keep, each_candidate))
+    # Once the scores are written, the forest's memory is free for the next fit.
+    return materialize(scored)

@@ -1,6 +1,7 @@
 """Jobs that cross-validate the classifiers and tune the random forest.
 
 All of them share one set of stratified folds per run, and learn the input encoding anew for each.
+A forest is fitted on at most ``max_training_rows`` movies; every held-out movie is scored.
 """
 
 from collections.abc import Sequence
@@ -11,22 +12,31 @@ from pyspark.sql import functions as F
 from reelmill.operators import validation
 from reelmill.operators.classifiers import KINDS, RANDOM_FOREST, Classifier, Examples
 from reelmill.operators.engagement import N_FOLDS, with_folds
-from reelmill.operators.forest import ForestSettings
+from reelmill.operators.forest import MAX_TRAINING_ROWS
 from reelmill.operators.metrics import CONFUSION, METRICS
-from reelmill.operators.validation import MAX_DEPTHS, MIN_LEAVES, TREE_COUNTS, Candidate
+from reelmill.operators.validation import (
+    MAX_DEPTHS,
+    MIN_LEAVES,
+    TREE_COUNTS,
+    TUNED_SETTINGS,
+    Candidate,
+)
 from reelmill.plans.classification import TUNED_FOREST, LabelledMovies, publish_classifier
 from reelmill.sources.workspace import Workspace
 
-_SETTINGS = ("n_trees", "max_depth", "min_leaf")
-
 
 def cross_validate_classifiers(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, n_folds: int = N_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    n_folds: int = N_FOLDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Five metrics for each of the three classifiers on each fold, and their spread as a report."""
     workspace = Workspace(spark, data_dir, work_dir)
     labelled = LabelledMovies.of(workspace)
-    candidates = [Candidate.untuned(kind) for kind in KINDS]
+    candidates = [Candidate.untuned(kind, max_training_rows) for kind in KINDS]
     per_fold, summary = _validate(workspace, "cross_validation", labelled, candidates, n_folds)
     return (
         per_fold.join(summary.select("candidate", "mean_f1", "std_f1"), "candidate")
@@ -44,6 +54,7 @@ def forest_grid_search(
     max_depths: Sequence[int] = MAX_DEPTHS,
     min_leaves: Sequence[int] = MIN_LEAVES,
     n_folds: int = N_FOLDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Score every forest setting by cross-validated F1, and save the best, fitted on all movies.
 
@@ -51,12 +62,12 @@ def forest_grid_search(
     """
     workspace = Workspace(spark, data_dir, work_dir)
     labelled = LabelledMovies.of(workspace)
-    grid = validation.forest_grid(tree_counts, max_depths, min_leaves)
+    grid = validation.forest_grid(tree_counts, max_depths, min_leaves, max_training_rows)
     _, summary = _validate(workspace, "forest_grid", labelled, grid, n_folds)
-    best = _refit_best(workspace, labelled, summary)
+    best = _refit_best(workspace, labelled, summary, grid)
     is_best = (F.col("candidate") == best.candidate).alias("is_best")
     return summary.withColumns(labelled.figures()).select(
-        *_SETTINGS, "n_movies", "n_positive", "fold_f1", "mean_f1", is_best
+        *TUNED_SETTINGS, "n_movies", "n_positive", "fold_f1", "mean_f1", is_best
     )
 
 
@@ -69,16 +80,17 @@ def validate_and_tune(
     max_depths: Sequence[int] = MAX_DEPTHS,
     min_leaves: Sequence[int] = MIN_LEAVES,
     n_folds: int = N_FOLDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Cross-validate the three classifiers, tune and save the forest, and tell if tuning helped."""
     workspace = Workspace(spark, data_dir, work_dir)
     labelled = LabelledMovies.of(workspace)
-    untuned = [Candidate.untuned(kind) for kind in KINDS]
-    grid = validation.forest_grid(tree_counts, max_depths, min_leaves)
+    untuned = [Candidate.untuned(kind, max_training_rows) for kind in KINDS]
+    grid = validation.forest_grid(tree_counts, max_depths, min_leaves, max_training_rows)
     _, summary = _validate(workspace, "validation", labelled, [*untuned, *grid], n_folds)
 
     in_grid = F.col("candidate") >= len(untuned)
-    best = _refit_best(workspace, labelled, summary.where(in_grid))
+    best = _refit_best(workspace, labelled, summary.where(in_grid), [*untuned, *grid])
     is_tuned = F.col("candidate") == best.candidate
     before = summary.where(F.col("candidate") == KINDS.index(RANDOM_FOREST)).first().mean_f1
     return (
@@ -88,7 +100,7 @@ def validate_and_tune(
             F.when(is_tuned, TUNED_FOREST).otherwise(F.col("model")).alias("model"),
             "n_movies",
             "n_positive",
-            *_SETTINGS,
+            *TUNED_SETTINGS,
             "mean_f1",
             "std_f1",
             "mean_roc_auc",
@@ -110,10 +122,15 @@ def _validate(
     return per_fold, workspace.report(report, validation.summarize_folds(per_fold))
 
 
-def _refit_best(workspace: Workspace, labelled: LabelledMovies, forests: DataFrame) -> Row:
+def _refit_best(
+    workspace: Workspace,
+    labelled: LabelledMovies,
+    forests: DataFrame,
+    candidates: Sequence[Candidate],
+) -> Row:
     """Save the forest with the highest mean F1, fitted on all movies, and return its summary."""
     best = forests.orderBy(F.desc("mean_f1"), "candidate").first()
-    settings = ForestSettings(*(best[name] for name in _SETTINGS))
+    settings = candidates[best.candidate].settings
     tuned = Classifier.train(RANDOM_FOREST, Examples.of(labelled.rows), settings)
     publish_classifier(workspace, TUNED_FOREST, tuned)
     return best
