@@ -13,6 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.arrays import run_starts
+
+_CACHED_NUMBERS = 1 << 17
+
 
 def entries(vector: str) -> tuple[Column, Column]:
     """The ``indices`` and ``values`` that an MLlib vector stores, be it sparse or dense."""
@@ -55,6 +59,12 @@ class SparseRows:
             own = slice(offsets[0], offsets[-1])
             yield SparseRows(offsets - offsets[0], self.indices[own], self.values[own])
 
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        lengths = np.diff(self.offsets)[rows]
+        offsets = np.concatenate(([0], np.cumsum(lengths)))
+        own = np.repeat(self.offsets[rows] - offsets[:-1], lengths) + np.arange(offsets[-1])
+        return SparseRows(offsets, self.indices[own], self.values[own])
+
     def entry_rows(self) -> np.ndarray:
         """The row that each stored entry belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
@@ -73,8 +83,12 @@ class SparseRows:
         width = len(matrix)
         if len(self.values) * 20 > len(self) * width:
             return self.as_columns(width).T.astype(matrix.dtype) @ matrix
+        # Vectors with equally many entries are multiplied as one stack, in pieces that stay cached.
         product = np.empty((len(self), matrix.shape[1]), matrix.dtype)
-        values, bounds = self.values.astype(matrix.dtype), self.offsets.tolist()
-        for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            product[row] = values[start:end] @ matrix[self.indices[start:end]]
+        values, lengths = self.values.astype(matrix.dtype), np.diff(self.offsets)
+        order = np.argsort(lengths)
+        pieces = np.cumsum(lengths[order]) * matrix.shape[1] // _CACHED_NUMBERS + lengths[order]
+        for rows in np.split(order, run_starts(pieces))[1:]:
+            own = self.offsets[rows, None] + np.arange(lengths[rows[0]])
+            product[rows] = (values[own][:, None] @ matrix.take(self.indices[own], axis=0))[:, 0]
         return product
