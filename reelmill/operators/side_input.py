@@ -1,18 +1,17 @@
-"""Run an Arrow function over a large table with a second table at hand, whatever its size."""
+"""Run an Arrow function over a large table with a second, much smaller table at hand."""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.session import materialize_and_measure
+from reelmill.session import materialize, materialize_and_measure
 
 MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_SHARD = 100_000
-ROWS_PER_BATCH = 10_000
 
 Task = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -40,35 +39,18 @@ class SideInput:
         """Whether ``apply`` yields one partial answer per piece, which the caller must merge."""
         return self.n_pieces > 1
 
-    def apply(self, task: Task, to: DataFrame, row_key: str, schema: str) -> DataFrame:
-        """Call ``task(piece, batches)`` so that every row of ``to`` is seen with every piece.
+    def apply(self, task: Task, to: DataFrame, schema: str) -> DataFrame:
+        """Call ``task(piece, batches)`` in one scan of ``to`` per piece, without any shuffle.
 
-        A side input that fits is broadcast, and the large table is not shuffled. A larger one stays
-        on the executors: its pieces are sent to bounded shards, which ``row_key`` fills evenly.
+        Only one piece is broadcast at a time, and it is released once its answers are written.
         """
-        if not self.is_split:
-            shared = to.sparkSession.sparkContext.broadcast(self.rows.toArrow())
-            return to.mapInArrow(lambda batches: task(shared.value, batches), schema)
 
-        def on_shard(piece: pa.Table, shard: pa.Table) -> pa.Table:
-            batches = iter(shard.drop_columns(["_piece", "_shard"]).to_batches(ROWS_PER_BATCH))
-            answers = list(task(piece, batches)) if len(piece) and len(shard) else []
-            return pa.Table.from_batches(answers) if answers else pa.table({})
+        def scan(no: int) -> DataFrame:
+            piece = self.rows.where(F.pmod(F.xxhash64(*self.keys), F.lit(self.n_pieces)) == no)
+            shared = to.sparkSession.sparkContext.broadcast(piece.toArrow())
+            try:
+                return materialize(to.mapInArrow(lambda rows: task(shared.value, rows), schema))
+            finally:
+                shared.destroy()
 
-        n_shards = max(1, math.ceil(to.count() / ROWS_PER_SHARD))
-        pieces = _dealt(self.rows, self.keys, "_piece", self.n_pieces).repartition(*self.keys)
-        shards = _dealt(to, [row_key], "_shard", n_shards)
-        return (
-            _sent_to_all(pieces, "_shard", n_shards)
-            .groupBy("_piece", "_shard")
-            .cogroup(_sent_to_all(shards, "_piece", self.n_pieces).groupBy("_piece", "_shard"))
-            .applyInArrow(on_shard, schema)
-        )
-
-
-def _dealt(rows: DataFrame, keys: Sequence[str], name: str, count: int) -> DataFrame:
-    return rows.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
-
-
-def _sent_to_all(rows: DataFrame, name: str, count: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        return reduce(DataFrame.unionByName, map(scan, range(self.n_pieces)))

@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.session import materialize
-
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join ``facts`` (inner or left) to a ``lookup``, spreading each key over all tasks.
+    """Join ``facts`` (inner, left or anti) to a ``lookup``, spreading each key over all tasks.
 
     Adaptive execution cannot split a hot key when the other side is fresh from an aggregate, so the
     facts are salted by the ``spread_by`` column. A lookup row is copied only for the salts that its
@@ -25,6 +28,20 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    n_lookup_rows: int,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a ``lookup`` of narrow rows: by broadcast if it has few, and else with salt."""
+    if n_lookup_rows <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how)
+
+
 def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that a later join with a written table of numeric keys would drop anyway.
 
@@ -34,15 +51,3 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if keys.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-
-
-def with_chunks(rows: DataFrame, keys: Sequence[str], spread_by: str, size: int) -> DataFrame:
-    """Add a ``chunk`` number that deals each group into pieces of about ``size`` rows at most.
-
-    The oversized groups are written down first. Spark then knows how many there are, and either
-    broadcasts them or splits the hot partitions of a shuffle join.
-    """
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_chunks"))
-    sized = rows.join(materialize(counts.where(F.col("_chunks") > 1)), list(keys), "left")
-    chunk = F.pmod(F.xxhash64(spread_by), F.coalesce("_chunks", F.lit(1)))
-    return sized.select(*rows.columns, chunk.alias("chunk"))

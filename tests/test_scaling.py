@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators import ranking, side_input, skew, summaries
 from reelmill.operators.side_input import SideInput
-from reelmill.operators.skew import salted_join, with_chunks
+from reelmill.operators.skew import lookup_join
 from reelmill.operators.summaries import Summary, summarize
 from reelmill.plans import lookups
 from reelmill.session import (
@@ -92,12 +92,13 @@ def test_short_top_lists_are_cut_before_the_shuffle(skewed, capsys):
     assert "row_number(), 10, Partial" in plan
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_the_plain_join(spark, skewed, how):
+@pytest.mark.parametrize("n_rows", [60, skew.MAX_BROADCAST_ROWS + 1])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_broadcast_and_salted_joins_equal_the_plain_join(spark, skewed, how, n_rows):
     facts = skewed.withColumn("key", F.nullif("key", F.lit(7)))
     lookup = spark.range(60).selectExpr("id div 2 AS key", "id AS value")
-    salted = salted_join(facts, lookup, ["key"], "id", how)
-    assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
+    joined = lookup_join(facts, lookup, n_rows, ["key"], "id", how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_a_prefilter_broadcasts_only_a_few_keys(spark, skewed, monkeypatch):
@@ -106,13 +107,6 @@ def test_a_prefilter_broadcasts_only_a_few_keys(spark, skewed, monkeypatch):
     assert skew.prefiltered(skewed, spark.range(2).toDF("key")) is skewed
 
 
-def test_chunks_bound_a_hot_group_and_leave_the_others_whole(skewed):
-    sizes = with_chunks(skewed, ["key"], "id", 100).groupBy("key", "chunk").count().toPandas()
-    assert sizes["count"].sum() == 3000
-    assert sizes["count"].max() < 150
-    assert set(sizes.query("key > 0")["chunk"]) == {0}
-
-
 @pytest.mark.parametrize(
     "row_bytes, is_split", [(8, False), (side_input.MAX_BROADCAST_BYTES // 4, True)]
 )
@@ -121,9 +115,8 @@ def test_each_row_sees_the_whole_side_input_once(spark, monkeypatch, row_bytes,
         for batch in batches:
             yield batch.append_column("total", pa.repeat(sum(piece["id"].to_pylist()), len(batch)))
 
-    monkeypatch.setattr(side_input, "ROWS_PER_SHARD", 40)
     side = SideInput.of(spark.range(20), ["id"], F.lit(row_bytes))
-    seen = side.apply(add_up, spark.range(100), "id", "id bigint, total bigint")
+    seen = side.apply(add_up, spark.range(100), "id bigint, total bigint")
     assert side.is_split == is_split
     assert dict(seen.groupBy("id").sum("total").collect()) == dict.fromkeys(range(100), 190)
 

@@ -1,15 +1,17 @@
+import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 
-from reelmill.operators import neighbours, side_input, tfidf
+from reelmill.operators import neighbours, similarity, skew, tfidf
 from reelmill.operators.lookups import UnknownTitleError
 from reelmill.operators.projection import leading_axes
 from reelmill.plans import recommendation, recommendation_sql, text, text_sql
 from reelmill.session import concurrently
 from reelmill.sources.workspace import Workspace
-from tests.builders import stored, write_tables
+from tests.builders import request, stored, write_tables
 from tests.expected import assert_matches_sql, by_movie, overview_matrix, rows_of
 
 
@@ -73,18 +75,18 @@ def test_request_lists_are_cut_before_they_are_shuffled(spark, tiny_tables, caps
 
 
 def test_requests_too_many_to_broadcast_get_the_same_answers(spark, tiny_tables, monkeypatch):
-    monkeypatch.setattr(side_input, "MAX_BROADCAST_BYTES", 1500)
-    monkeypatch.setattr(side_input, "ROWS_PER_SHARD", 70)
-    monkeypatch.setattr(side_input, "ROWS_PER_BATCH", 16)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     answers = recommendation.recommend_for_requests(spark, tiny_tables)
     assert_matches_sql(answers, recommendation_sql.RECOMMEND_FOR_REQUESTS, tiny_tables)
 
 
-@pytest.mark.parametrize("tables, reach", [("small_tables", neighbours.REACH), ("odd_tables", 1)])
+@pytest.mark.parametrize(
+    "tables, line", [("small_tables", 256), ("small_tables", 12), ("odd_tables", 256)]
+)
 def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(
-    spark, request, monkeypatch, tables, reach
+    spark, request, monkeypatch, tables, line
 ):
-    monkeypatch.setattr(neighbours, "REACH", reach)
+    monkeypatch.setattr(neighbours, "MOVIES_PER_LINE", line)
     data = request.getfixturevalue(tables)
     found = recommendation.approx_similar_movies(spark, data).sort("movie_id", "place").toPandas()
     matrix = overview_matrix(data)
@@ -100,17 +102,55 @@ def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(
     assert (found.similarity >= 0.5).sum() >= 0.97 * (np.sort(cosines)[:, -5:] >= 0.5).sum()
 
 
-def test_a_huge_group_of_copies_gets_full_lists_from_few_comparisons(spark, tmp_path, monkeypatch):
-    compared, best_matches = [], neighbours._best_matches
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gets the number of pairs whenever true cosines are computed."""
+    counts, with_cosines = [], similarity.with_cosines
 
-    def count_pairs(pairs, *arguments):
-        compared.append(pairs.count())
-        return best_matches(pairs, *arguments)
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return with_cosines(pairs, *arguments)
 
-    monkeypatch.setattr(neighbours, "_best_matches", count_pairs)
-    monkeypatch.setattr(neighbours, "_MOVIES_PER_LINE", 200)
+    monkeypatch.setattr(similarity, "with_cosines", counting)
+    monkeypatch.setattr(neighbours, "with_cosines", counting)
+    return counts
+
+
+def crowded_catalogue(folder, n_movies: int, n_words: int) -> str:
+    """Made-up plots from few words, in families of six sequels. Every tenth is asked for."""
+    words = ["".join(letters) for letters in product("abcdefghijkl", repeat=3)][:n_words]
+
+    def plot(no: int) -> str:
+        shared, own = random.Random(no // 6).sample(words, 10), random.Random(-no).sample(words, 2)
+        return " ".join(shared + own)
+
+    return write_tables(
+        folder / str(n_movies),
+        stored_movies=[stored(no, overview=plot(no)) for no in range(n_movies)],
+        title_requests=[request(no, f"Movie {no}") for no in range(0, n_movies, 10)],
+        stop_words=[],
+    )
+
+
+def test_a_huge_group_of_copies_gets_full_lists_from_one_comparison(spark, tmp_path, compared):
     copies = [stored(no, overview="Plot details are still to come.") for no in range(600)]
     data = write_tables(tmp_path, stored_movies=copies, stop_words=[])
     found = recommendation.approx_similar_movies(spark, data).toPandas()
     assert len(found) == 3000 and found.similarity.min() == pytest.approx(1)
-    assert sum(compared) <= 3000
+    assert compared == [1]
+
+
+def test_comparisons_keep_in_step_with_a_crowded_catalogue(spark, tmp_path, monkeypatch, compared):
+    monkeypatch.setattr(neighbours, "MOVIES_PER_LINE", 12)
+    for n_movies in (1200, 4800):
+        data = crowded_catalogue(tmp_path, n_movies, n_words=24)
+        found = recommendation.approx_similar_movies(spark, data)
+        assert found.where("similarity >= 0.5").count() >= 0.9 * 5 * n_movies
+    assert compared[1] < 8 * compared[0]
+
+
+def test_requests_score_a_small_share_of_the_catalogue(spark, tmp_path, compared):
+    data = crowded_catalogue(tmp_path, 2400, n_words=1000)
+    answers = recommendation.recommend_for_requests(spark, data)
+    assert_matches_sql(answers, recommendation_sql.RECOMMEND_FOR_REQUESTS, data)
+    assert sum(compared) < 0.01 * 240 * 2400
