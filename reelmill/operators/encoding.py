@@ -10,13 +10,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import keyword_tokens
 from reelmill.functions.vectors import entries
+from reelmill.operators.categories import Categories
 from reelmill.operators.ranking import top_per_group
+from reelmill.operators.skew import lookup_join
 from reelmill.operators.summaries import Summary, summarize
 from reelmill.operators.tfidf import Vocabulary, most_frequent_first, term_counts
 from reelmill.session import concurrently, local_frame
@@ -41,9 +43,6 @@ CATEGORICAL_INPUTS = ("original_language", "runtime_category")
 INPUT_COLUMNS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS, "keywords")
 MAX_KEYWORDS = 300
 
-# Every category is a model input, and every task holds a weight per input.
-MAX_CATEGORIES = 100_000
-
 
 @dataclass(frozen=True)
 class Scaling:
@@ -103,26 +102,12 @@ def learn_keywords(movies: DataFrame, subsets: Sequence[Column]) -> list[Vocabul
     return [Vocabulary.from_counts(counts[no], size) for no, size in enumerate(sizes)]
 
 
-def _learn_categories(movies: DataFrame, subsets: Sequence[Column]) -> list[dict[str, list[str]]]:
-    """For each subset, the values of every categorical input, commonest first."""
-    values = _in_subsets(movies, subsets, *CATEGORICAL_INPUTS)
-    values = values.unpivot("subset", list(CATEGORICAL_INPUTS), "name", "value").dropna()
-    bound = MAX_CATEGORIES * len(subsets)
-    counted = values.groupBy("subset", "name", "value").agg(F.count("*").alias("n")).take(bound + 1)
-    if len(counted) > bound:
-        raise ValueError(f"{CATEGORICAL_INPUTS} hold more than {MAX_CATEGORIES} categories")
-    categories = [{name: [] for name in CATEGORICAL_INPUTS} for _ in subsets]
-    for row in sorted(counted, key=lambda row: (-row.n, row.value)):
-        categories[row.subset][row.name].append(row.value)
-    return categories
-
-
 @dataclass(frozen=True)
 class InputEncoding:
     """Z-scores, then one indicator per category, then TF-IDF weights of keyword tokens."""
 
     scalings: dict[str, Scaling]
-    categories: dict[str, list[str]]
+    categories: Categories
     keywords: Vocabulary
 
     @classmethod
@@ -132,49 +117,47 @@ class InputEncoding:
     @classmethod
     def learn_each(cls, movies: DataFrame, subsets: Sequence[Column]) -> list["InputEncoding"]:
         """One encoding per condition, each learned from the movies that meet it and no others."""
+        values = _in_subsets(movies, subsets, *CATEGORICAL_INPUTS)
         parts = concurrently(
             movies.sparkSession,
             [
                 lambda: learn_scalings(movies, NUMERIC_INPUTS, subsets),
-                lambda: _learn_categories(movies, subsets),
+                lambda: Categories.learn_each(values, CATEGORICAL_INPUTS, len(subsets)),
                 lambda: learn_keywords(movies, subsets),
             ],
         )
         return [cls(*learned) for learned in zip(*parts)]
 
     def save(self, folder: Folder) -> None:
-        folder.write_json("encoding.json", asdict(self))
+        scalings = {name: asdict(scaling) for name, scaling in self.scalings.items()}
+        folder.write_json("encoding.json", {"scalings": scalings, "keywords": asdict(self.keywords)})
+        self.categories.save(folder)
 
     @classmethod
     def load(cls, folder: Folder) -> "InputEncoding":
         saved = folder.read_json("encoding.json")
         scalings = {name: Scaling(**figures) for name, figures in saved["scalings"].items()}
-        return cls(scalings, saved["categories"], Vocabulary(**saved["keywords"]))
+        return cls(scalings, Categories.load(folder), Vocabulary(**saved["keywords"]))
 
     @property
-    def indicators(self) -> list[str]:
-        return [
-            f"{name}={value}" for name, seen in self.categories.items() for value in sorted(seen)
-        ]
+    def width(self) -> int:
+        return len(self.scalings) + self.categories.width + len(self.keywords.terms)
 
-    @property
-    def feature_names(self) -> list[str]:
-        """What each position of the ``features`` vector means."""
-        return [*self.scalings, *self.indicators, *(f"keyword={t}" for t in self.keywords.terms)]
+    def feature_names(self) -> DataFrame:
+        """The ``feature`` that each ``index`` of the ``features`` vector stands for."""
+        indicators = self.categories.table.select(
+            F.col("position") + len(self.scalings), F.concat_ws("=", "name", "value")
+        )
+        keywords = [f"keyword={term}" for term in self.keywords.terms]
+        others = [*enumerate(self.scalings), *enumerate(keywords, self.width - len(keywords))]
+        named = local_frame(indicators.sparkSession, others, "index int, feature string")
+        return named.union(indicators)
 
     def transform(self, movies: DataFrame) -> DataFrame:
         """Add the ``features`` vector. Unseen categories and tokens add nothing to it."""
         z_scores = {f"_z_{name}": scaling.z_score(name) for name, scaling in self.scalings.items()}
-        encoded, blocks = movies.withColumns(z_scores), list(z_scores)
-        if self.indicators:
-            own = [
-                F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(seen[0])))
-                for name, seen in self.categories.items()
-                if seen
-            ]
-            one_hot = CountVectorizerModel.from_vocabulary(self.indicators, "_own", "_indicators")
-            encoded = one_hot.transform(encoded.withColumn("_own", F.array(*own)))
-            blocks.append("_indicators")
+        encoded = self.categories.with_indicators(movies).withColumns(z_scores)
+        blocks = [*z_scores, *self.categories.vector_columns]
         if self.keywords.terms:
             tokenized = encoded.withColumn("_tokens", keyword_tokens("keywords"))
             encoded = self.keywords.vectorize(tokenized, "_tokens", "_keywords")
@@ -195,6 +178,5 @@ class InputEncoding:
         each_input = F.inline(F.concat(F.array(*z_scores), others)).alias("index", "amount")
         vectors = self.transform(movies).select("*", *entries("features"))
         inputs = vectors.select("movie_id", each_input)
-        numbered = enumerate(self.feature_names)
-        names = local_frame(movies.sparkSession, numbered, "index int, feature string")
-        return inputs.join(F.broadcast(names), "index").select("movie_id", "feature", "amount")
+        named = lookup_join(inputs, self.feature_names(), self.width, ["index"], "movie_id")
+        return named.select("movie_id", "feature", "amount")

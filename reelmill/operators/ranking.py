@@ -75,7 +75,7 @@ def top_rows(rows: DataFrame, order: Ordering, limit: int) -> DataFrame:
     placed = number_rows(rows, order, "place")
     if limit:
         placed = placed.where(F.col("place") <= limit)
-    return placed.select("place", *rows.columns)
+    return placed.select(F.col("place").cast("int"), *rows.columns)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, limit: int) -> DataFrame:

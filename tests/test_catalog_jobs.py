@@ -112,6 +112,11 @@ def test_a_limit_of_zero_lists_everything_in_order(spark, tiny_tables):
     assert [(row.place, row.movie_id) for row in listed] == list(enumerate(english.index, start=1))
 
 
+def test_every_limit_gives_the_same_columns(spark, odd_tables):
+    types = [lookups.top_rated_movies(spark, odd_tables, limit=n).dtypes for n in (0, 10, 10_001)]
+    assert types[0] == types[1] == types[2] and types[0][0] == ("place", "int")
+
+
 def test_exploration_publishes_nine_chart_tables(spark, tiny_tables, work):
     exploration.explore_catalog(spark, tiny_tables, work)
     names = [path.name for path in Path(work, "tables").glob("chart_*")]
