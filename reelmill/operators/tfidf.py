@@ -8,6 +8,7 @@ scaled to length 1. Learning shuffles only per-task term counts. The vocabulary
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -19,6 +20,7 @@ from reelmill.functions.text import overview_tokens, plain_words, word_runs
 from reelmill.session import local_frame
 
 MAX_FEATURES = 5000
+MIN_NGRAM = 1
 MAX_NGRAM = 2
 MIN_MOVIES_PER_TERM = 2
 
@@ -28,6 +30,14 @@ MAX_SHIPPED_STOP_WORDS = 10_000
 _VOCABULARY_SCHEMA = "term string, term_index int, occurrences bigint, df bigint, idf double"
 
 
+class TermSettings(NamedTuple):
+    """How many terms a vocabulary holds, and the most and fewest words in a term."""
+
+    max_features: int = MAX_FEATURES
+    max_ngram: int = MAX_NGRAM
+    min_ngram: int = MIN_NGRAM
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Terms in code-point order with their counts and inverse document frequencies."""
@@ -148,7 +158,10 @@ def shared_terms(rows: DataFrame) -> DataFrame:
     return term_counts(rows).where(F.col("df") >= MIN_MOVIES_PER_TERM)
 
 
-def choose_vocabulary(counts: DataFrame, n_movies: int, max_features: int) -> Vocabulary:
-    """The ``max_features`` terms with most occurrences."""
-    top = counts.orderBy(*most_frequent_first()).limit(max_features).toArrow()
+def choose_vocabulary(counts: DataFrame, n_movies: int, settings: TermSettings) -> Vocabulary:
+    """Of the terms with an allowed number of words, the ``max_features`` with most occurrences."""
+    if not 1 <= settings.min_ngram <= settings.max_ngram:
+        raise ValueError(f"{settings} allows no term")
+    allowed = F.size(F.split("term", " ")).between(settings.min_ngram, settings.max_ngram)
+    top = counts.where(allowed).orderBy(*most_frequent_first()).limit(settings.max_features).toArrow()
     return Vocabulary.from_counts(list(zip(*top.to_pydict().values())), n_movies)

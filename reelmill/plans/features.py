@@ -11,19 +11,22 @@ from reelmill.sources.workspace import Workspace
 FEATURE_TABLE = "movie_features"
 
 
-def build_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def build_features(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, from_store: bool = False
+) -> DataFrame:
     """Publish the feature table: clean movies with date parts, counts, runtime class and flags.
 
-    The input is the clean table, or the store if none has been published. The feature summary and
-    the runtime class counts are reported.
+    The input is the clean table while it waits to be loaded, and otherwise, or with
+    ``from_store``, the store. The feature summary and the runtime class counts are reported.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     clean_table = workspace.table(CLEAN_TABLE)
-    if clean_table.exists():
+    source = None if from_store else clean_table.version()
+    if source and source != workspace.store.notes().get("last_load"):
         clean = clean_table.read().withColumnRenamed("ingest_seq", "load_seq")
     else:
-        clean = workspace.stored_movies()
-    featured = workspace.table(FEATURE_TABLE).replace(features.with_features(clean))
+        source, clean = workspace.store_version(), workspace.stored_movies()
+    featured = workspace.table(FEATURE_TABLE).replace(features.with_features(clean), source=source)
     workspace.reports(
         feature_summary=features.summarize_features(featured),
         runtime_classes=features.count_runtime_classes(featured),
@@ -47,11 +50,18 @@ def runtime_category_counts(
     return features.count_runtime_classes(features.with_features(movies))
 
 
+def movies_version(workspace: Workspace) -> str | None:
+    """The version of ``featured_movies``: the store's, or before any store the feature table's."""
+    return workspace.store_version() or workspace.table(FEATURE_TABLE).notes().get("source")
+
+
 def featured_movies(workspace: Workspace) -> DataFrame:
-    """The input of the text and model jobs: the feature table, or else the store with features.
+    """The input of the text and model jobs: the stored movies with their features.
 
-    Their results refer to movies by id, so the one clean row that may lack an id takes no part.
+    The feature table serves only while it is current. Results refer to movies by id, so the one
+    clean row that may lack an id takes no part.
     """
     table = workspace.table(FEATURE_TABLE)
-    featured = table.read() if table.exists() else features.with_features(workspace.stored_movies())
+    is_current = table.stems_from(movies_version(workspace))
+    featured = table.read() if is_current else features.with_features(workspace.stored_movies())
     return featured.where("movie_id IS NOT NULL")

@@ -15,10 +15,13 @@ def load_store(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """
     workspace = Workspace(spark, data_dir, work_dir)
     table = workspace.table(CLEAN_TABLE)
-    clean = table.read() if table.exists() else freshly_cleaned(workspace)
+    source = table.version()
+    clean = table.read() if source else freshly_cleaned(workspace)
     before = workspace.stored_movies(missing_ok=True)
     rows = store.nan_to_null(clean).withColumnRenamed("ingest_seq", "load_seq")
-    after = workspace.store.replace(rows.select(*before.columns), check=store.require_unique_ids)
+    after = workspace.store.replace(
+        rows.select(*before.columns), store.require_unique_ids, source=source, last_load=source
+    )
     return workspace.report("store_load", store.load_counts(before, after))
 
 

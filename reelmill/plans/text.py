@@ -11,14 +11,19 @@ from reelmill.functions.text import keyword_tokens
 from reelmill.operators import tfidf, top_terms
 from reelmill.operators.encoding import learn_keywords
 from reelmill.operators.projection import project_to_plane
-from reelmill.operators.tfidf import MAX_FEATURES, MAX_NGRAM, Vocabulary
-from reelmill.plans.features import featured_movies
+from reelmill.operators.tfidf import MAX_FEATURES, MAX_NGRAM, MIN_NGRAM, TermSettings, Vocabulary
+from reelmill.plans.features import featured_movies, movies_version
 from reelmill.plans.ingest import unstored_arrivals
 from reelmill.session import concurrently, materialize, use_all_cores
 from reelmill.sources.workspace import Workspace
 
-# The (max_features, max_ngram) settings that are compared.
-EXPERIMENTS = ((1000, 1), (5000, 1), (5000, 2), (10000, 2))
+# The settings that are compared.
+EXPERIMENTS = (
+    TermSettings(max_features=1000, max_ngram=1),
+    TermSettings(max_features=5000, max_ngram=1),
+    TermSettings(max_features=5000, max_ngram=2),
+    TermSettings(max_features=10000, max_ngram=2),
+)
 TOP_TERMS = 15
 TERMS_PER_GROUP = 10
 
@@ -32,6 +37,7 @@ def vectorize_overviews(
     work_dir: str | None = None,
     *,
     max_features: int = MAX_FEATURES,
+    min_ngram: int = MIN_NGRAM,
     max_ngram: int = MAX_NGRAM,
 ) -> DataFrame:
     """Save a TF-IDF vector for every overview with its vocabulary, and return the weights by term.
@@ -39,14 +45,15 @@ def vectorize_overviews(
     Empty overviews, the comparison of settings, the matrix shape and its top terms are reported.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    chosen = (max_features, max_ngram)
-    terms = materialize(_overview_terms(workspace, max(n for _, n in (*EXPERIMENTS, chosen))))
+    source, chosen = movies_version(workspace), TermSettings(max_features, max_ngram, min_ngram)
+    longest = max(setting.max_ngram for setting in (*EXPERIMENTS, chosen))
+    terms = materialize(_overview_terms(workspace, longest))
     n_movies = terms.count()
     learned = _learn_vocabularies(terms, n_movies, [*EXPERIMENTS, chosen])
     vocabulary, compared = learned[chosen], {setting: learned[setting] for setting in EXPERIMENTS}
 
     def publish() -> DataFrame:
-        written = _publish_vectors(workspace, terms, vocabulary)
+        written = _publish_vectors(workspace, terms, vocabulary, source, chosen)
         workspace.reports(
             tfidf_shape=top_terms.matrix_shape(written, vocabulary),
             tfidf_top_terms=top_terms.heaviest_terms(written, vocabulary, TOP_TERMS),
@@ -76,8 +83,9 @@ def clean_overviews(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn and save the overview vocabulary, with counts and inverse document frequencies."""
     workspace = Workspace(spark, data_dir, work_dir)
-    vocabulary = _learn_vocabulary(workspace, _overview_terms(workspace))
-    return workspace.table(VOCABULARY_TABLE).replace(vocabulary.to_frame(spark).coalesce(1))
+    source = movies_version(workspace)
+    listed = _learn_vocabulary(workspace, _overview_terms(workspace)).to_frame(spark).coalesce(1)
+    return workspace.table(VOCABULARY_TABLE).replace(listed, source=source)
 
 
 def tfidf_top_terms(
@@ -126,11 +134,11 @@ def vectorize_new_overviews(
 ) -> DataFrame:
     """Weight the overviews of newly landed movies with the saved vocabulary.
 
-    If none has been saved, it is first learned from the catalogue, never from the new movies.
+    If none is saved for the current store, it is first learned from that, never from new movies.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     saved = workspace.table(VOCABULARY_TABLE)
-    if not saved.exists():
+    if not saved.stems_from(movies_version(workspace)):
         tfidf_vocabulary(spark, data_dir, workspace.work.path)
     vocabulary = Vocabulary.from_frame(saved.read())
     arrivals = unstored_arrivals(workspace).select("movie_id", "overview")
@@ -146,24 +154,39 @@ def keyword_tfidf(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return top_terms.weights_by_term(vocabulary.vectorize(tokens), vocabulary)
 
 
-def saved_vectors(workspace: Workspace) -> tuple[DataFrame, Vocabulary]:
-    """The saved (movie_id, vector) rows and their vocabulary, which are made first if missing."""
-    if not workspace.model(VECTORS_MODEL).exists():
-        terms = _overview_terms(workspace)
-        vocabulary = _learn_vocabulary(workspace, terms)
-        return _publish_vectors(workspace, terms, vocabulary), vocabulary
-    folder = workspace.model(VECTORS_MODEL).current()
+def saved_vectors(
+    workspace: Workspace, settings: TermSettings | None = None
+) -> tuple[DataFrame, Vocabulary]:
+    """The saved (movie_id, vector) rows and their vocabulary.
+
+    They are made first if they are missing, stem from an earlier store, or have other
+    ``settings``. By default, those of the saved ones are kept.
+    """
+    model, source = workspace.model(VECTORS_MODEL), movies_version(workspace)
+    in_use = TermSettings(*model.notes().get("settings", ()))
+    settings = settings or in_use
+    if settings != in_use or not model.stems_from(source):
+        terms = _overview_terms(workspace, settings.max_ngram)
+        vocabulary = _learn_vocabulary(workspace, terms, settings)
+        return _publish_vectors(workspace, terms, vocabulary, source, settings), vocabulary
+    folder = model.current()
     return folder.read_rows("vectors"), Vocabulary.from_frame(folder.read_rows("vocabulary"))
 
 
-def _publish_vectors(workspace: Workspace, terms: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _publish_vectors(
+    workspace: Workspace,
+    terms: DataFrame,
+    vocabulary: Vocabulary,
+    source: str | None,
+    settings: TermSettings,
+) -> DataFrame:
     """Vectors mean nothing without their own vocabulary, so the two are published as one."""
     listed = vocabulary.to_frame(workspace.spark).coalesce(1)
-    with workspace.model(VECTORS_MODEL).new_version() as folder:
+    with workspace.model(VECTORS_MODEL).new_version(source=source, settings=settings) as folder:
         writes = [
             lambda: folder.write_rows("vectors", vocabulary.vectorize(terms)),
             lambda: folder.write_rows("vocabulary", listed),
-            lambda: workspace.table(VOCABULARY_TABLE).replace(listed),
+            lambda: workspace.table(VOCABULARY_TABLE).replace(listed, source=source),
         ]
         return concurrently(workspace.spark, writes)[0]
 
@@ -175,19 +198,17 @@ def _overview_terms(
     return tfidf.overview_terms(movies, workspace.stop_words(), max_ngram)
 
 
-def _learn_vocabulary(workspace: Workspace, terms: DataFrame) -> Vocabulary:
+def _learn_vocabulary(
+    workspace: Workspace, terms: DataFrame, settings: TermSettings = TermSettings()
+) -> Vocabulary:
     n_movies = featured_movies(workspace).count()
-    return tfidf.choose_vocabulary(tfidf.shared_terms(terms), n_movies, MAX_FEATURES)
+    return tfidf.choose_vocabulary(tfidf.shared_terms(terms), n_movies, settings)
 
 
 def _learn_vocabularies(
-    terms: DataFrame, n_movies: int, settings: Sequence[tuple[int, int]]
-) -> dict[tuple[int, int], Vocabulary]:
-    """Count the terms once, and choose a vocabulary for each (max_features, max_ngram)."""
+    terms: DataFrame, n_movies: int, settings: Sequence[TermSettings]
+) -> dict[TermSettings, Vocabulary]:
+    """Count the terms once, and choose a vocabulary for each setting."""
     counts, distinct = materialize(tfidf.shared_terms(terms)), list(dict.fromkeys(settings))
-    n_words = F.size(F.split("term", " "))
-    choices = [
-        partial(tfidf.choose_vocabulary, counts.where(n_words <= max_ngram), n_movies, max_features)
-        for max_features, max_ngram in distinct
-    ]
+    choices = [partial(tfidf.choose_vocabulary, counts, n_movies, setting) for setting in distinct]
     return dict(zip(distinct, concurrently(terms.sparkSession, choices)))

@@ -21,9 +21,12 @@ from reelmill.operators.validation import (
     TUNED_SETTINGS,
     Candidate,
 )
-from reelmill.plans.classification import TUNED_FOREST, LabelledMovies, publish_classifier
+from reelmill.plans.classification import TUNED_FOREST, LabelledMovies, publish
+from reelmill.plans.features import movies_version
 from reelmill.sources.workspace import Workspace
 
+COMPARISON_REPORT = "model_comparison"
+
 
 def cross_validate_classifiers(
     spark: SparkSession,
@@ -92,7 +95,15 @@ def validate_and_tune(
     in_grid = F.col("candidate") >= len(untuned)
     best = _refit_best(workspace, labelled, summary.where(in_grid), [*untuned, *grid])
     is_tuned = F.col("candidate") == best.candidate
-    before = summary.where(F.col("candidate") == KINDS.index(RANDOM_FOREST)).first().mean_f1
+    is_forest = F.col("candidate") == KINDS.index(RANDOM_FOREST)
+    before = summary.where(is_forest).first().mean_f1
+    comparison = summary.where(~in_grid).select(
+        "model",
+        *(figure.alias(name) for name, figure in labelled.figures().items()),
+        *(f"mean_{name}" for name in METRICS),
+        F.when(is_forest, best.mean_f1).alias("tuned_f1"),
+    )
+    workspace.report(COMPARISON_REPORT, comparison, source=labelled.source)
     return (
         summary.where(~in_grid | is_tuned)
         .withColumns(labelled.figures())
@@ -109,6 +120,18 @@ def validate_and_tune(
     )
 
 
+def model_comparison(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The saved cross-validated metrics of the three classifiers, and the tuned forest's F1.
+
+    Nothing is trained, unless ``validate_and_tune`` has not run for the current store.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    report = workspace.report_table(COMPARISON_REPORT)
+    if not report.stems_from(movies_version(workspace)):
+        validate_and_tune(spark, data_dir, workspace.work.path)
+    return report.read()
+
+
 def _validate(
     workspace: Workspace,
     report: str,
@@ -132,5 +155,5 @@ def _refit_best(
     best = forests.orderBy(F.desc("mean_f1"), "candidate").first()
     settings = candidates[best.candidate].settings
     tuned = Classifier.train(RANDOM_FOREST, Examples.of(labelled.rows), settings)
-    publish_classifier(workspace, TUNED_FOREST, tuned)
+    publish(workspace, TUNED_FOREST, tuned, labelled)
     return best

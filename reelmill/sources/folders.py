@@ -41,6 +41,15 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def fingerprint(self) -> str:
+        """A text that changes when the file is rewritten, or the folder gains or loses one."""
+        modified = self._file_system.getFileStatus(self._location).getModificationTime()
+        return f"{self.size()} bytes at {modified}"
+
     def touch(self, name: str) -> None:
         """Create an empty marker file. Having no content, it cannot be seen half-written."""
         self._file_system.createNewFile((self / name)._location)

@@ -4,6 +4,9 @@ Each write goes to a new numbered folder and ends with an empty marker file. Rea
 marked folder, so they never see half a write, a stopped job leaves the earlier content in place,
 and a job may replace the very table it reads. Nothing is renamed or deleted, which also suits
 object stores. A table or model has one writer at a time.
+
+A version can carry ``notes``. A derived result notes the version of its ``source``, by which
+readers tell whether it is still current.
 """
 
 import re
@@ -15,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.ranking import last_per_key
+from reelmill.operators.skew import salted_join
 from reelmill.sources.folders import Folder
 
 MAX_PATCHES = 16
+# Patches are folded into the table only once they are worth this share of it.
+REWRITE_SHARE = 0.25
+MAX_BROADCAST_PATCH_BYTES = 16 << 20
 
 _MARKER = "_PUBLISHED"
-_VERSION = re.compile(r"\d{10}-(whole|patch)")
+_VERSION = re.compile(r"\d{10}-(whole|merged|patch)")
+_NOTES = "_notes.json"
 
 Check = Callable[[DataFrame], None]
 
@@ -35,20 +43,22 @@ class Published:
         return [name for name in self.home.names() if _VERSION.fullmatch(name)]
 
     def live_versions(self) -> list[Folder]:
-        """The newest whole version and the patches after it, oldest first."""
-        live = []
+        """The newest whole version and the patches that still count after it, oldest first."""
+        live, wanted = [], ("whole", "merged", "patch")
         for name in reversed(self._version_names()):
-            if (self.home / name / _MARKER).exists():
+            if name.endswith(wanted) and (self.home / name / _MARKER).exists():
                 live.insert(0, self.home / name)
                 if name.endswith("whole"):
                     break
+                if name.endswith("merged"):
+                    wanted = ("whole",)
         return live
 
     def superseded_versions(self) -> list[Folder]:
         """Versions that no new reader will open, for a retention policy to expire."""
         live = self.live_versions()
         versions = [self.home / name for name in self._version_names()]
-        return versions[: versions.index(live[0])] if live else []
+        return [v for v in versions[: versions.index(live[-1])] if v not in live] if live else []
 
     def exists(self) -> bool:
         return bool(self.live_versions())
@@ -57,6 +67,20 @@ class Published:
         """The folder of the newest version."""
         return self._require_live()[-1]
 
+    def version(self) -> str | None:
+        """A name for the current content, which every write changes; None before the first."""
+        live = self.live_versions()
+        return "/".join(live[-1].path.split("/")[-2:]) if live else None
+
+    def notes(self) -> dict:
+        """What the writer of the newest version noted."""
+        live = self.live_versions()
+        return live[-1].read_json(_NOTES) if live and (live[-1] / _NOTES).exists() else {}
+
+    def stems_from(self, source: str | None) -> bool:
+        """Whether there is a version, and it was made from this version of its source."""
+        return source is not None and self.notes().get("source") == source
+
     def _require_live(self) -> list[Folder]:
         live = self.live_versions()
         if not live:
@@ -64,11 +88,13 @@ class Published:
         return live
 
     @contextmanager
-    def new_version(self, kind: str = "whole") -> Iterator[Folder]:
+    def new_version(self, kind: str = "whole", **notes) -> Iterator[Folder]:
         """A fresh folder, which is published if the block ends without an error."""
         taken = [int(name.partition("-")[0]) for name in self._version_names()]
         folder = self.home / f"{max(taken, default=0) + 1:010d}-{kind}"
         yield folder
+        if notes:
+            folder.write_json(_NOTES, notes)
         folder.touch(_MARKER)
 
 
@@ -80,37 +106,53 @@ class Table(Published):
         self.key = key
 
     def read(self) -> DataFrame:
-        whole, *patches = (version.read_rows("rows") for version in self._require_live())
+        base, *patches = self._require_live()
+        whole = base.read_rows("rows")
         if not patches:
             return whole
-        numbered = (patch.withColumn("patch_no", F.lit(no)) for no, patch in enumerate(patches))
-        changes = reduce(DataFrame.unionByName, numbered)
-        untouched = whole.join(changes.select(self.key), self.key, "left_anti")
-        newest = last_per_key(changes, [self.key], ["patch_no"]).drop("patch_no")
-        return untouched.unionByName(newest).select(*whole.columns)
-
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        changes = self._merged(patches)
+        keys = changes.select(self.key)
+        if sum(patch.size() for patch in patches) <= MAX_BROADCAST_PATCH_BYTES:
+            untouched = whole.join(F.broadcast(keys), self.key, "left_anti")
+        else:
+            # Before its first upsert, a table may repeat a key or lack it in many rows.
+            untouched = salted_join(whole, keys, [self.key], F.struct("*"), "left_anti")
+        return untouched.unionByName(changes).select(*whole.columns)
+
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes) -> DataFrame:
         """Make the rows the table's whole content, and return them as written.
 
         ``check`` sees the written rows before any reader does, and refuses them by raising.
         """
-        return self._write(rows, "whole", check)
+        return self._write(rows, "whole", notes, check)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **notes) -> None:
         """Add rows with distinct keys, replacing the rows that hold these keys now.
 
-        Only the given rows are written. The table is rewritten once per ``MAX_PATCHES`` upserts,
-        which bounds what a reader has to merge.
+        Only the given rows are written. To bound what a reader has to merge, ``MAX_PATCHES``
+        patches are merged into one, or into the table if they have grown large beside it.
         """
         if self.key is None:
             raise ValueError(f"{self.home.path} has no key to upsert by")
-        n_live = len(self.live_versions())
-        self._write(rows, "patch" if n_live else "whole")
-        if n_live >= MAX_PATCHES:
-            self.replace(self.read())
+        self._write(rows, "patch" if self.exists() else "whole", notes)
+        base, *patches = self.live_versions()
+        if len(patches) < MAX_PATCHES:
+            return
+        if sum(patch.size() for patch in patches) >= REWRITE_SHARE * base.size():
+            self._write(self.read(), "whole", notes)
+        else:
+            self._write(self._merged(patches), "merged", notes)
+
+    def _merged(self, patches: list[Folder]) -> DataFrame:
+        """The newest row of every key in some patches."""
+        numbered = (p.read_rows("rows").withColumn("patch", F.lit(no)) for no, p in enumerate(patches))
+        changes = reduce(DataFrame.unionByName, numbered)
+        return last_per_key(changes, [self.key], ["patch"]).drop("patch")
 
-    def _write(self, rows: DataFrame, kind: str, check: Check | None = None) -> DataFrame:
-        with self.new_version(kind) as folder:
+    def _write(
+        self, rows: DataFrame, kind: str, notes: dict, check: Check | None = None
+    ) -> DataFrame:
+        with self.new_version(kind, **notes) as folder:
             written = folder.write_rows("rows", rows)
             if check:
                 check(written)

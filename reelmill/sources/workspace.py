@@ -74,6 +74,17 @@ class Workspace:
             return self.store.read()
         return _without_reply(self._starting_rows("stored_movies", missing_ok))
 
+    def store_version(self) -> str | None:
+        """A name for the store's content, or None without a store.
+
+        For as long as the store is a copy of the clean table, it goes by that table's version.
+        Jobs ask before they read, so a change in between makes their results stale, not wrong.
+        """
+        if self.store.exists():
+            return self.store.notes().get("source") or self.store.version()
+        delivered = self.data / "stored_movies.parquet"
+        return f"delivered, {delivered.fingerprint()}" if delivered.exists() else None
+
     def stop_words(self) -> DataFrame:
         """The delivered stop words, or MLlib's English ones if there is no such table."""
         if is_delivered(self.data, "stop_words"):
@@ -86,9 +97,9 @@ class Workspace:
             return local_frame(self.spark, [], DELIVERED[name])
         return self.delivered(name)
 
-    def report(self, name: str, rows: DataFrame) -> DataFrame:
+    def report(self, name: str, rows: DataFrame, **notes) -> DataFrame:
         """Publish a report, show its head in the log, and return it as written."""
-        written = self.report_table(name).replace(rows)
+        written = self.report_table(name).replace(rows, **notes)
         if log.isEnabledFor(logging.INFO):
             head = written.limit(LOGGED_REPORT_ROWS).toPandas()
             log.info("%s\n%s", name, head.to_string(index=False, max_colwidth=100))

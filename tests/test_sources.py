@@ -50,6 +50,18 @@ def test_upserts_win_in_order_and_are_folded_in_now_and_then(spark, table, monke
     assert (rows_of(table.read()), len(table.live_versions())) == (expected, 1)
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PATCHES", 2)
+    monkeypatch.setattr(published, "MAX_BROADCAST_PATCH_BYTES", 0)
+    table.replace(spark.range(5000).selectExpr("md5(string(id)) AS name", "int(id) AS id"))
+    (whole,) = table.live_versions()
+    for name, key in (("old", 1), ("added", -1), ("new", 1)):
+        table.upsert(things(spark, (name, key)), last=name)
+    assert table.live_versions()[0] == whole and len(table.live_versions()) == 2
+    assert len(table.superseded_versions()) == 4 and table.notes() == {"last": "new"}
+    assert rows_of(table.read().where("abs(id) = 1")) == [("added", -1), ("new", 1)]
+
+
 def test_reading_an_unpublished_table_names_its_place(table):
     with pytest.raises(FileNotFoundError, match="things"):
         table.read()
