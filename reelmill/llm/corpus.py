@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.session import scratch_path
+from reelmill.session import staging_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_ROWS_TO_SPREAD = 50_000
@@ -26,7 +26,7 @@ def stage(frame: DataFrame) -> DataFrame:
     rather than the sum of all steps.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "corpus")
+    path = staging_path(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -54,6 +54,15 @@ def keyed(documents: DataFrame) -> DataFrame:
     return stage(in_order.select(serial.alias("key"), "row"))
 
 
+def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join wide rows with a narrow table that has a few rows per ``key`` at most.
+
+    A hash join spares the texts a sort. It also keeps Spark from broadcasting a table that grows
+    with the corpus, whose size it would guess from files that compress tenfold.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def unkeyed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Undo ``keyed``, and add ``results``. A result replaces the input column of its name."""
     names = rows.schema["row"].dataType.names

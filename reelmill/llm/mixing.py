@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import keyed, labelled_sample, stage, unkeyed
+from reelmill.llm.corpus import join_by_key, keyed, labelled_sample, stage, unkeyed
 from reelmill.llm.domains import domain_posteriors
 from reelmill.session import SEED
 
@@ -82,7 +82,7 @@ def mix(documents: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     uniform = F.shiftrightunsigned(F.xxhash64("key", F.lit(SEED)), 24) / float(1 << 40)
     return unkeyed(
-        rows.join(fitted, "key"),
+        join_by_key(rows, fitted),
         {
             "n_tokens": F.col("n_tokens"),
             "posteriors": F.map_from_arrays(F.lit(domains), "posteriors"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.arrays import run_starts
 from reelmill.llm.batches import slices, whole_groups
 from reelmill.llm.components import connected_components
-from reelmill.llm.corpus import keyed, stage, text_or_empty, unkeyed
+from reelmill.llm.corpus import join_by_key, keyed, stage, text_or_empty, unkeyed
 from reelmill.llm.prob_minhash import (
     BOUND_SLACK,
     Shingles,
@@ -68,14 +68,14 @@ def near_duplicate_classes(documents: DataFrame, settings: Settings = Settings()
         sketches.groupBy("digest").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
     )
     members = stage(_neighbourhoods(originals))
-    candidates = stage(texts.join(members, "key", "left_semi"))
+    candidates = stage(join_by_key(texts, members, "left_semi"))
     roots = _verified_roots(members, candidates, settings)
 
-    by_digest = originals.join(roots, "key", "left").select("digest", _root().alias("root"))
+    by_digest = join_by_key(originals, roots).select("digest", _root().alias("root"))
     classes = salted_join(sketches.select("key", "digest"), by_digest, ["digest"], "key")
     later = stage(classes.where("key != root").drop("digest"))
     results = {"class_id": _root(), "keep": F.col("root").isNull()}
-    return unkeyed(rows.join(later, "key", "left"), results)
+    return unkeyed(join_by_key(rows, later), results)
 
 
 def _root() -> Column:
@@ -133,7 +133,7 @@ def _verified_roots(members: DataFrame, texts: DataFrame, settings: Settings) ->
     cut = tiled.where("n_tiles > 1").drop("n_tiles")
     if cut.isEmpty():
         return roots
-    viable = _viable(cut, texts, settings).join(roots, "key", "left").withColumn("root", _root())
+    viable = join_by_key(_viable(cut, texts, settings), roots).withColumn("root", _root())
     across = _links(_cells_across_tiles(stage(viable), settings), texts, settings)
     return connected_components(roots.unionByName(across))
 
@@ -156,8 +156,8 @@ def _links(cells: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
             roots, keys = rows["key"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
             yield pa.record_batch({"key": keys, "root": roots})
 
-    together = cells.join(texts, "key").repartition("cell").sortWithinPartitions("cell", "key")
-    return together.mapInArrow(verify, "key long, root long")
+    together = join_by_key(texts, cells, "inner").repartition("cell")
+    return together.sortWithinPartitions("cell", "key").mapInArrow(verify, "key long, root long")
 
 
 def _viable(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
@@ -175,7 +175,7 @@ def _viable(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
                 yield pa.record_batch({"key": keys, "shingle": hashes, "share": shingles.shares()})
 
     holders = (
-        texts.join(members, "key", "left_semi")
+        join_by_key(texts, members, "left_semi")
         .mapInArrow(list_shingles, "key long, shingle long, share double")
         .groupBy("shingle")
         .agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("share").alias("share"))
