@@ -8,11 +8,12 @@ The operators' docstrings say what becomes of null, empty and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import read_table, stage, unkeyed
+from reelmill.llm.corpus import read_table, unkeyed
 from reelmill.llm.mixing import draw_copies
 from reelmill.llm.near_dedup import near_duplicate_classes
 from reelmill.llm.queries import TOXIC_FROM, packing_plan, with_mixing_rates, with_toxicity
 from reelmill.llm.suffix_dedup import remove_repeated_bytes
+from reelmill.session import scratch_path, temporary_staging
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        path = scratch_path(spark, name)
+        with temporary_staging(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
