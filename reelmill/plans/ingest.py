@@ -9,7 +9,7 @@ from reelmill.operators.raw_catalog import flatten
 from reelmill.operators.skew import prefiltered
 from reelmill.schemas import FETCH_ORDER, MOVIE_COLUMNS, MOVIE_FIELDS
 from reelmill.session import materialize, use_all_cores
-from reelmill.sources.json_files import read_json_arrays, write_json_arrays
+from reelmill.sources.json_files import read_json_records, write_json_arrays
 from reelmill.sources.workspace import Workspace
 
 
@@ -138,23 +138,30 @@ def response_outcomes_by_day(
 
 
 def import_json_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, json_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    json_dir: str,
+    json_lines: bool = False,
 ) -> DataFrame:
-    """Make a folder of JSON array files the raw catalogue, and return its records, flattened.
+    """Make a folder of JSON files the raw catalogue, and return its records, flattened.
 
+    Each file holds one array, or with ``json_lines`` one record per line, which tasks can share.
     A file that is not well-formed fails the job and leaves the earlier catalogue in place.
     """
-    records = read_json_arrays(spark, json_dir)
+    records = read_json_records(spark, json_dir, json_lines)
     catalog = Workspace(spark, data_dir, work_dir).adopt_raw_movies(records)
     return flatten(catalog, "ingest_seq").select("ingest_seq", *MOVIE_COLUMNS)
 
 
 def export_json_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the raw catalogue as JSON array files, and count the records that they read back as."""
+    """Write the raw catalogue as JSON array files, and count its records."""
     workspace = Workspace(spark, data_dir, work_dir)
+    records = workspace.raw_movies()
     with workspace.export("raw_movies").new_version() as folder:
-        write_json_arrays(workspace.raw_movies(), folder.path)
-    return read_json_arrays(spark, folder.path).agg(F.count("*").alias("n_records"))
+        write_json_arrays(records, folder.path)
+    return records.agg(F.count("*").alias("n_records"))
 
 
 def unstored_arrivals(workspace: Workspace) -> DataFrame:

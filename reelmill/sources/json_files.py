@@ -1,47 +1,85 @@
-"""The raw catalogue's exchange format: UTF-8 files that each hold one JSON array of movies."""
+"""The raw catalogue's exchange format: UTF-8 files that each hold one JSON array of movies.
+
+One task reads a whole array, so a large catalogue should come as many files, or as JSON lines.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import STRICT_JSON, is_array_of_objects
+from reelmill.functions.json_text import STRICT_JSON
 from reelmill.operators.raw_catalog import place_after
 from reelmill.schemas import DELIVERED, MOVIE_FIELDS
 from reelmill.session import materialize_and_measure
 
 RECORDS_PER_FILE = 5_000
 
-_FAIL_FAST = {"mode": "FAILFAST", **STRICT_JSON}
-_FILE_ORDER = ("file_path", "item_no")
+_FILE_ORDER = ("file_path", "file_block_start", "item_no")
 
 
-def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Nested raw records from array files, which are parsed once. A malformed file is an error.
+def read_json_records(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """Nested raw records from JSON files, which are parsed once. A malformed file is an error.
 
     Records that carry no ``ingest_seq`` are placed after the others, by file name and then in the
-    order of their array.
+    order of their file.
     """
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
-    # Spark skips files without any bytes, which would lose a cut-off file's records in silence.
-    n_empty = len(files.inputFiles()) - spark.read.format("binaryFile").load(path).count()
-    if n_empty:
-        raise ValueError(f"{path} is not well-formed JSON: {n_empty} of its files are empty")
-
-    array = F.from_json("value", f"array<struct<{DELIVERED['raw_movies']}>>", _FAIL_FAST)
-    malformed = F.raise_error(F.concat("file_path", F.lit(" is not well-formed JSON")))
-    checked = F.when(is_array_of_objects(F.col("value")), array).otherwise(malformed)
-    items = files.select("file_path", F.posexplode(checked).alias("item_no", "record"))
+    if not json_lines:
+        _require_one_array_each(spark, path)
+    reader = spark.read.schema(DELIVERED["raw_movies"]).options(**STRICT_JSON)
+    items = _in_file_order(reader.json(path, multiLine=not json_lines, mode="FAILFAST"))
     unplaced = F.isnull("ingest_seq")
-    records, last, n_unplaced = materialize_and_measure(
-        items.select(*_FILE_ORDER, "record.*"), F.max("ingest_seq"), F.count_if(unplaced)
-    )
+    try:
+        measured = materialize_and_measure(items, F.max("ingest_seq"), F.count_if(unplaced))
+    except Py4JJavaError as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        raise ValueError(f"{path} is not well-formed JSON") from error
+    records, last, n_unplaced = measured
     if n_unplaced:
         appended = place_after(last or 0, records.where(unplaced), _FILE_ORDER, "ingest_seq")
         records = records.where(~unplaced).unionByName(appended)
     return records.drop(*_FILE_ORDER)
 
 
+def _in_file_order(scan: DataFrame) -> DataFrame:
+    item_no = F.monotonically_increasing_id().alias("item_no")
+    return scan.select("*", "_metadata.file_path", "_metadata.file_block_start", item_no)
+
+
+def _require_one_array_each(spark: SparkSession, path: str) -> None:
+    """Refuse what Spark's reader would pass over: empty files, and text after a file's first value.
+
+    The files are read in pieces that end at closing brackets. Counting the quotes so far tells
+    which brackets lie outside strings, and so how deep each piece starts.
+    """
+    pieces = spark.read.text(path, lineSep="]")
+    if n_empty := len(pieces.inputFiles()) - spark.read.format("binaryFile").load(path).count():
+        raise ValueError(f"{path} is not well-formed JSON: {n_empty} of its files are empty")
+
+    def n_opened(text: Column) -> Column:
+        return F.regexp_count(F.regexp_replace(text, '"[^"]*"?', ""), F.lit(r"\["))
+
+    plain = F.regexp_replace("value", r"\\.", "")
+    counted = _in_file_order(pieces).select(
+        *_FILE_ORDER,
+        F.regexp_extract("value", r"[^\s\uFEFF]", 0).alias("first"),
+        F.regexp_count(plain, F.lit('"')).alias("quotes"),
+        F.array(n_opened(plain), n_opened(F.concat(F.lit('"'), plain))).alias("opened"),
+    )
+    so_far = Window.partitionBy("file_path").orderBy(*_FILE_ORDER)
+    quotes = F.sum("quotes").over(so_far)
+    change = F.col("opened")[(quotes - F.col("quotes")) % 2] - (1 - quotes % 2)
+    is_outside = F.sum("change").over(so_far) <= F.col("change")
+    is_stray = F.when(F.row_number().over(so_far) == 1, F.col("first") != "[").otherwise(
+        is_outside & (F.col("first") != "")
+    )
+    judged = counted.withColumn("change", change).withColumn("is_stray", is_stray)
+    if malformed := judged.where("is_stray").agg(F.min("file_path")).first()[0]:
+        raise ValueError(f"{malformed} is not well-formed JSON: it must hold one array alone")
+
+
 def write_json_arrays(raw: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write nested raw records as array files into a folder that does not exist yet.
 

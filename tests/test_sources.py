@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelmill.plans import ingest
 from reelmill.session import local_frame
 from reelmill.sources import published
-from reelmill.sources.json_files import read_json_arrays, write_json_arrays
+from reelmill.sources.json_files import read_json_records, write_json_arrays
 from reelmill.sources.workspace import Workspace
 from tests.expected import rows_of
 
@@ -73,7 +73,7 @@ def test_json_array_files_give_back_the_records(spark, request, tables, tmp_path
     write_json_arrays(records, str(tmp_path / "json"), records_per_file=10)
     arrays = [json.loads(path.read_text()) for path in (tmp_path / "json").glob("part-*")]
     assert sum(map(len, arrays)) == records.count()
-    assert rows_of(read_json_arrays(spark, str(tmp_path / "json"))) == rows_of(records)
+    assert rows_of(read_json_records(spark, str(tmp_path / "json"))) == rows_of(records)
 
 
 def test_imported_records_without_a_position_keep_their_order(spark, empty_tables, tmp_path, work):
@@ -87,8 +87,27 @@ def test_imported_records_without_a_position_keep_their_order(spark, empty_table
     assert ingest.export_json_files(spark, empty_tables, work).first().n_records == 4
 
 
+@pytest.mark.parametrize("json_lines", [False, True])
+def test_brackets_and_quotes_in_texts_survive_both_layouts(spark, tmp_path, json_lines):
+    titles = ["]] a", 'say "]" \\', "[[", '\\"]']
+    items = [json.dumps({"title": title, "genres": []}) for title in titles]
+    Path(tmp_path, "a.json").write_text("\n".join(items) if json_lines else f"[{','.join(items)}]\n")
+    records = read_json_records(spark, str(tmp_path), json_lines)
+    assert rows_of(records.select("ingest_seq", "title")) == list(enumerate(titles, start=1))
+
+
 # Deliberately broken files, made up for the test.
-@pytest.mark.parametrize("content", ['[{"id": 1}, {"id": 2', '[{"id": 1}] trailing', "<html>", ""])
+@pytest.mark.parametrize(
+    "content",
+    [
+        '[{"id": 1}, {"id": 2',
+        '[{"id": 1}] trailing',
+        '[{"title": "["}] [{"id": 2}]',
+        '{"id": 1}\n{"id": 2}',
+        "<html>",
+        "",
+    ],
+)
 def test_a_malformed_file_fails_the_import(spark, empty_tables, tmp_path, work, content):
     Path(tmp_path, "movies.json").write_text(content)
     with pytest.raises(Exception, match="movies.json is not well-formed"):
