@@ -2,9 +2,11 @@
 
 Spark stops reading after the first JSON value and would overlook whatever trails it. So the text is
 read as the first item of an array whose second item holds a seal, made from the text's hash. The
-seal is found in its place only if everything before it was well-formed. No other field is decoded.
+seal is found in its place only if everything before it was well-formed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,18 +16,23 @@ _OPENS_WITH_A_KEY = r'\A[ \t\r\n]*\{[ \t\r\n]*"'
 
 def is_filled_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object with at least one key. False for null."""
-    found = _item_after(text, '{"_seal":%d}', "struct<_seal bigint>")["_seal"]
-    return text.rlike(_OPENS_WITH_A_KEY) & found.eqNullSafe(F.xxhash64(text))
+    return _is_sealed(text, _with_seal(text, "_seal bigint"))
+
+
+def is_object_where(text: Column, fields: str, holds: Callable[[Column], Column]) -> Column:
+    """``is_filled_object``, and a condition on some of the object's ``fields``, from one parse."""
 
+    def passes(items: Column) -> Column:
+        return _is_sealed(text, items) & holds(F.get(items, 0))
 
-def is_array_of_objects(text: Column) -> Column:
-    """Whether the text is exactly one JSON array of objects. False for null."""
-    found = _item_after(text, '[{"_seal":%d}]', "array<struct<_seal bigint>>")["_seal"]
-    return found.eqNullSafe(F.array(F.xxhash64(text)))
+    return F.exists(F.array(_with_seal(text, f"_seal bigint, {fields}")), passes)
 
 
-def _item_after(text: Column, sealed_item: str, item_type: str) -> Column:
-    before, after = sealed_item.split("%d")
+def _with_seal(text: Column, fields: str) -> Column:
     seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal, F.lit(f"{after}]"))
-    return F.get(F.from_json(framed, f"array<{item_type}>", STRICT_JSON), 1)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    return F.from_json(framed, f"array<struct<{fields}>>", STRICT_JSON)
+
+
+def _is_sealed(text: Column, items: Column) -> Column:
+    return text.rlike(_OPENS_WITH_A_KEY) & F.get(items, 1)["_seal"].eqNullSafe(F.xxhash64(text))

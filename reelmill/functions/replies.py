@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_text import STRICT_JSON, is_filled_object
+from reelmill.functions.json_text import STRICT_JSON, is_filled_object, is_object_where
+from reelmill.functions.text import has_content
 from reelmill.schemas import RECORD_FIELDS
 
 
@@ -12,6 +13,12 @@ def is_usable() -> Column:
     return (F.col("http_status") == 200) & is_filled_object(F.col("body"))
 
 
+def is_usable_and_titled() -> Column:
+    """Whether the reply is usable, and its title holds more than white space."""
+    titled = is_object_where(F.col("body"), "title string", lambda body: has_content(body["title"]))
+    return (F.col("http_status") == 200) & titled
+
+
 def outcome() -> Column:
     """'ok' for a usable reply, and otherwise the reason why it is not."""
     status = F.col("http_status")

@@ -11,7 +11,7 @@ from reelmill.sources.published import Table
 from reelmill.sources.workspace import Workspace
 from reelmill.streaming import monitors, monitors_sql, upserts, upserts_sql
 from tests import odd_rows
-from tests.builders import land, reply, write_tables
+from tests.builders import land, named, reply, write_tables
 from tests.expected import assert_matches_sql, rows_of
 
 STREAMS = [
@@ -73,6 +73,14 @@ def test_streamed_records_go_behind_the_untouched_held_ones(spark, data, work):
     assert rows_of(streamed) == [(19, 51, 2), (20, 50, 4), (21, 52, 5)]
 
 
+def test_a_later_record_takes_back_what_the_earlier_one_added(spark, data, work):
+    noir, war = named("Noir"), named("War")
+    land(data, "detail_responses", [reply(1, 7, genres=noir), reply(2, 8, genres=war, vote_average=0.1)])
+    land(data, "detail_responses", [reply(3, 7, 2, genres=war, vote_average=None)])
+    ratings = upserts.stream_genre_ratings(spark, data, work, files_per_batch=1)
+    assert rows_of(ratings) == [("War", 2, 0.1)]
+
+
 def test_a_stream_with_an_interval_keeps_following_new_files(spark, data, work):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(upserts.stream_genre_ratings, spark, data, work, every="1 second")
@@ -87,7 +95,7 @@ def test_a_stream_with_an_interval_keeps_following_new_files(spark, data, work):
             query.processAllAvailable()
         finally:
             query.stop()
-        assert rows_of(running.result()) == [("Drama", 1, 8.0)]
+        assert rows_of(running.result()) == [("Mystery", 1, 8.0)]
 
 
 def test_every_titled_reply_is_scored_once_without_its_vote_count(spark, data, work):
