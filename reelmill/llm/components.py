@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import stage
-from reelmill.operators.skew import salted_join
+from reelmill.llm.corpus import stage, with_group_figures
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stage(_downward(links))
     while not _forms_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = stage(_small_star(stage(_large_star(links))))
     return links
 
 
@@ -30,19 +29,15 @@ def _forms_stars(links: DataFrame) -> bool:
     return tangled.where("is_so").count() == 0
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("key").agg(F.min("root").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
-    """Point every link at its root's least neighbour."""
-    above = _least_roots(links).withColumnRenamed("key", "root")
-    joined = salted_join(links, above, ["root"], "key", "left")
-    return joined.select("key", F.coalesce("least", "root").alias("root"))
+    """Link every node's greater neighbours to the least node around it."""
+    around = links.selectExpr("stack(2, key, root, root, key) AS (node, neighbour)")
+    greater = with_group_figures(around, "node", least=(F.min, "neighbour")).where("neighbour > node")
+    return greater.select(F.col("neighbour").alias("key"), F.least("least", "node").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its roots, to the least of those roots."""
-    joined = salted_join(links, _least_roots(links), ["key"], "root")
+    joined = with_group_figures(links, "key", least=(F.min, "root"))
     node = F.when(F.col("root") == F.col("least"), F.col("key")).otherwise(F.col("root"))
     return joined.select(node.alias("key"), F.col("least").alias("root")).distinct()

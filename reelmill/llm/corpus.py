@@ -1,8 +1,8 @@
 """What the corpus operators share on the Spark side: row keys, words and staged tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.session import staging_path
@@ -71,6 +71,21 @@ def unkeyed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def with_group_figures(rows: DataFrame, group: str, **figures: tuple[Callable, str]) -> DataFrame:
+    """Put each narrow row beside minima, maxima or sums of its group, as ``name=(F.min, column)``.
+
+    A plain window would send a hot group to one task. Here it is dealt into as many parts as
+    there are shuffle partitions, and the window sees one row of figures per part.
+    """
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(n_parts)))
+    per_part = (merge(column).alias(name) for name, (merge, column) in figures.items())
+    whole = Window.partitionBy(group)
+    merged = {name: merge(name).over(whole) for name, (merge, _) in figures.items()}
+    parts = dealt.groupBy(group, "part").agg(*per_part).withColumns(merged)
+    return dealt.join(parts.repartition(group, "part"), [group, "part"]).drop("part")
+
+
 def with_computed(frame: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however it is used later.
 

@@ -15,13 +15,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import run_starts
 from reelmill.llm.batches import slices, whole_groups
 from reelmill.llm.components import connected_components
-from reelmill.llm.corpus import join_by_key, keyed, stage, text_or_empty, unkeyed
+from reelmill.llm.corpus import (
+    join_by_key,
+    keyed,
+    stage,
+    text_or_empty,
+    unkeyed,
+    with_group_figures,
+)
 from reelmill.llm.prob_minhash import (
     BOUND_SLACK,
     Shingles,
@@ -102,27 +109,17 @@ def _sketches(texts: DataFrame, settings: Settings) -> DataFrame:
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """``(leader, key)`` for every text of a shared bucket, with that bucket's least key."""
-    n_salts = int(originals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = (
-        originals.select("key", F.explode("bands").alias("bucket"))
-        .groupBy("bucket", F.pmod(F.xxhash64("key"), F.lit(n_salts)))
-        .agg(F.collect_list("key").alias("keys"))
-    )
-    bucket = Window.partitionBy("bucket")
-    led = parts.select(
-        "keys",
-        F.min(F.array_min("keys")).over(bucket).alias("leader"),
-        F.sum(F.size("keys")).over(bucket).alias("n_keys"),
-    )
-    return led.where("n_keys > 1").select("leader", F.explode("keys").alias("key")).distinct()
+    banded = originals.select("key", F.explode("bands").alias("bucket"))
+    led = with_group_figures(banded, "bucket", leader=(F.min, "key"), last=(F.max, "key"))
+    return led.where("leader < last").select("leader", "key").distinct()
 
 
 def _verified_roots(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """``(key, root)`` for the texts that verified links join with a lesser one."""
     size = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
     sized = members.join(texts.select("key", size.alias("size")), "key")
-    n_tiles = F.ceil(F.sum("size") / settings.tile_bytes).alias("n_tiles")
-    tiled = stage(salted_join(sized, sized.groupBy("leader").agg(n_tiles), ["leader"], "key"))
+    totals = with_group_figures(stage(sized), "leader", total=(F.sum, "size"))
+    tiled = stage(totals.withColumn("n_tiles", F.ceil(F.col("total") / settings.tile_bytes)))
 
     visits_twice = F.pmod(F.xxhash64("key", "leader"), F.lit(_OVERLAP)) == 0
     tiles = F.array_distinct(F.array(_tile(0), F.when(visits_twice, _tile(1)).otherwise(_tile(0))))
@@ -130,7 +127,7 @@ def _verified_roots(members: DataFrame, texts: DataFrame, settings: Settings) ->
     cells = visits.select("key", F.xxhash64("leader", "tile").alias("cell"))
     roots = connected_components(_links(cells, texts, settings))
 
-    cut = tiled.where("n_tiles > 1").drop("n_tiles")
+    cut = tiled.where("n_tiles > 1").drop("total", "n_tiles")
     if cut.isEmpty():
         return roots
     viable = join_by_key(_viable(cut, texts, settings), roots).withColumn("root", _root())
@@ -183,10 +180,9 @@ def _viable(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
     unique = holders.where("n = 1").groupBy("key").agg(F.sum("share").alias("unique"))
     shared = 1 - F.coalesce("unique", F.lit(0))
     members = stage(members.join(unique, "key", "left").withColumn("shared", shared))
-    most = members.groupBy("leader").agg(F.max("shared").alias("most"))
     a, b = F.col("shared"), F.col("most")
     in_reach = a * b >= (settings.threshold - BOUND_SLACK) * (a + b - a * b)
-    viable = salted_join(members, most, ["leader"], "key").where(in_reach)
+    viable = with_group_figures(members, "leader", most=(F.max, "shared")).where(in_reach)
     return viable.select("leader", "key", "size")
 
 
