@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import numbered, offsets_of, slices, whole_groups
-from reelmill.llm.corpus import keyed, stage, text_or_empty, unkeyed
+from reelmill.llm.corpus import join_by_key, keyed, stage, text_or_empty, unkeyed, with_computed
 from reelmill.llm.suffix_buckets import GRAM_BYTES, Runs, bucket_pointers, bucket_runs
 
 MIN_BYTES = 200
@@ -57,7 +57,7 @@ def remove_repeated_bytes(
 
     alone_at_once = stage(_by_document(_alone_in_bucket(rows, min_bytes, gram_lengths[0])))
     alone = [alone_at_once.select("key", F.inline("alone"))]
-    pieces = _unsorted_pieces(rows.join(alone_at_once, "key", "left"), min_bytes)
+    pieces = _unsorted_pieces(join_by_key(rows, alone_at_once), min_bytes)
     for q in gram_lengths:
         bucketed = stage(_bucketed(pieces, min_bytes, q))
         sizes = bucketed.groupBy("bucket").agg(F.sum("size").alias("size"))
@@ -70,7 +70,7 @@ def remove_repeated_bytes(
         pieces = bucketed.join(crowded, "bucket", "left_semi").drop("bucket", "size")
 
     unique = stage(_by_document(reduce(DataFrame.unionByName, alone)))
-    return _cut(rows.join(unique, "key", "left"), min_bytes)
+    return _cut(join_by_key(rows, unique), min_bytes)
 
 
 class _Block(NamedTuple):
@@ -231,9 +231,9 @@ def _cut(rows: DataFrame, depth: int) -> DataFrame:
 
     text = joined(_non_empty(F.transform(kept, whole_characters)))
     n_kept = F.aggregate(kept, F.lit(0), lambda total, part: total + (part["end"] - part["start"]))
-    encoded = rows.withColumn("content", text_or_empty("row.text").cast("binary"))
+    encoded = with_computed(rows, "content", text_or_empty("row.text").cast("binary"))
     return unkeyed(
-        encoded.withColumn("kept", _gaps(covered, n_bytes)),
+        with_computed(encoded, "kept", _gaps(covered, n_bytes)),
         {
             "text": F.when(F.col("row.text").isNotNull(), text),
             "kept_bytes": joined(kept).cast("binary"),
