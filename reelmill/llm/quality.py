@@ -87,7 +87,8 @@ def _with_counts(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"))
     parts = {
         "words": words(text),
-        "windows": _sorted_windows(F.col("words")),
+        "hashed": _sorted_window_hashes(F.col("words")),
+        "windows": _sorted_suspects(F.col("words"), F.col("hashed")),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         # One pass leaves the few characters that the other patterns look for.
         "marks": F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", ""),
@@ -109,12 +110,33 @@ def _with_counts(documents: DataFrame) -> DataFrame:
     return with_computed(rows, "counts", F.struct(*fields)).select("row", "counts")
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    """``(window, start)`` for every three-word window, sorted so that equal ones are adjacent."""
+def _window(all_words: Column, start: Column) -> list[Column]:
+    return [all_words[start + step] for step in range(_REPEAT_WINDOW)]
+
+
+def _sorted_window_hashes(all_words: Column) -> Column:
+    """Per window, a number with its hash above its start. Numbers sort far faster than words."""
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(all_words, start)).cast("long"), 32) + start
+
     n_windows = F.greatest(F.size(all_words) - _REPEAT_WINDOW + 1, F.lit(0))
-    shifted = (F.slice(all_words, shift + 1, n_windows) for shift in range(_REPEAT_WINDOW))
-    starts = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows)
-    return F.sort_array(F.arrays_zip(F.arrays_zip(*shifted).alias("window"), starts.alias("start")))
+    return F.sort_array(F.transform(F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows), hashed))
+
+
+def _sorted_suspects(all_words: Column, hashed: Column) -> Column:
+    """``(window, start)`` of the windows that share a hash, sorted by their words."""
+
+    def with_previous(entry: Column, i: Column) -> Column:
+        previous = F.get(hashed, i - 1)
+        return F.when(F.shiftright(entry.bitwiseXOR(previous), 32) == 0, F.array(previous, entry))
+
+    def spelt(entry: Column) -> Column:
+        start = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array(*_window(all_words, start)).alias("window"), start.alias("start"))
+
+    suspects = F.array_distinct(F.flatten(F.array_compact(F.transform(hashed, with_previous))))
+    return F.sort_array(F.transform(suspects, spelt))
 
 
 def _n_repeat_words(windows: Column) -> Column:
