@@ -92,7 +92,7 @@ def with_computed(frame: DataFrame, name: str, column: Column) -> DataFrame:
     The optimizer would copy a plain column's expression into later filters, and there even into
     the bodies of array functions. It never does so with the output of a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(column)))
+    return frame.withColumn(name, F.array(column)).withColumn(name, F.explode_outer(name))
 
 
 def text_or_empty(column: str = "text") -> Column:

@@ -4,6 +4,7 @@ import random
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.session import local_frame
 
@@ -42,3 +43,23 @@ ODD_TEXTS = [
     "a" * 3000,
     "ab " * 500,
 ]
+
+DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+ODD_ROWS = [
+    *[(1, prose(1, 60), "en", "web", 1)] * 2,
+    (2, prose(2, 60), "de", "web", 2),
+    (2, prose(3, 60), "en", None, None),
+    (3, None, None, None, None),
+    (4, "", "en", "books", 0),
+    (5, prose(5, 25_000), "xx", "books", 5),
+    (None, prose(6, 60), "en", "web", 6),
+    (None, None, None, None, None),
+]
+# Names that the operators use for their own columns, and one that needs quoting.
+CLASHING = ["key", "row", "a.b", "url", "root", "KEPT", "keep", "Score", "rate", "n_removed", "copy"]
+
+
+def odd_documents(spark: SparkSession) -> DataFrame:
+    """``ODD_ROWS``, and a column for each clashing name that holds this name."""
+    rows = local_frame(spark, ODD_ROWS, DOCUMENT_SCHEMA).coalesce(2)
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
