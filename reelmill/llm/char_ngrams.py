@@ -47,7 +47,8 @@ def count_ngrams(
         counted = owners[: len(buckets)] == owners[size - 1 :]
         if wanted is not None:
             counted &= wanted.take(buckets)
-        found.append(owners[: len(buckets)][counted].astype(np.int64) << HASH_BITS | buckets[counted])
+        holders = owners[: len(buckets)][counted].astype(np.int64)
+        found.append(holders << HASH_BITS | buckets[counted])
     pairs = np.sort(np.concatenate(found))
     first = run_starts(pairs)
     counts = np.diff(first, append=len(pairs))

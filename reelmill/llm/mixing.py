@@ -73,7 +73,8 @@ def mix(documents: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
     examples = labelled_sample(documents, known, mixture.max_training_rows)
 
     rows = keyed(documents)
-    members = stage(domain_posteriors(rows.select("key", "row.source", "row.text"), examples, domains))
+    texts = rows.select("key", "row.source", "row.text")
+    members = stage(domain_posteriors(texts, examples, domains))
     source_weights = _source_weights(members, mixture)
     named = _literal(list(source_weights)[1:], "string")
     place = F.coalesce(F.array_position(named, F.col("source")), F.lit(0)).cast("int")

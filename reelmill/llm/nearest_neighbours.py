@@ -36,7 +36,7 @@ class Settings:
     """The index and its search.
 
     The forest is grown on at most ``sample_size`` vectors and ``MAX_SAMPLE_VALUES`` numbers, of
-    which a leaf holds ``leaf_size`` or more. A task compares about ``block_size`` vectors at a time.
+    which a leaf holds ``leaf_size`` or more. Tasks compare blocks of about ``block_size`` vectors.
     """
 
     n_trees: int = 16
@@ -169,7 +169,8 @@ def _best_per_query(pairs: list[tuple], k: int) -> pa.RecordBatch:
     order = order[np.union1d(run_starts(query_ids[order]), run_starts(ids[order]))]
     _, ranks = numbered(np.diff(run_starts(query_ids[order]), append=len(order)))
     best = order[ranks < k]
-    return pa.record_batch({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
+    columns = {"query_id": query_ids, "vec_id": ids, "score": scores}
+    return pa.record_batch(columns).take(best)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -134,7 +134,7 @@ def spanning_links(shingles: Shingles, threshold: float) -> Iterator[tuple[int,
 
 
 def _upper_bounds(shingles: Shingles) -> np.ndarray:
-    """For texts that hold shares ``a`` and ``b`` of their weight in common: ``1/(1/a + 1/b - 1)``."""
+    """``1 / (1/a + 1/b - 1)`` for texts that have the shares a and b of their weight in common."""
     n_texts = shingles.n_texts
     order = np.argsort(shingles.hashes)
     counts = np.diff(run_starts(shingles.hashes[order]), append=len(order))

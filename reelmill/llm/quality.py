@@ -41,7 +41,8 @@ def learn_quality_rules(
     """
     labels = labels.select("doc_id", F.col("quality").alias("label"))
     measured = _with_counts(labelled_sample(documents, labels, max_training_rows))
-    examples = sorted(measured.select("row.doc_id", "row.label", *map(_feature, FEATURES)).collect())
+    features = measured.select("row.doc_id", "row.label", *map(_feature, FEATURES))
+    examples = sorted(features.collect())
     rows = np.array([row[2:] for row in examples], [(name, float) for name in FEATURES])
     return learn_rules(rows, np.array([row.label == 0 for row in examples], bool))
 

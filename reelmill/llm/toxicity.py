@@ -158,7 +158,7 @@ def _feature_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
             bounds = np.searchsorted(owners, np.arange(1, len(rows)))
             parts = zip(np.split(columns, bounds), np.split(values, bounds), strict=True)
             vectors = [(0, len(buckets), held.tolist(), scaled) for held, scaled in parts]
-            yield pa.record_batch({"label": rows["label"], "features": pa.array(vectors, vector_type)})
+            yield rows.select(["label"]).append_column("features", pa.array(vectors, vector_type))
 
     schema = StructType.fromDDL("label int").add("features", VectorUDT())
     return examples.mapInArrow(vectorize, schema)

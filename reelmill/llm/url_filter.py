@@ -109,7 +109,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -
     address = F.concat_ws("?", "host", "path")
 
     index = build_index(rules, _count_rule_tokens(urls, address, rules))
-    outcomes = [*((rule.name, rule.priority, rule.verdict) for rule in rules), (None, None, default)]
+    outcomes = [(rule.name, rule.priority, rule.verdict) for rule in rules]
+    outcomes.append((None, None, default))
     shared = pages.sparkSession.sparkContext.broadcast((index, outcomes))
     outcome_type = pa.struct({"rule": pa.string(), "priority": pa.int32(), "verdict": pa.string()})
 

@@ -36,9 +36,9 @@ ODD_TEXTS = [
     "",
     " \t\n",
     "one",
-    "no break space\x1cand\x85more\x00nul",
+    "no\u00a0break\u2003space\x1cand\x85more\x00nul",
     " lead and trail \x0b\x0c\r\n",
-    "ΟΔΥΣΣΕΥΣ İstanbul é ̈ 漢字かな 🙂🙂 \U00010d50",
+    "ΟΔΥΣΣΕΥΣ İstanbul e\u0301 \u0308 漢字かな 🙂🙂 \U00010d50",
     "it's DON'T <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> 12½3",
     "a" * 3000,
     "ab " * 500,
@@ -56,7 +56,7 @@ ODD_ROWS = [
     (None, None, None, None, None),
 ]
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ["key", "row", "a.b", "url", "root", "KEPT", "keep", "Score", "rate", "n_removed", "copy"]
+CLASHING = "key row a.b url root KEPT keep Score rate n_removed copy".split()
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:

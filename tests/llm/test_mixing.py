@@ -54,8 +54,10 @@ def test_sources_are_tempered_and_an_absent_domain_is_skipped(corpus):
     rows = mix(*corpus, Mixture({"news": 7, "code": 3, "poems": 5}, token_share=0.3)).collect()
     sizes = {name: sum(r.n_tokens for r in rows if r.source == name) for name in ("big", "small")}
     drawn = shares(rows, "rate")
-    assert [drawn["news"], drawn["code"], drawn["poems"]] == pytest.approx([0.21, 0.09, 0], abs=0.002)
-    assert (drawn["big"] / drawn["small"]) ** 2 == pytest.approx(sizes["big"] / sizes["small"], 0.05)
+    by_domain = [drawn["news"], drawn["code"], drawn["poems"]]
+    assert by_domain == pytest.approx([0.21, 0.09, 0], abs=0.002)
+    ratio = sizes["big"] / sizes["small"]
+    assert (drawn["big"] / drawn["small"]) ** 2 == pytest.approx(ratio, rel=0.05)
 
 
 def test_unreachable_targets_give_the_nearest_mix_and_a_warning(corpus, caplog):

@@ -56,7 +56,8 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, flagged):
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, small_tables):
     corpus, labels = (read_table(spark, small_tables, name) for name in ("documents", "labels"))
-    rows, truth = by_id(toxicity_scores(spark, small_tables)), dict(labels.drop("quality").collect())
+    rows = by_id(toxicity_scores(spark, small_tables))
+    truth = dict(labels.drop("quality").collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [r.predicted == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth]
     assert np.mean(right) >= 0.93
