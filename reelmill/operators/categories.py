@@ -24,7 +24,9 @@ class Categories:
     table: DataFrame = field(compare=False)
 
     @classmethod
-    def learn_each(cls, rows: DataFrame, columns: Sequence[str], n_subsets: int) -> list["Categories"]:
+    def learn_each(
+        cls, rows: DataFrame, columns: Sequence[str], n_subsets: int
+    ) -> list["Categories"]:
         """The categories of each numbered ``subset`` of the rows."""
         values = rows.unpivot("subset", list(columns), "name", "value").dropna()
         order = ["subset", "name", "value"]
@@ -35,7 +37,7 @@ class Categories:
         def of_subset(no: int) -> Categories:
             own = [row[1:] for row in figures if row.subset == no]
             position = F.col("number") - 1 - sum(row[2] for row in figures if row.subset < no)
-            table = numbered.where(F.col("subset") == no).withColumn("position", position.cast("int"))
+            table = numbered.withColumn("position", position.cast("int")).where(f"subset = {no}")
             return cls(
                 {name: count for name, count, _ in own},
                 {name: value for name, _, value in own},
@@ -61,14 +63,14 @@ class Categories:
         return [f"_is_{name}" for name in self.counts]
 
     def with_indicators(self, movies: DataFrame) -> DataFrame:
-        """Add the ``vector_columns``. Null counts as the commonest value, and an unseen one as none."""
+        """Add the ``vector_columns``. Null counts as the commonest value; an unseen one is zero."""
         first = 0
         for (name, count), vector in zip(self.counts.items(), self.vector_columns):
             own = self.table.where(F.col("name") == name)
             places = own.selectExpr("value AS _value", f"position - {first} AS _place")
             filled = movies.withColumn("_value", F.coalesce(name, F.lit(self.commonest[name])))
             joined = lookup_join(filled, places, count, ["_value"], "movie_id", "left")
-            # The declared size spares the encoder a scan. It drops the extra place of unseen values.
+            # The declared size spares the encoder a scan. It drops the last place: unseen values.
             declared = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
             place = F.coalesce("_place", F.lit(count)).alias("_place", metadata=declared)
             placed = joined.select(*movies.columns, place)

@@ -130,7 +130,8 @@ class InputEncoding:
 
     def save(self, folder: Folder) -> None:
         scalings = {name: asdict(scaling) for name, scaling in self.scalings.items()}
-        folder.write_json("encoding.json", {"scalings": scalings, "keywords": asdict(self.keywords)})
+        learned = {"scalings": scalings, "keywords": asdict(self.keywords)}
+        folder.write_json("encoding.json", learned)
         self.categories.save(folder)
 
     @classmethod

@@ -163,5 +163,6 @@ def choose_vocabulary(counts: DataFrame, n_movies: int, settings: TermSettings)
     if not 1 <= settings.min_ngram <= settings.max_ngram:
         raise ValueError(f"{settings} allows no term")
     allowed = F.size(F.split("term", " ")).between(settings.min_ngram, settings.max_ngram)
-    top = counts.where(allowed).orderBy(*most_frequent_first()).limit(settings.max_features).toArrow()
+    ranked = counts.where(allowed).orderBy(*most_frequent_first())
+    top = ranked.limit(settings.max_features).toArrow()
     return Vocabulary.from_counts(list(zip(*top.to_pydict().values())), n_movies)

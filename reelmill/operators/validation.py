@@ -38,7 +38,8 @@ class Candidate:
     @property
     def family(self) -> "Candidate":
         """What candidates must share for one fit to serve them all."""
-        return replace(self, settings=self.settings and replace(self.settings, n_trees=1, max_depth=0))
+        shared = self.settings and replace(self.settings, n_trees=1, max_depth=0)
+        return Candidate(self.kind, shared)
 
     @property
     def description(self) -> tuple:

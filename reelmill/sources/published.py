@@ -145,7 +145,8 @@ class Table(Published):
 
     def _merged(self, patches: list[Folder]) -> DataFrame:
         """The newest row of every key in some patches."""
-        numbered = (p.read_rows("rows").withColumn("patch", F.lit(no)) for no, p in enumerate(patches))
+        tables = (patch.read_rows("rows") for patch in patches)
+        numbered = (rows.withColumn("patch", F.lit(no)) for no, rows in enumerate(tables))
         changes = reduce(DataFrame.unionByName, numbered)
         return last_per_key(changes, [self.key], ["patch"]).drop("patch")
 

@@ -91,7 +91,8 @@ def test_imported_records_without_a_position_keep_their_order(spark, empty_table
 def test_brackets_and_quotes_in_texts_survive_both_layouts(spark, tmp_path, json_lines):
     titles = ["]] a", 'say "]" \\', "[[", '\\"]']
     items = [json.dumps({"title": title, "genres": []}) for title in titles]
-    Path(tmp_path, "a.json").write_text("\n".join(items) if json_lines else f"[{','.join(items)}]\n")
+    content = "\n".join(items) if json_lines else f"[{','.join(items)}]\n"
+    Path(tmp_path, "a.json").write_text(content)
     records = read_json_records(spark, str(tmp_path), json_lines)
     assert rows_of(records.select("ingest_seq", "title")) == list(enumerate(titles, start=1))
 

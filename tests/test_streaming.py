@@ -75,7 +75,8 @@ def test_streamed_records_go_behind_the_untouched_held_ones(spark, data, work):
 
 def test_a_later_record_takes_back_what_the_earlier_one_added(spark, data, work):
     noir, war = named("Noir"), named("War")
-    land(data, "detail_responses", [reply(1, 7, genres=noir), reply(2, 8, genres=war, vote_average=0.1)])
+    first = [reply(1, 7, genres=noir), reply(2, 8, genres=war, vote_average=0.1)]
+    land(data, "detail_responses", first)
     land(data, "detail_responses", [reply(3, 7, 2, genres=war, vote_average=None)])
     ratings = upserts.stream_genre_ratings(spark, data, work, files_per_batch=1)
     assert rows_of(ratings) == [("War", 2, 0.1)]

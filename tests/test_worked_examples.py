@@ -113,5 +113,6 @@ def five_movies(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", EXAMPLES, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_worked_out_by_hand(spark, five_movies, job):
     columns, condition, expected = EXAMPLES[job]
-    found = spark.sql(f"SELECT {columns} FROM {{rows}} WHERE {condition}", rows=job(spark, five_movies))
+    result = job(spark, five_movies)
+    found = spark.sql(f"SELECT {columns} FROM {{result}} WHERE {condition}", result=result)
     assert rows_of(found) == [pytest.approx(row) for row in expected]
