@@ -10,6 +10,7 @@ from reelmill.llm.batches import numbered
 GRAM_BYTES = 8
 MAX_RUN = 256
 _MULTIPLIER = 0xD6E8FEB86659FD93
+_PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
 class Runs(NamedTuple):
@@ -31,8 +32,7 @@ def bucket_runs(data: bytes, offsets: np.ndarray, depth: int, q: int) -> Runs:
     the q-gram recurs within a stretch, which may then repeat itself.
     """
     hashes = _gram_hashes(data, q)
-    place_mask = np.uint64((1 << len(data).bit_length()) - 1)
-    least = (hashes & ~place_mask) | np.arange(len(hashes), dtype=np.uint64)
+    least = (hashes & ~_PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     for shift in _doubling_shifts(1, depth - q + 1):
         least = np.minimum(least[:-shift], least[shift:])
 
@@ -41,7 +41,7 @@ def bucket_runs(data: bytes, offsets: np.ndarray, depth: int, q: int) -> Runs:
     pieces = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(least)), piece_ends[pieces])
     starts, ends, pieces = (column[starts < ends] for column in (starts, ends, pieces))
-    buckets = hashes[least[starts] & place_mask].view(np.int64)
+    buckets = hashes[least[starts] & _PLACE_BITS].view(np.int64)
 
     first = np.union1d(run_starts(buckets), run_starts(pieces))
     n_grams = np.diff(first, append=len(starts))
