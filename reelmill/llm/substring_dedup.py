@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import run_starts
 from reelmill.llm.batches import numbered, rabin_karp, slices, split_words
-from reelmill.llm.corpus import keyed, stage, text_or_empty, unkeyed, words
+from reelmill.llm.corpus import join_by_key, keyed, stage, text_or_empty, unkeyed, words
 
 WINDOW_WORDS = 20
 SHARD_TEXT_BYTES = 6 << 20
@@ -73,7 +73,7 @@ def remove_repeated_windows(
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     n_removed = F.aggregate(spans, F.lit(0), lambda n, span: n + (span["end"] - span["start"]))
     return unkeyed(
-        rows.join(merged, "key", "left"),
+        join_by_key(rows, merged),
         {
             "text": F.coalesce(F.arrow_udf(_without_spans, "string")(to_cut, "spans"), "row.text"),
             "removed_spans": spans,
