@@ -4,6 +4,7 @@ Every window of words gets a Rabin-Karp hash. Spark deals the hashes into shards
 task counts them and finds each hash's first place. Windows travel in packed rows of about ten
 bytes per window. A slice of the corpus sends only its own first place of a hash, so a passage
 that a third of all documents share weighs no more on its shard than one window per slice.
+The repeats are then dealt out by document, packed likewise, and merged into maximal spans.
 
 Windows are compared by 64-bit hashes: among ``n`` distinct windows, a share of about
 ``n / 2**65`` is mistaken for a repeat.
@@ -17,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.arrays import run_starts
+from reelmill.functions.arrays import run_starts, scramble
 from reelmill.llm.batches import numbered, rabin_karp, slices, split_words
 from reelmill.llm.corpus import join_by_key, keyed, stage, text_or_empty, unkeyed, words
 
@@ -60,14 +61,23 @@ def remove_repeated_windows(
             for part in slices(batch["text"], _SLICE_BYTES):
                 yield from _packets(_windows(batch[part], window), n_shards)
 
-    repeats = (
+    def count_hashes(batches):
+        for repeats in _repeats_in_shard(batches):
+            shards, parts = _dealt(repeats, scramble(repeats[0]), n_shards)
+            packed = pa.array(map(_pack, parts), pa.binary())
+            yield pa.record_batch({"shard": shards, "places": packed})
+
+    def merge_repeats(batches):
+        if repeats := [_unpack(packed.as_py()) for batch in batches for packed in batch["places"]]:
+            yield _spans(np.hstack(repeats), window)
+
+    merged = stage(
         texts.mapInArrow(hash_windows, "shard int, hashes binary, places binary")
         .repartitionById(n_shards, "shard")
-        .mapInArrow(_count_shard, "key long, starts array<int>")
-        .groupBy("key")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+        .mapInArrow(count_hashes, "shard int, places binary")
+        .repartitionById(n_shards, "shard")
+        .mapInArrow(merge_repeats, "key long, spans array<struct<start int, end int>>")
     )
-    merged = stage(repeats.select("key", _merged(F.col("starts"), window).alias("spans")))
 
     spans = F.coalesce("spans", F.array())
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
@@ -103,18 +113,25 @@ def _first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows.compress(~is_later, axis=1), windows[1:].compress(is_later, axis=1)
 
 
+def _dealt(columns: np.ndarray, hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, list]:
+    """The shards that the hashes choose, and each one's columns in their given order."""
+    shards = ((hashes.view(np.uint64) >> 32) * np.uint64(n_shards)) >> 32
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    starts = run_starts(shards[order])
+    parts = np.split(columns.take(order, axis=1), starts, axis=1)[1:]
+    return shards[order[starts]].astype(np.int32), parts
+
+
 def _packets(windows: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
     """A row per shard with the first windows, and one without hashes for the known repeats."""
     if not windows.size:
         return
     first, later = _first_and_later(windows)
-    shards = ((first[0].view(np.uint64) >> 32) * np.uint64(n_shards)) >> 32
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    starts = run_starts(shards[order])
-    parts = np.split(first.take(order, axis=1), starts[1:], axis=1)
+    shards, parts = _dealt(first, first[0], n_shards)
+    any_shard = scramble(windows[1, :1]) % n_shards
     yield pa.record_batch(
         {
-            "shard": np.append(shards[order[starts]], windows[1, 0] % n_shards).astype(np.int32),
+            "shard": np.append(shards, any_shard.astype(np.int32)),
             "hashes": [*(part[0].tobytes() for part in parts), None],
             "places": [*(_pack(part[1:]) for part in parts), _pack(later)],
         }
@@ -130,43 +147,36 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.int64).reshape(2, -1).cumsum(axis=1)
 
 
-def _count_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List a shard's repeated windows. Memory follows its distinct hashes, not its hot ones."""
+def _repeats_in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The places of a shard's repeats. Memory follows its distinct hashes, not its hot ones."""
     held, n_fresh = [], 0
     for batch in batches:
         for hashes, places in zip(batch["hashes"], batch["places"], strict=True):
             places = _unpack(places.as_py())
             if not hashes.is_valid:
-                yield _by_document(places)
+                yield places
                 continue
             held.append(np.vstack([np.frombuffer(hashes.as_py(), np.int64), places]))
             n_fresh += places.shape[1]
             if n_fresh >= _WINDOWS_PER_FOLD:
                 first, later = _first_and_later(np.hstack(held))
                 held, n_fresh = [first], 0
-                yield _by_document(later)
+                yield later
     if n_fresh:
-        yield _by_document(_first_and_later(np.hstack(held))[1])
-
-
-def _by_document(places: np.ndarray) -> pa.RecordBatch:
-    keys, starts = places
-    first = run_starts(keys)
-    lists = pa.ListArray.from_arrays(np.append(first, len(keys)), starts.astype(np.int32))
-    return pa.record_batch({"key": keys[first], "starts": lists})
-
-
-def _merged(starts: Column, window: int) -> Column:
-    """The maximal word ranges that windows with these sorted starts cover."""
-
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier > window, F.lit(True))
-
-    opening = F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start))
-    closing = F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1)))
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a.alias("start"), (b + window).alias("end"))
-    )
+        yield _first_and_later(np.hstack(held))[1]
+
+
+def _spans(places: np.ndarray, window: int) -> pa.RecordBatch:
+    """Per document, the maximal word ranges that the windows at these places cover."""
+    keys, starts = places.take(np.lexsort(places[::-1]), axis=1)
+    documents = run_starts(keys)
+    opening = np.union1d(documents, np.flatnonzero(np.diff(starts) > window) + 1)
+    closing = np.append(opening[1:], len(starts)) - 1
+    bounds = np.array([starts[opening], starts[closing] + window], np.int32)
+    spans = pa.StructArray.from_arrays(list(bounds), ["start", "end"])
+    offsets = np.append(np.searchsorted(opening, documents), len(opening))
+    lists = pa.ListArray.from_arrays(offsets, spans)
+    return pa.record_batch({"key": keys[documents], "spans": lists})
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
