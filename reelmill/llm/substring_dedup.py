@@ -103,14 +103,14 @@ def _windows(documents: pa.RecordBatch, window: int) -> np.ndarray:
 
 
 def _first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Separate the earliest window of each hash from the places of all other windows."""
+    """Separate the earliest window of each hash from all other windows."""
     order = np.argsort(windows[0])
     counts = np.diff(run_starts(windows[0][order]), append=len(order))
     shared = order[np.repeat(counts > 1, counts)]
     shared = shared[np.lexsort(windows.take(shared, axis=1)[::-1])]
     is_later = np.zeros(len(order), bool)
     is_later[np.delete(shared, run_starts(windows[0][shared]))] = True
-    return windows.compress(~is_later, axis=1), windows[1:].compress(is_later, axis=1)
+    return windows.compress(~is_later, axis=1), windows.compress(is_later, axis=1)
 
 
 def _dealt(columns: np.ndarray, hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, list]:
@@ -123,19 +123,15 @@ def _dealt(columns: np.ndarray, hashes: np.ndarray, n_shards: int) -> tuple[np.n
 
 
 def _packets(windows: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """A row per shard with the first windows, and one without hashes for the known repeats."""
-    if not windows.size:
-        return
-    first, later = _first_and_later(windows)
-    shards, parts = _dealt(first, first[0], n_shards)
-    any_shard = scramble(windows[1, :1]) % n_shards
-    yield pa.record_batch(
-        {
-            "shard": np.append(shards, any_shard.astype(np.int32)),
-            "hashes": [*(part[0].tobytes() for part in parts), None],
-            "places": [*(_pack(part[1:]) for part in parts), _pack(later)],
-        }
-    )
+    """Per shard, a row with the first windows, and one without hashes for the known repeats.
+
+    Both go where their hashes say, so a retried task that slices its rows otherwise loses nothing.
+    """
+    for chosen, are_first in zip(_first_and_later(windows), (True, False), strict=True):
+        shards, parts = _dealt(chosen, chosen[0], n_shards)
+        hashes = pa.array([part[0].tobytes() if are_first else None for part in parts], pa.binary())
+        places = pa.array([_pack(part[1:]) for part in parts], pa.binary())
+        yield pa.record_batch({"shard": shards, "hashes": hashes, "places": places})
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -161,9 +157,9 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]
             if n_fresh >= _WINDOWS_PER_FOLD:
                 first, later = _first_and_later(np.hstack(held))
                 held, n_fresh = [first], 0
-                yield later
+                yield later[1:]
     if n_fresh:
-        yield _first_and_later(np.hstack(held))[1]
+        yield _first_and_later(np.hstack(held))[1][1:]
 
 
 def _spans(places: np.ndarray, window: int) -> pa.RecordBatch:
