@@ -32,7 +32,7 @@ def whole_groups(
         for rows in slices(batch[payload], max_bytes):
             part = batch[rows]
             last_group = run_starts(part[group].to_numpy())[-1]
-            if last_group:
+            if last_group or (held and held[0][group][0] != part[group][0]):
                 yield pa.concat_batches([*held, part[:last_group]])
                 held = []
             held.append(part[last_group:])

@@ -63,7 +63,8 @@ def learn_rules(rows: np.ndarray, is_positive: np.ndarray) -> list[Rule]:
         hits, unseen_hits = is_positive[covered], is_positive[covered & pruning]
         precise = all(len(h) and h.mean() >= MIN_PRECISION for h in (hits, unseen_hits))
         if rule and precise and hits.sum() >= MIN_POSITIVES:
-            rules.append(rule)
+            # Of several bounds on one side of a feature, the last is the tightest.
+            rules.append(tuple({(test.feature, test.above): test for test in rule}.values()))
             rows, is_positive = rows[~covered], is_positive[~covered]
         else:
             n_failures += 1
