@@ -39,6 +39,9 @@ def lookup_join(
     """Join to a ``lookup`` of narrow rows: by broadcast if it has few, and else with salt."""
     if n_lookup_rows <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if facts.isStreaming:
+        # Salting would join the stream with itself, and a batch is bounded anyway.
+        return facts.join(lookup, list(keys), how)
     return salted_join(facts, lookup, keys, spread_by, how)
 
 
