@@ -13,7 +13,7 @@ from reelmill.operators import metrics
 from reelmill.operators.classifiers import RANDOM_FOREST, Classifier, Examples, with_prediction
 from reelmill.operators.encoding import InputEncoding
 from reelmill.operators.engagement import LABEL
-from reelmill.operators.forest import ForestSettings, nested_probabilities
+from reelmill.operators.forest import ForestSettings, fits_at_once, nested_probabilities
 from reelmill.session import concurrently, local_frame, materialize
 
 # The forest settings worth trying. A depth of 0 is unlimited.
@@ -72,7 +72,9 @@ def cross_validate(folded: DataFrame, candidates: Sequence[Candidate], n_folds:
     for no, candidate in enumerate(candidates):
         families[candidate.family][no] = candidate
     fits = [partial(_score, *fold, family) for family in families.values() for fold in folds]
-    scored = reduce(DataFrame.unionByName, concurrently(spark, fits))
+    forests = [candidate.settings for candidate in candidates if candidate.settings]
+    at_once = fits_at_once(spark, max(examples.count for examples, _ in folds), forests)
+    scored = reduce(DataFrame.unionByName, concurrently(spark, fits, at_once))
     expected = local_frame(
         spark,
         [

@@ -108,9 +108,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable], at_once: int = MAX_CONCURRENT_JOBS
+) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
