@@ -61,7 +61,7 @@ def test_a_missing_catalogue_reads_as_empty(spark, tmp_path, odd_tables, caplog)
 
 
 def test_clean_and_rejected_rows_add_up_to_the_raw_rows(spark, odd_tables, work):
-    cleaned = cleaning.clean_catalog(spark, odd_tables, work)
+    cleaned = cleaning.clean_catalog(spark, odd_tables, work, run_day="2025-04-01")
     clean = {row.ingest_seq: row for row in cleaned.collect()}
     rejects = cleaning.cleaning_rejects(spark, odd_tables)
     reasons = {row.ingest_seq: row.reason for row in rejects.collect()}
