@@ -1,25 +1,50 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
+Between the steps, every task contracts its bounded share of the links to stars. That settles
+short chains at once, where the steps alone would take several shuffles.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import stage, with_group_figures
 
+LINKS_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links ``(key, root)``, the least node of each node's component as its ``root``.
 
     The least nodes themselves get no row. No step adds links, and a chain halves with each one.
     """
-    links = stage(_downward(links))
-    while not _forms_stars(links):
+    links = stage(links)
+    n_tasks = max(1, math.ceil(links.count() / links_per_task))
+    while True:
+        shares = links.repartitionById(n_tasks, F.hash("key", "root"))
+        links = stage(shares.mapInArrow(_contract, "key long, root long"))
+        if n_tasks == 1 or _forms_stars(links):
+            return links
         links = stage(_small_star(stage(_large_star(links))))
-    return links
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    ends = F.greatest("key", "root").alias("key"), F.least("key", "root").alias("root")
-    return links.where("key != root").select(*ends).distinct()
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node to the least one that this task's links join it with."""
+    if not (parts := [np.array([batch["key"], batch["root"]]) for batch in batches]):
+        return
+    nodes, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    is_linked = nodes != nodes[roots]
+    yield pa.record_batch({"key": nodes[is_linked], "root": nodes[roots[is_linked]]})
 
 
 def _forms_stars(links: DataFrame) -> bool:
@@ -32,7 +57,8 @@ def _forms_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node around it."""
     around = links.selectExpr("stack(2, key, root, root, key) AS (node, neighbour)")
-    greater = with_group_figures(around, "node", least=(F.min, "neighbour")).where("neighbour > node")
+    with_least = with_group_figures(around, "node", least=(F.min, "neighbour"))
+    greater = with_least.where("neighbour > node")
     return greater.select(F.col("neighbour").alias("key"), F.least("least", "node").alias("root"))
 
 

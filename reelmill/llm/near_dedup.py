@@ -36,7 +36,7 @@ from reelmill.llm.prob_minhash import (
     signatures,
     spanning_links,
 )
-from reelmill.operators.skew import salted_join
+from reelmill.operators.skew import lookup_join, salted_join
 
 _SLICE_BYTES = 1 << 20
 # A text counts as at least this large, which bounds the number of texts in a tile.
@@ -117,9 +117,11 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
 def _verified_roots(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """``(key, root)`` for the texts that verified links join with a lesser one."""
     size = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
-    sized = members.join(texts.select("key", size.alias("size")), "key")
-    totals = with_group_figures(stage(sized), "leader", total=(F.sum, "size"))
-    tiled = stage(totals.withColumn("n_tiles", F.ceil(F.col("total") / settings.tile_bytes)))
+    sized = stage(members.join(texts.select("key", size.alias("size")), "key"))
+    n_tiles = F.ceil(F.sum("size") / settings.tile_bytes).alias("n_tiles")
+    crowded = stage(sized.groupBy("leader").agg(n_tiles).where("n_tiles > 1"))
+    n_crowded = crowded.count()
+    tiled = lookup_join(sized, crowded, n_crowded, ["leader"], "key", "left").fillna(1, "n_tiles")
 
     visits_twice = F.pmod(F.xxhash64("key", "leader"), F.lit(_OVERLAP)) == 0
     tiles = F.array_distinct(F.array(_tile(0), F.when(visits_twice, _tile(1)).otherwise(_tile(0))))
@@ -127,11 +129,11 @@ def _verified_roots(members: DataFrame, texts: DataFrame, settings: Settings) ->
     cells = visits.select("key", F.xxhash64("leader", "tile").alias("cell"))
     roots = connected_components(_links(cells, texts, settings))
 
-    cut = tiled.where("n_tiles > 1").drop("total", "n_tiles")
-    if cut.isEmpty():
+    if not n_crowded:
         return roots
-    viable = join_by_key(_viable(cut, texts, settings), roots).withColumn("root", _root())
-    across = _links(_cells_across_tiles(stage(viable), settings), texts, settings)
+    viable = _viable(tiled.where("n_tiles > 1"), n_crowded, texts, settings)
+    classed = stage(join_by_key(viable, roots).withColumn("root", _root()))
+    across = _links(_cells_across_tiles(classed, n_crowded, settings), texts, settings)
     return connected_components(roots.unionByName(across))
 
 
@@ -157,7 +159,7 @@ def _links(cells: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     return together.sortWithinPartitions("cell", "key").mapInArrow(verify, "key long, root long")
 
 
-def _viable(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+def _viable(members: DataFrame, n_leaders: int, texts: DataFrame, settings: Settings) -> DataFrame:
     """Leave out the members whose own shingles weigh too much for any other to be similar.
 
     This is what keeps a crowd of different texts with one common passage from being compared.
@@ -180,13 +182,14 @@ def _viable(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
     unique = holders.where("n = 1").groupBy("key").agg(F.sum("share").alias("unique"))
     shared = 1 - F.coalesce("unique", F.lit(0))
     members = stage(members.join(unique, "key", "left").withColumn("shared", shared))
+    most = members.groupBy("leader").agg(F.max("shared").alias("most"))
     a, b = F.col("shared"), F.col("most")
     in_reach = a * b >= (settings.threshold - BOUND_SLACK) * (a + b - a * b)
-    viable = with_group_figures(members, "leader", most=(F.max, "shared")).where(in_reach)
+    viable = lookup_join(members, most, n_leaders, ["leader"], "key").where(in_reach)
     return viable.select("leader", "key", "size")
 
 
-def _cells_across_tiles(members: DataFrame, settings: Settings) -> DataFrame:
+def _cells_across_tiles(members: DataFrame, n_leaders: int, settings: Settings) -> DataFrame:
     """Cells in which the texts outside a neighbourhood's main class meet all its texts."""
     by_class = members.groupBy("leader", "root").agg(F.sum("size").alias("size"))
     shapes = by_class.groupBy("leader").agg(
@@ -194,7 +197,7 @@ def _cells_across_tiles(members: DataFrame, settings: Settings) -> DataFrame:
         F.ceil(F.sum("size") / settings.tile_bytes).alias("n_tiles"),
         F.ceil((F.sum("size") - F.max("size")) / settings.tile_bytes).alias("n_outer"),
     )
-    shaped = salted_join(members, shapes.where("n_outer > 0"), ["leader"], "key")
+    shaped = lookup_join(members, shapes.where("n_outer > 0"), n_leaders, ["leader"], "key")
 
     def cells(count: str, cell_of) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell_of)

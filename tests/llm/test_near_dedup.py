@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,8 @@ def edited(text, seed, n_edits):
 def test_exact_similarity_and_its_bound_follow_the_definition(one, other):
     shingles = Shingles.of(pa.array([one, other]), 1)
     expected = similarity(shingle_counts(one, 1), shingle_counts(other, 1))
-    assert probability_jaccard(shingles.texts(0, 1), shingles.texts(1, 2)) == pytest.approx(expected)
+    exact = probability_jaccard(shingles.texts(0, 1), shingles.texts(1, 2))
+    assert exact == pytest.approx(expected)
     assert list(spanning_links(shingles, expected)) == [(0, 1)]
     assert list(spanning_links(shingles, expected + 1e-6)) == []
 
@@ -62,10 +63,12 @@ def test_registers_agree_as_often_as_weighted_texts_are_similar():
     assert (signatures(Shingles.of(pa.array(texts[2:3]), 1), 4000) == registers[2]).all()
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark):
+@pytest.mark.parametrize("links_per_task", [15, 1000])
+def test_components_of_a_shuffled_chain_and_a_hub(spark, links_per_task):
     chain = random.Random(0).sample(range(12), 12)
-    links = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(100, 140)), (7, 7)]
-    roots = dict(connected_components(local_frame(spark, links, "key long, root long")).collect())
+    links = [*pairwise(chain), *((900, leaf) for leaf in range(100, 140)), (7, 7)]
+    table = local_frame(spark, links, "key long, root long")
+    roots = dict(connected_components(table, links_per_task).collect())
     assert roots == dict.fromkeys(range(1, 12), 0) | dict.fromkeys([*range(101, 140), 900], 100)
 
 
@@ -93,4 +96,4 @@ def test_texts_that_only_share_a_passage_are_never_compared_across_tiles(spark):
     texts = [f"{prose('passage', 100)} {prose(seed, 20)}" for seed in range(40)]
     members = local_frame(spark, [(0, i, 1) for i in range(40)], "leader long, key long, size int")
     keyed_texts = documents(spark, texts).withColumnRenamed("doc_id", "key")
-    assert near_dedup._viable(members, keyed_texts, Settings()).isEmpty()
+    assert near_dedup._viable(members, 1, keyed_texts, Settings()).isEmpty()
