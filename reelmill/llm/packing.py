@@ -9,11 +9,9 @@ pieces within each length, and a piece's rank tells its sequence and offset.
 import json
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,14 +19,14 @@ from tokenizers import Tokenizer
 from reelmill.llm.batches import numbered, offsets_of, slices, split_words
 from reelmill.llm.bin_patterns import Pattern, pack_histogram
 from reelmill.llm.corpus import keyed, stage, unkeyed
-from reelmill.llm.token_counts import drops_white_space, read_tokenizer
+from reelmill.llm.pre_tokens import SPECIAL, PreTokenizer, drops_white_space, read_tokenizer
+from reelmill.llm.word_memo import remembered
 from reelmill.session import local_frame
 
 CAPACITY = 2048
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
-_SLICE_BYTES = 12 << 20
-_WORDS_PER_CALL = 256
+_SLICE_BYTES = 6 << 20
 
 
 def cut_into_pieces(
@@ -44,18 +42,14 @@ def cut_into_pieces(
     ``doc_id`` is repeated or null. Other input columns are left out. A null or empty text gives
     one piece that holds only ``end_id``, and an empty table gives no piece.
     """
-    definition = read_tokenizer(tokenizer_path)
-    config = json.loads(definition)
-    by_word = drops_white_space(config) and bool(config["added_tokens"])
-    encode = _encode_by_word if by_word else _encode_whole
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_path), {}, {}))
 
     def tokenize(batches):
-        tokenizer = None
+        encoder = None
         for batch in batches:
-            tokenizer = tokenizer or _load(shared.value)
+            encoder = encoder or _Encoder(*shared.value)
             for rows in slices(batch["text"], _SLICE_BYTES):
-                ids, offsets = encode(tokenizer, batch["text"][rows])
+                ids, offsets = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch[rows], ended, np.diff(offsets) + 1, capacity)
 
@@ -107,43 +101,44 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the bounds of each text's ids."""
-    encoded = [
-        np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, ID_TYPE)
-        for text in texts.to_pylist()
-    ]
-    return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode_whole``, but each distinct word is encoded once.
-
-    Many words share a call to the library, with a special token after each to tell them apart.
-    """
-    split = split_words(texts)
-    mark_id, mark = min(tokenizer.get_added_tokens_decoder().items())
-    marked = pc.binary_join_element_wise(split.distinct.cast(pa.string()), mark.content, " ")
-    calls = (
-        "".join(marked[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
-        for start in range(0, len(marked), _WORDS_PER_CALL)
-    )
-    encoded = (tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), ID_TYPE)
-
-    # A word may spell the special token itself; its last mark is the one that ends it.
-    n_marks = pc.count_substring(marked, mark.content).to_numpy()
-    ends = np.flatnonzero(ids == mark_id)[np.cumsum(n_marks) - 1]
-    bounds = np.append(0, ends - np.arange(len(ends)))
-    in_order = pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends)).take(split.codes)
-    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[split.offsets]
+class _Encoder:
+    """The library's encoding. Where words are independent, a worker encodes each only once."""
+
+    def __init__(self, definition: str, word_memo: dict, pre_token_memo: dict):
+        self._word_memo, self._pre_token_memo = word_memo, pre_token_memo
+        self._tokenizer, config = Tokenizer.from_str(definition), json.loads(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._splitter = PreTokenizer(config) if drops_white_space(config) else None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text's ids."""
+        if not self._splitter:
+            encoded = [
+                np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, ID_TYPE)
+                for text in texts.to_pylist()
+            ]
+            return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+        split = split_words(texts)
+        ids = remembered(self._word_memo, split.distinct, self._word_ids).take(split.codes)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets]
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        pre_tokens = self._splitter.split_each(words)
+        encoded = pre_tokens.values.dictionary_encode()
+        distinct_ids = remembered(self._pre_token_memo, encoded.dictionary, self._pre_token_ids)
+        ids = distinct_ids.take(encoded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pre_tokens.offsets), ids.values)
+
+    def _pre_token_ids(self, pre_tokens: pa.Array) -> pa.ListArray:
+        ids, bounds, merge = [], [0], self._tokenizer.model.tokenize
+        for spelt in pre_tokens.to_numpy(zero_copy_only=False):
+            if spelt.startswith(SPECIAL):
+                ids.append(self._tokenizer.token_to_id(spelt.removeprefix(SPECIAL)))
+            else:
+                ids += [token.id for token in merge(spelt)]
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, np.array(ids, ID_TYPE))
 
 
 def _pieces(

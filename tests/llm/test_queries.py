@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reelmill.llm import queries, queries_sql
-from reelmill.llm.token_counts import read_tokenizer
+from reelmill.llm.pre_tokens import read_tokenizer
 from tests.expected import assert_matches_sql
 from tests.llm.corpora import by_id
 from tests.llm.test_suffix_dedup import brute_force
