@@ -1,52 +1,29 @@
 """Count byte-pair tokens without ever building their ids.
 
 The count of a pre-token is its number of initial symbols less the merges that apply to it.
-Counting is one pass without a shuffle; within a slice of texts, each distinct word is merged once.
+Counting is one pass without a shuffle; a worker merges each distinct pre-token only once.
 """
 
 import heapq
 import json
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reelmill.llm.batches import offsets_of, slices, split_words
+from reelmill.llm.pre_tokens import (
+    SPECIAL,
+    PreTokenizer,
+    drops_white_space,
+    is_byte_level_bpe,
+    read_tokenizer,
+)
+from reelmill.llm.word_memo import remembered
 
-DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_SLICE_BYTES = 12 << 20
-_MAX_REMEMBERED = 400_000
-
-# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
-_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_SYMBOLS = {byte: 0x100 + i for i, byte in enumerate(sorted({*range(256)} - _VISIBLE_BYTES))}
-# The normaliser of vocabularies that fold case and white space.
-_FOLDING = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_FIRST_COMBINING_MARK = "̀"
-
-
-def read_tokenizer(path: str | None = None) -> str:
-    """The text of a ``tokenizers`` file; by default of the one in ``$TOKENIZER_DIR``.
-
-    Only the machine that starts the job needs the file.
-    """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-
-
-def drops_white_space(config: dict) -> bool:
-    """Whether a text's tokens are those of its words, so that words can be encoded one by one."""
-    steps = (config["normalizer"] or {}).get("normalizers")
-    return steps == _FOLDING and bool(config["model"].get("end_of_word_suffix"))
+_SLICE_BYTES = 6 << 20
 
 
 def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -82,58 +59,36 @@ def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
 class TokenCounter:
     """Counts tokens as the byte-level BPE of a ``tokenizers`` file would give them."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, word_memo: dict, pre_token_memo: dict):
+        self._word_memo, self._pre_token_memo = word_memo, pre_token_memo
         config = json.loads(definition)
         model = config["model"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self._word_end = model.get("end_of_word_suffix") or ""
-        specials = sorted((token["content"] for token in config["added_tokens"]), key=len)
-        self._special = regex.compile("|".join(map(regex.escape, reversed(specials))) or "(?!)")
-        # The library only normalises and pre-splits here, so it gets no vocabulary.
-        empty = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        self._splitter = Tokenizer.from_str(json.dumps(config | empty))
-        self._word_pattern = None
-        if drops_white_space(config):
-            split = config["pre_tokenizer"]["pretokenizers"][0]
-            self._word_pattern = regex.compile(split["pattern"]["Regex"])
-        self._remembered: dict[str, int] = {}
+        self._splitter, self._by_word = PreTokenizer(config), drops_white_space(config)
 
     def count_all(self, texts: pa.Array) -> np.ndarray:
-        if not self._word_pattern:
-            return np.fromiter(map(self.count, texts.fill_null("").to_pylist()), np.int64)
+        if not self._by_word:
+            return self._count_each(texts.fill_null("")).to_numpy()
         split = split_words(texts)
-        spellings = split.distinct.to_numpy(zero_copy_only=False)
-        counts = np.fromiter(map(self.count, spellings), np.int32)
+        counts = remembered(self._word_memo, split.distinct, self._count_each).to_numpy()
         return np.diff(offsets_of(counts[split.codes])[split.offsets])
 
-    def count(self, text: str) -> int:
-        parts = self._special.split(text)
-        total = len(parts) - 1
-        for part in parts:
-            for pre_token in self._pre_tokens(part):
-                total += self._remembered.get(pre_token) or self._merge(pre_token)
-        return total
-
-    def _pre_tokens(self, text: str) -> list[str]:
-        """The units that merges stay within, spelt with one symbol per byte."""
-        # Below the combining marks, NFC changes nothing and all Unicode versions agree.
-        if self._word_pattern and (text.isascii() or max(text) < _FIRST_COMBINING_MARK):
-            found = self._word_pattern.findall(text.lower())
-            if text.isascii() and text.isprintable():
-                return found
-            return [part.encode().decode("latin-1").translate(_BYTE_SYMBOLS) for part in found]
-        if self._splitter.normalizer is not None:
-            text = self._splitter.normalizer.normalize_str(text)
-        return [part for part, _ in self._splitter.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _merge(self, pre_token: str) -> int:
-        if len(self._remembered) >= _MAX_REMEMBERED:
-            self._remembered.clear()
-        symbols = list(pre_token)
-        symbols[-1] += self._word_end
-        count = self._remembered[pre_token] = len(pre_token) - count_merges(symbols, self._ranks)
-        return count
+    def _count_each(self, texts: pa.Array) -> pa.Array:
+        pre_tokens = self._splitter.split_each(texts)
+        encoded = pre_tokens.values.dictionary_encode()
+        counts = remembered(self._pre_token_memo, encoded.dictionary, self._merge_each)
+        running = offsets_of(counts.take(encoded.indices).to_numpy())
+        return pa.array(np.diff(running[pre_tokens.offsets.to_numpy()]))
+
+    def _merge_each(self, pre_tokens: pa.Array) -> pa.Array:
+        def count(spelt: str) -> int:
+            if spelt.startswith(SPECIAL):
+                return 1
+            return len(spelt) - count_merges([*spelt[:-1], spelt[-1] + self._word_end], self._ranks)
+
+        return pa.array(map(count, pre_tokens.to_numpy(zero_copy_only=False)), pa.int32())
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -145,16 +100,15 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     for one very long word grows as n log n.
     """
     definition = read_tokenizer(tokenizer_path)
-    config = json.loads(definition)
-    if "merges" not in config["model"] or "ByteLevel" not in json.dumps(config["pre_tokenizer"]):
+    if not is_byte_level_bpe(json.loads(definition)):
         raise ValueError("Tokens can be counted only for a byte-level BPE tokenizer")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast((definition, {}, {}))
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = None
         for texts in batches:
-            counter = counter or TokenCounter(shared.value)
+            counter = counter or TokenCounter(*shared.value)
             for rows in slices(texts, _SLICE_BYTES):
                 yield pa.array(counter.count_all(texts[rows]))
 

@@ -7,14 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from reelmill.llm.token_counts import TokenCounter, count_merges, count_tokens, read_tokenizer
+from reelmill.llm import word_memo
+from reelmill.llm.pre_tokens import read_tokenizer
+from reelmill.llm.token_counts import TokenCounter, count_merges, count_tokens
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def counter_and_library(request):
     definition = read_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], request.param)))
-    return TokenCounter(definition), Tokenizer.from_str(definition)
+    return TokenCounter(definition, {}, {}), Tokenizer.from_str(definition)
 
 
 def library_counts(library, texts):
@@ -46,6 +48,20 @@ def test_odd_and_long_texts_count_as_in_the_library(spark):
     assert counts == library_counts(Tokenizer.from_str(read_tokenizer()), texts)
 
 
+def test_a_full_memo_stops_growing_and_stays_right(monkeypatch):
+    monkeypatch.setattr(word_memo, "MAX_WORDS", 3)
+    memo, computed = {}, []
+
+    def lengths(words):
+        computed.extend(words.to_pylist())
+        return pa.array(map(len, words.to_pylist()), pa.int32())
+
+    for words in (["a", "bb"], ["ccc", "a", "dddd"], ["dddd", "bb"], ["bb"]):
+        found = word_memo.remembered(memo, pa.array(words), lengths)
+        assert found.to_pylist() == list(map(len, words))
+    assert computed == ["a", "bb", "ccc", "dddd", "dddd"]
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
     path = str(tmp_path / "words.json")
     Tokenizer(models.WordLevel({"a": 0}, "a")).save(path)
