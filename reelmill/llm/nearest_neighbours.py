@@ -83,7 +83,8 @@ def nearest_neighbours(
     n_query_blocks = 1 + queries.count() // settings.block_size
     filed = _blocks(members, home_leaves("vector"), n_member_blocks, "members")
     asking = _blocks(queries, probed_leaves("vector"), n_query_blocks, "queries")
-    found = _rerank(filed.join(asking, "leaf"), k)
+    # Spark sizes the queries before they fan out to their leaves, and must not broadcast them.
+    found = _rerank(filed.join(asking.hint("merge"), "leaf"), k)
 
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
