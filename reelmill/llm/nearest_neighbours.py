@@ -2,15 +2,18 @@
 
 The forest is grown on a bounded sample and broadcast. Every vector is filed in one leaf per
 tree, and every query picks its leaves from a priority queue that all trees share. Spark brings
-each leaf's vectors and queries together in blocks, where they are ranked by exact distance.
+each subtree's vectors and queries together in blocks, so that a query travels once for all its
+leaves there. Tasks rank the vectors of those leaves by exact distance.
 
 How many leaves a query visits is not guessed: held-out vectors of the sample are searched
 against brute force, and the budget is the one that reaches the wanted recall.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import run_starts
-from reelmill.llm.batches import numbered
+from reelmill.llm.batches import numbered, offsets_of
 from reelmill.llm.corpus import stage
 from reelmill.llm.projection_forest import Forest
 from reelmill.session import SEED, local_frame
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 MAX_SAMPLE_VALUES = 1 << 23
+MAX_BLOCK_VALUES = 1 << 20
 _MAX_HELD_OUT = 200
+_MAX_DISTANCES_AT_ONCE = 1 << 20
 _MAX_PENDING_PAIRS = 1 << 18
 
 logger = logging.getLogger(__name__)
@@ -36,14 +41,16 @@ class Settings:
     """The index and its search.
 
     The forest is grown on at most ``sample_size`` vectors and ``MAX_SAMPLE_VALUES`` numbers, of
-    which a leaf holds ``leaf_size`` or more. Tasks compare blocks of about ``block_size`` vectors.
+    which a leaf holds ``leaf_size`` or more. Every tree costs one shuffled copy of the table; with
+    fewer trees, queries visit more leaves for the same ``recall``. Vectors travel in blocks of up
+    to about ``block_size`` vectors and ``MAX_BLOCK_VALUES`` numbers.
     """
 
-    n_trees: int = 16
+    n_trees: int = 4
     leaf_size: int = 32
     sample_size: int = 30_000
     recall: float = 0.98
-    block_size: int = 1024
+    block_size: int = 8192
 
 
 def nearest_neighbours(
@@ -68,23 +75,26 @@ def nearest_neighbours(
 
     forest, n_probes = _fit(members, dimension, n_members, k, settings)
     planes = spark.sparkContext.broadcast(forest.planes)
+    block_size = max(min(settings.block_size, MAX_BLOCK_VALUES // dimension), 1)
+    height = forest.height_holding(block_size / n_members)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<array<int>>")
     def home_leaves(vectors: pa.Array) -> pa.Array:
-        return _lists(Forest(planes.value).leaves_of(_matrix(vectors)))
+        return _by_subtree(Forest(planes.value).leaves_of(_matrix(vectors)), height)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<array<int>>")
     def probed_leaves(vectors: pa.Array) -> pa.Array:
         searches = map(Forest(planes.value).search, _matrix(vectors))
-        return _lists(np.stack([np.fromiter(islice(s, n_probes), np.int32) for s in searches]))
+        visited = [np.fromiter(islice(search, n_probes), np.int32) for search in searches]
+        return _by_subtree(np.stack(visited), height)
 
     # Median splits keep the leaves even, but all queries may want the same leaf.
-    n_member_blocks = 1 + n_members // (forest.leaves_per_tree * settings.block_size)
-    n_query_blocks = 1 + queries.count() // settings.block_size
-    filed = _blocks(members, home_leaves("vector"), n_member_blocks, "members")
-    asking = _blocks(queries, probed_leaves("vector"), n_query_blocks, "queries")
+    n_member_blocks = 1 + n_members // (forest.leaves_per_tree * block_size)
+    n_query_blocks = 1 + queries.count() // block_size
+    filed = _blocks(members, home_leaves("vector"), height, n_member_blocks, "members")
+    asking = _blocks(queries, probed_leaves("vector"), height, n_query_blocks, "queries")
     # Spark sizes the queries before they fan out to their leaves, and must not broadcast them.
-    found = _rerank(filed.join(asking.hint("merge"), "leaf"), k)
+    found = _rerank(filed.join(asking.hint("merge"), "subtree"), k)
 
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -121,16 +131,37 @@ def _fit(
     return forest, n_probes
 
 
-def _blocks(vectors: DataFrame, leaves: Column, n_blocks: int, name: str) -> DataFrame:
-    """One row per leaf and block, holding the ids and vectors that go there."""
+def _by_subtree(leaves: np.ndarray, height: int) -> pa.ListArray:
+    """Each row of ``leaves``, as one list for every subtree of that ``height`` that it touches."""
+    leaves = np.sort(leaves)
+    opens = np.diff(leaves >> height, prepend=-1) > 0
+    lists = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), leaves.size), leaves.ravel())
+    return pa.ListArray.from_arrays(offsets_of(opens.sum(axis=1)), lists)
+
+
+def _blocks(vectors: DataFrame, leaves: Column, height: int, n_blocks: int, name: str) -> DataFrame:
+    """One row per subtree and block, holding the vectors that go there, with ids and leaves."""
+    subtree = F.shiftright(F.col("leaves")[0], height).alias("subtree")
     return (
-        vectors.withColumn("leaf", F.explode(leaves))
-        .groupBy("leaf", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-        .agg(F.collect_list(F.struct("id", "vector")).alias(name))
-        .select("leaf", name)
+        vectors.withColumn("leaves", F.explode(leaves))
+        .groupBy(subtree, F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        .agg(F.collect_list(F.struct("id", "vector", "leaves")).alias(name))
+        .select("subtree", name)
     )
 
 
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.StructArray) -> "_Vectors":
+        return cls(block.field("id").to_numpy(), _matrix(block.field("vector")))
+
+    def take(self, rows: np.ndarray) -> "_Vectors":
+        return _Vectors(self.ids[rows], self.matrix[rows])
+
+
 def _rerank(block_pairs: DataFrame, k: int) -> DataFrame:
     """Exact distances in each pair of blocks. Only a query's best so far leave the task."""
 
@@ -138,21 +169,42 @@ def _rerank(block_pairs: DataFrame, k: int) -> DataFrame:
         pending, n_pending = [], 0
         for batch in batches:
             for queries, members in zip(batch["queries"], batch["members"], strict=True):
-                pending.append(_nearest_in_block(queries.values, members.values, k))
-                n_pending += len(pending[-1][0])
-                if n_pending > _MAX_PENDING_PAIRS:
-                    yield _best_per_query(pending, k)
-                    pending, n_pending = [], 0
+                for asked, offered in _meetings(queries.values, members.values):
+                    pending.append(_nearest_among(asked, offered, k))
+                    n_pending += len(pending[-1][0])
+                    if n_pending > _MAX_PENDING_PAIRS:
+                        yield _best_per_query(pending, k)
+                        pending, n_pending = [], 0
         if n_pending:
             yield _best_per_query(pending, k)
 
     return block_pairs.mapInArrow(rerank, "query_id long, vec_id long, score double")
 
 
-def _nearest_in_block(queries: pa.StructArray, members: pa.StructArray, k: int) -> tuple:
+def _meetings(
+    queries: pa.StructArray, members: pa.StructArray
+) -> Iterator[tuple[_Vectors, _Vectors]]:
+    """The queries that visit a leaf, a bounded number at a time, with the vectors filed there."""
+    asked, offered = _Vectors.of(queries), _Vectors.of(members)
+    visitors, residents = _rows_by_leaf(queries), _rows_by_leaf(members)
+    for leaf in visitors.keys() & residents.keys():
+        filed = offered.take(residents[leaf])
+        step = max(_MAX_DISTANCES_AT_ONCE // len(filed.ids), 1)
+        for start in range(0, len(visitors[leaf]), step):
+            yield asked.take(visitors[leaf][start : start + step]), filed
+
+
+def _rows_by_leaf(block: pa.StructArray) -> dict[int, np.ndarray]:
+    rows, _ = numbered(block.field("leaves").value_lengths().to_numpy())
+    leaves = block.field("leaves").flatten().to_numpy()
+    order = np.argsort(leaves)
+    starts = run_starts(leaves[order])
+    return dict(zip(leaves[order[starts]].tolist(), np.split(rows[order], starts[1:]), strict=True))
+
+
+def _nearest_among(queries: _Vectors, members: _Vectors, k: int) -> tuple:
     """A matrix product shortlists, with room for its rounding; differences give the scores."""
-    query_ids, ids = queries.field("id").to_numpy(), members.field("id").to_numpy()
-    asked, offered = _matrix(queries.field("vector")), _matrix(members.field("vector"))
+    (query_ids, asked), (ids, offered) = queries, members
     norms = np.einsum("ij,ij->i", offered, offered)
     is_other = query_ids[:, None] != ids
     rough = np.where(is_other, norms - 2 * asked @ offered.T, np.inf)
@@ -176,7 +228,3 @@ def _best_per_query(pairs: list[tuple], k: int) -> pa.RecordBatch:
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

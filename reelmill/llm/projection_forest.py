@@ -34,6 +34,10 @@ class Forest(NamedTuple):
     def leaves_per_tree(self) -> int:
         return self.planes.shape[1]
 
+    def height_holding(self, share: float) -> int:
+        """The height of the tallest subtrees with at most that share of the vectors, or 0."""
+        return max(int(min(share, 1) * self.leaves_per_tree).bit_length() - 1, 0)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector, its leaf in each tree."""
         leaves = []

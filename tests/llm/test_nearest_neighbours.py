@@ -43,6 +43,18 @@ def test_recall_against_brute_force_when_most_rows_are_not_in_the_sample(spark):
     assert n_hits / 1200 >= 0.95
 
 
+def test_the_size_of_the_blocks_changes_no_result(spark):
+    vectors = np.random.default_rng(1).normal(size=(1500, 16)).astype(np.float32)
+    table = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    queries = table.where("vec_id % 25 = 0")
+    # At so low a recall, visiting any leaf more or less would show.
+    parts_of_leaves, subtrees = (
+        nearest_neighbours(table, queries, settings=Settings(recall=0.5, block_size=size)).collect()
+        for size in (20, 400)
+    )
+    assert sorted(parts_of_leaves) == sorted(subtrees)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     rows = [
