@@ -1,7 +1,7 @@
 """Remove word sequences that occurred earlier in the corpus.
 
-Every window of words gets a Rabin-Karp hash. Spark deals the hashes into shards, and each shard's
-task counts them and finds each hash's first place. Windows travel in packed rows of about ten
+Every window of words gets a Rabin-Karp hash. Spark deals the hashes into shards, and tasks count
+them shard by shard and find each hash's first place. Windows travel in packed rows of about ten
 bytes per window. A slice of the corpus sends only its own first place of a hash, so a passage
 that a third of all documents share weighs no more on its shard than one window per slice.
 The repeats are then dealt out by document, packed likewise, and merged into maximal spans.
@@ -12,28 +12,32 @@ Windows are compared by 64-bit hashes: among ``n`` distinct windows, a share of
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.arrays import run_starts, scramble
 from reelmill.llm.batches import numbered, rabin_karp, slices, split_words
 from reelmill.llm.corpus import join_by_key, keyed, stage, text_or_empty, unkeyed, words
+from reelmill.llm.window_packets import MAX_TASKS, PACKETS, Shards, by_shard, has_hashes, pooled
 
 WINDOW_WORDS = 20
 SHARD_TEXT_BYTES = 6 << 20
 _SLICE_BYTES = 4 << 20
 _WINDOWS_PER_FOLD = 1 << 20
+_SPANS = "key long, spans array<struct<start int, end int>>"
 _WORD_AND_SPACE = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 
 
 def remove_repeated_windows(
-    documents: DataFrame, window: int = WINDOW_WORDS, shard_text_bytes: int = SHARD_TEXT_BYTES
+    documents: DataFrame,
+    window: int = WINDOW_WORDS,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    max_tasks: int = MAX_TASKS,
 ) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start earlier.
 
@@ -49,35 +53,36 @@ def remove_repeated_windows(
     Null and empty texts have no words. Of rows that share an id or have none, the one with the
     lesser text is earlier, and of equal rows exactly one is. Texts of any length are processed
     whole, and an empty table gives an empty one.
+
+    A task holds the windows of ``shard_text_bytes`` of text at a time. There are at most
+    ``max_tasks`` tasks, or one per core. Neither setting changes the result.
     """
     rows = keyed(documents)
     texts = rows.select("key", "row.text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, n_bytes // shard_text_bytes)
+    shards = Shards.of(n_bytes // shard_text_bytes, cores, max_tasks)
 
     def hash_windows(batches):
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                yield from _packets(_windows(batch[part], window), n_shards)
+                first, later = _first_and_later(_windows(batch[part], window))
+                # Known repeats too go where their hashes say, so that a retried task that slices
+                # its rows otherwise loses nothing.
+                yield shards.packets(first, routes=first[0])
+                yield shards.packets(later[1:], routes=later[0])
 
     def count_hashes(batches):
-        for repeats in _repeats_in_shard(batches):
-            shards, parts = _dealt(repeats, scramble(repeats[0]), n_shards)
-            packed = pa.array(map(_pack, parts), pa.binary())
-            yield pa.record_batch({"shard": shards, "places": packed})
+        for repeats in pooled(chain.from_iterable(map(_repeats_in_shard, by_shard(batches)))):
+            yield shards.packets(repeats, routes=scramble(repeats[0]))
 
     def merge_repeats(batches):
-        if repeats := [_unpack(packed.as_py()) for batch in batches for packed in batch["places"]]:
-            yield _spans(np.hstack(repeats), window)
-
-    merged = stage(
-        texts.mapInArrow(hash_windows, "shard int, hashes binary, places binary")
-        .repartitionById(n_shards, "shard")
-        .mapInArrow(count_hashes, "shard int, places binary")
-        .repartitionById(n_shards, "shard")
-        .mapInArrow(merge_repeats, "key long, spans array<struct<start int, end int>>")
-    )
+        for repeats in by_shard(batches):
+            yield _spans(np.hstack(list(repeats)), window)
+
+    by_hash = shards.deliver(texts.mapInArrow(hash_windows, PACKETS))
+    by_document = shards.deliver(by_hash.mapInArrow(count_hashes, PACKETS))
+    merged = stage(by_document.mapInArrow(merge_repeats, _SPANS))
 
     spans = F.coalesce("spans", F.array())
     to_cut = F.when(F.col("spans").isNotNull(), F.col("row.text"))
@@ -113,51 +118,19 @@ def _first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows.compress(~is_later, axis=1), windows.compress(is_later, axis=1)
 
 
-def _dealt(columns: np.ndarray, hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, list]:
-    """The shards that the hashes choose, and each one's columns in their given order."""
-    shards = ((hashes.view(np.uint64) >> 32) * np.uint64(n_shards)) >> 32
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    starts = run_starts(shards[order])
-    parts = np.split(columns.take(order, axis=1), starts, axis=1)[1:]
-    return shards[order[starts]].astype(np.int32), parts
-
-
-def _packets(windows: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Per shard, a row with the first windows, and one without hashes for the known repeats.
-
-    Both go where their hashes say, so a retried task that slices its rows otherwise loses nothing.
-    """
-    for chosen, are_first in zip(_first_and_later(windows), (True, False), strict=True):
-        shards, parts = _dealt(chosen, chosen[0], n_shards)
-        hashes = pa.array([part[0].tobytes() if are_first else None for part in parts], pa.binary())
-        places = pa.array([_pack(part[1:]) for part in parts], pa.binary())
-        yield pa.record_batch({"shard": shards, "hashes": hashes, "places": places})
-
-
-def _pack(places: np.ndarray) -> bytes:
-    """Places come in text order, so their differences compress to a byte or two each."""
-    return zstandard.compress(np.diff(places, prepend=0).tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int64).reshape(2, -1).cumsum(axis=1)
-
-
-def _repeats_in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _repeats_in_shard(packets: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The places of a shard's repeats. Memory follows its distinct hashes, not its hot ones."""
     held, n_fresh = [], 0
-    for batch in batches:
-        for hashes, places in zip(batch["hashes"], batch["places"], strict=True):
-            places = _unpack(places.as_py())
-            if not hashes.is_valid:
-                yield places
-                continue
-            held.append(np.vstack([np.frombuffer(hashes.as_py(), np.int64), places]))
-            n_fresh += places.shape[1]
-            if n_fresh >= _WINDOWS_PER_FOLD:
-                first, later = _first_and_later(np.hstack(held))
-                held, n_fresh = [first], 0
-                yield later[1:]
+    for windows in packets:
+        if not has_hashes(windows):
+            yield windows
+            continue
+        held.append(windows)
+        n_fresh += windows.shape[1]
+        if n_fresh >= _WINDOWS_PER_FOLD:
+            first, later = _first_and_later(np.hstack(held))
+            held, n_fresh = [first], 0
+            yield later[1:]
     if n_fresh:
         yield _first_and_later(np.hstack(held))[1][1:]
 

@@ -18,8 +18,11 @@ def brute_force(texts, window):
         yield removed
 
 
-@pytest.mark.parametrize("window, fold", [(20, 1 << 20), (3, 500)])
-def test_matches_brute_force(spark, monkeypatch, window, fold):
+@pytest.mark.parametrize(
+    "window, fold, shard_text_bytes, max_tasks",
+    [(20, 1 << 20, 20_000, 100), (3, 500, 20_000, 100), (3, 500, 1000, 1)],
+)
+def test_matches_brute_force(spark, monkeypatch, window, fold, shard_text_bytes, max_tasks):
     monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_FOLD", fold)
     passage = prose("passage", 60)
     texts = [
@@ -33,7 +36,7 @@ def test_matches_brute_force(spark, monkeypatch, window, fold):
         f"{prose('twice', 25)} | {prose('twice', 25)}",
         prose("long", 30_000),
     ]
-    result = remove_repeated_windows(documents(spark, texts), window, shard_text_bytes=20_000)
+    result = remove_repeated_windows(documents(spark, texts), window, shard_text_bytes, max_tasks)
 
     for row, text, removed in zip(by_id(result), texts, brute_force(texts, window), strict=True):
         assert split(row.text) == [word for i, word in enumerate(split(text)) if i not in removed]
