@@ -3,17 +3,28 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns of ``docs``. ``sf_dir`` is the folder that holds the ``labels`` table.
 The operators' docstrings say what becomes of null, empty and repeated rows.
+
+To write the training sequences themselves::
+
+    spark-submit corpus_pipeline.py --data DIR --work DIR --output DIR
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import read_table, unkeyed
 from reelmill.llm.mixing import draw_copies
 from reelmill.llm.near_dedup import near_duplicate_classes
+from reelmill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from reelmill.llm.queries import TOXIC_FROM, packing_plan, with_mixing_rates, with_toxicity
 from reelmill.llm.suffix_dedup import remove_repeated_bytes
-from reelmill.session import scratch_path, temporary_staging
+from reelmill.session import build_session, temporary_staging
+from reelmill.sources.workspace import Workspace
+
+logger = logging.getLogger("reelmill.llm.pipeline")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +67,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        path = scratch_path(spark, name)
-        with temporary_staging(spark):
-            apply(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    A run with the ``work_dir`` of an earlier one goes on after the last stage that was finished,
+    unless ``documents`` or ``labels`` have changed since. Changed code needs a new folder.
+    """
+    return _resume(Workspace(spark, sf_dir, work_dir), STAGES)
+
+
+def write_sequences(
+    spark: SparkSession, sf_dir: str, output: str, work_dir: str | None = None
+) -> None:
+    """Write the sequences that ``run`` plans, with their token ids, to a new Parquet table."""
+    docs = _resume(Workspace(spark, sf_dir, work_dir), STAGES[:-1])
+    with temporary_staging(spark):
+        assemble_sequences(pack_pieces(cut_into_pieces(docs))).write.parquet(output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", dest="sf_dir", required=True, help="holds documents and labels")
+    parser.add_argument("--work", dest="work_dir", help="keeps each stage's result, to resume from")
+    parser.add_argument("--output", required=True, help="a new folder that gets the sequences")
+    options = vars(parser.parse_args())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    write_sequences(build_session("corpus pipeline"), **options)
+
+
+def _resume(workspace: Workspace, stages: list) -> DataFrame:
+    """Run each stage that has no published result made from the current one before it."""
+    spark, data = workspace.spark, workspace.data
+    docs = read_table(spark, data.path, "documents")
+    inputs = (data / "documents.parquet", data / "labels.parquet")
+    source = "; ".join(f"{table.path}, {table.fingerprint()}" for table in inputs)
+    for name, apply in stages:
+        result = workspace.table(f"corpus_{name}")
+        if not result.stems_from(source):
+            with temporary_staging(spark):
+                result.replace(apply(spark, docs, data.path), source=source)
+        docs, source = result.read(), result.version()
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %d rows in %s", name, docs.count(), result.current().path)
     return docs
 
 
@@ -75,3 +121,7 @@ def _inputs(docs: DataFrame, *more: str) -> DataFrame:
 
 def _restored(rows: DataFrame) -> DataFrame:
     return unkeyed(rows, {"text": F.col("text")})
+
+
+if __name__ == "__main__":
+    main()
