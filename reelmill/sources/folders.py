@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SCHEMA_FILE = "_schema.json"
@@ -46,9 +47,17 @@ class Folder:
         return self._file_system.getContentSummary(self._location).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when the file is rewritten, or the folder gains or loses one."""
-        modified = self._file_system.getFileStatus(self._location).getModificationTime()
-        return f"{self.size()} bytes at {modified}"
+        """A text that changes just when a file at or below this path comes, goes or is rewritten.
+
+        A folder's own time would not do: it ignores subfolders, and object stores make it up.
+        """
+        status = self._file_system.getFileStatus(self._location)
+        if status.isFile():
+            return f"{status.getLen()} bytes at {status.getModificationTime()}"
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        stamps = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        n_files, stamp = files.agg(F.count("*"), stamps).first()
+        return f"{n_files} files stamped {stamp}"
 
     def touch(self, name: str) -> None:
         """Create an empty marker file. Having no content, it cannot be seen half-written."""

@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.plans import ingest
 from reelmill.session import local_frame
 from reelmill.sources import published
+from reelmill.sources.folders import Folder
 from reelmill.sources.json_files import read_json_records, write_json_arrays
 from reelmill.sources.workspace import Workspace
 from tests.expected import rows_of
@@ -21,6 +23,20 @@ def things(spark, *rows):
     return local_frame(spark, rows, "name string, id int")
 
 
+def test_a_fingerprint_follows_the_files_and_not_their_folder(spark, tmp_path):
+    part = tmp_path / "year=2020" / "part-0"
+    part.parent.mkdir()
+    part.write_text("old")
+    os.utime(part, (1000, 1000))
+    folder = Folder(spark, str(tmp_path))
+    before = folder.fingerprint()
+
+    os.utime(tmp_path, (2000, 2000))
+    assert folder.fingerprint() == before
+    part.write_text("new")
+    assert folder.fingerprint() != before
+
+
 def test_a_table_can_be_replaced_from_its_own_rows(spark, table):
     assert not table.exists()
     before = table.replace(things(spark, ("a", 1), ("b", 2)))
