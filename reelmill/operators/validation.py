@@ -4,9 +4,9 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import product
+from itertools import chain, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators import metrics
@@ -68,13 +68,7 @@ def cross_validate(folded: DataFrame, candidates: Sequence[Candidate], n_folds:
     spark = folded.sparkSession
     encodings = InputEncoding.learn_each(folded, [F.col("fold") != no for no in range(n_folds)])
     folds = concurrently(spark, [partial(_encode, folded, *own) for own in enumerate(encodings)])
-    families = defaultdict(dict)
-    for no, candidate in enumerate(candidates):
-        families[candidate.family][no] = candidate
-    fits = [partial(_score, *fold, family) for family in families.values() for fold in folds]
-    forests = [candidate.settings for candidate in candidates if candidate.settings]
-    at_once = fits_at_once(spark, max(examples.count for examples, _ in folds), forests)
-    scored = reduce(DataFrame.unionByName, concurrently(spark, fits, at_once))
+    scored = _score_all(spark, folds, candidates)
     expected = local_frame(
         spark,
         [
@@ -104,6 +98,27 @@ def _encode(folded: DataFrame, fold: int, encoding: InputEncoding) -> tuple[Exam
     return Examples.of(folded.where(F.col("fold") != fold), encoding), held_out
 
 
+def _score_all(
+    spark: SparkSession, folds: list[tuple[Examples, DataFrame]], candidates: Sequence[Candidate]
+) -> DataFrame:
+    """Fit side by side. Memory limits the forests, and the linear models do not queue with them."""
+    families = defaultdict(dict)
+    for no, candidate in enumerate(candidates):
+        families[candidate.family][no] = candidate
+    forest_fits, linear_fits = [], []
+    for shared, family in families.items():
+        fits = forest_fits if shared.kind == RANDOM_FOREST else linear_fits
+        fits.extend(partial(_score, *fold, family) for fold in folds)
+
+    forests = [candidate.settings for candidate in candidates if candidate.settings]
+    at_once = fits_at_once(spark, max(examples.count for examples, _ in folds), forests)
+    queues = [
+        partial(concurrently, spark, forest_fits, at_once),
+        partial(concurrently, spark, linear_fits),
+    ]
+    return reduce(DataFrame.unionByName, chain.from_iterable(concurrently(spark, queues)))
+
+
 def _score(examples: Examples, held_out: DataFrame, family: dict[int, Candidate]) -> DataFrame:
     """Fit once, and score for a whole family. Its largest forest contains the others."""
     keep, first = ["movie_id", "fold", LABEL], next(iter(family.values()))
