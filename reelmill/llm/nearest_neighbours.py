@@ -10,6 +10,7 @@ against brute force, and the budget is the one that reaches the wanted recall.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -29,6 +30,7 @@ from reelmill.session import SEED, local_frame
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 MAX_SAMPLE_VALUES = 1 << 23
 MAX_BLOCK_VALUES = 1 << 20
+_BLOCKS_PER_LANE = 64
 _MAX_HELD_OUT = 200
 _MAX_DISTANCES_AT_ONCE = 1 << 20
 _MAX_PENDING_PAIRS = 1 << 18
@@ -91,10 +93,9 @@ def nearest_neighbours(
     # Median splits keep the leaves even, but all queries may want the same leaf.
     n_member_blocks = 1 + n_members // (forest.leaves_per_tree * block_size)
     n_query_blocks = 1 + queries.count() // block_size
-    filed = _blocks(members, home_leaves("vector"), height, n_member_blocks, "members")
-    asking = _blocks(queries, probed_leaves("vector"), height, n_query_blocks, "queries")
-    # Spark sizes the queries before they fan out to their leaves, and must not broadcast them.
-    found = _rerank(filed.join(asking.hint("merge"), "subtree"), k)
+    filed = _routed(members, home_leaves("vector"), height, n_member_blocks)
+    asking = _routed(queries, probed_leaves("vector"), height, n_query_blocks)
+    found = _rerank(_block_pairs(filed, asking, math.ceil(n_member_blocks / _BLOCKS_PER_LANE)), k)
 
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -139,15 +140,34 @@ def _by_subtree(leaves: np.ndarray, height: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(opens.sum(axis=1)), lists)
 
 
-def _blocks(vectors: DataFrame, leaves: Column, height: int, n_blocks: int, name: str) -> DataFrame:
-    """One row per subtree and block, holding the vectors that go there, with ids and leaves."""
-    subtree = F.shiftright(F.col("leaves")[0], height).alias("subtree")
-    return (
-        vectors.withColumn("leaves", F.explode(leaves))
-        .groupBy(subtree, F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-        .agg(F.collect_list(F.struct("id", "vector", "leaves")).alias(name))
-        .select("subtree", name)
+def _routed(vectors: DataFrame, leaves: Column, height: int, n_blocks: int) -> DataFrame:
+    """An ``entry`` for each vector and ``subtree`` that it goes to, with its ``block`` there."""
+    return vectors.withColumn("leaves", F.explode(leaves)).select(
+        F.shiftright(F.col("leaves")[0], height).alias("subtree"),
+        F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block"),
+        F.struct("id", "vector", "leaves").alias("entry"),
+    )
+
+
+def _block_pairs(filed: DataFrame, asking: DataFrame, n_lanes: int) -> DataFrame:
+    """Each block of a subtree's ``members`` beside each block of its ``queries``.
+
+    A large leaf is split into lanes, which different tasks take. The one shuffle of the members
+    serves both to gather their blocks and to join them.
+    """
+    members = (
+        filed.withColumn("lane", F.col("block") % n_lanes)
+        .repartition("subtree", "lane")
+        .groupBy("subtree", "lane", "block")
+        .agg(F.collect_list("entry").alias("members"))
     )
+    queries = (
+        asking.groupBy("subtree", "block")
+        .agg(F.collect_list("entry").alias("queries"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    )
+    # Spark sizes the queries before they fan out to their leaves, and must not broadcast them.
+    return members.join(queries.hint("merge"), ["subtree", "lane"]).select("members", "queries")
 
 
 class _Vectors(NamedTuple):

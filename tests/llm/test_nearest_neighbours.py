@@ -43,7 +43,8 @@ def test_recall_against_brute_force_when_most_rows_are_not_in_the_sample(spark):
     assert n_hits / 1200 >= 0.95
 
 
-def test_the_size_of_the_blocks_changes_no_result(spark):
+def test_the_size_of_the_blocks_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("reelmill.llm.nearest_neighbours._BLOCKS_PER_LANE", 2)
     vectors = np.random.default_rng(1).normal(size=(1500, 16)).astype(np.float32)
     table = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
     queries = table.where("vec_id % 25 = 0")
