@@ -4,10 +4,10 @@ A document belongs to every domain by its posterior, and to its source in full.
 sampling rate, and a group's expected tokens are the sum of rate times tokens times membership.
 Projected gradient descent finds rates that minimise the squared misses of the targets, each
 divided by the group's size. One step is one aggregate over a narrow table, which tasks reduce to
-a row per source, so a hot source is no heavier than another. Only Spark SQL runs on executors.
+a row per source, so a hot source is no heavier than another. Those rows stay in a table that is
+joined back, so there may be any number of sources. Only Spark SQL runs on executors.
 """
 
-import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import join_by_key, keyed, labelled_sample, stage, unkeyed
 from reelmill.llm.domains import domain_posteriors
-from reelmill.session import SEED
+from reelmill.operators import skew
+from reelmill.session import SEED, local_frame
 
 # A document's memberships sum to 2, which bounds the curvature; any step below 1 descends.
 _STEP = 0.9
-_STEPS_PER_STAGE = 8
+_STEPS_PER_STAGE = 4
+_SOURCES_PER_TASK = 10_000
 _MIN_PROGRESS = 0.002
 
 logger = logging.getLogger(__name__)
@@ -32,8 +34,8 @@ class Mixture:
     """What the mixed corpus should look like. Weights need not sum to 1.
 
     * ``source_weights``: sources that it does not name get weight 0. If it is None, a source's
-      weight is its tokens to the power ``source_exponent``, which tames the large ones; those
-      beyond the ``max_sources`` largest, and rows without a source, then count as one.
+      weight is its tokens to the power ``source_exponent``, which tames the large ones; rows
+      without a source then count as one more source.
     * ``token_share``: the size of the mixed corpus, relative to the input.
     * ``max_rate``: how often a document may be used, on average.
     * ``max_training_rows``: the most labelled documents that the classifier learns from.
@@ -44,7 +46,6 @@ class Mixture:
     domain_weights: Mapping[str, float]
     source_weights: Mapping[str, float] | None = None
     source_exponent: float = 0.5
-    max_sources: int = 1000
     token_share: float = 0.5
     max_rate: float = 1.0
     max_training_rows: int = 10_000
@@ -52,6 +53,26 @@ class Mixture:
     max_steps: int = 200
 
 
+@dataclass(frozen=True)
+class _Groups:
+    """The domains' tokens and wanted shares, and a ``(source, size, share)`` table."""
+
+    sizes: list[float]
+    shares: list[float]
+    sources: DataFrame
+    n_sources: int
+
+
+@dataclass(frozen=True)
+class _Misses:
+    """By how much of its size each group's expected tokens exceed its target."""
+
+    by_domain: list[float]
+    by_source: DataFrame
+    worst: float
+    loss: float
+
+
 def mix(documents: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
     """Give every document its sampling rate, and draw how many copies of it the mix gets.
 
@@ -74,11 +95,8 @@ def mix(documents: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
 
     rows = keyed(documents)
     texts = rows.select("key", "row.source", "row.text")
-    members = stage(domain_posteriors(texts, examples, domains))
-    source_weights = _source_weights(members, mixture)
-    named = _literal(list(source_weights)[1:], "string")
-    place = F.coalesce(F.array_position(named, F.col("source")), F.lit(0)).cast("int")
-    fitted = _fit_rates(members.withColumn("source", place), [*source_weights.values()], mixture)
+    members = domain_posteriors(texts, examples, domains).withColumn("source", _source_key())
+    fitted = _fit_rates(stage(members), mixture)
 
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     uniform = F.shiftrightunsigned(F.xxhash64("key", F.lit(SEED)), 24) / float(1 << 40)
@@ -99,71 +117,106 @@ def draw_copies(mixed: DataFrame) -> DataFrame:
     return drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _literal(values: list, element_type: str) -> Column:
-    """An array constant, built with one call however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
-def _source_weights(members: DataFrame, mixture: Mixture) -> dict[str | None, float]:
-    """The weight of each named source, after that of all the others together."""
-    if mixture.source_weights is not None:
-        return {None: 0.0, **mixture.source_weights}
-    sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.dropna().orderBy(F.desc("size"), "source").limit(mixture.max_sources)
-    named = dict(largest.collect())
-    others = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(named.values())
-    return {name: size**mixture.source_exponent for name, size in {None: others, **named}.items()}
-
-
-def _fit_rates(members: DataFrame, source_weights: list[float], mixture: Mixture) -> DataFrame:
-    """Add ``rate``. Groups are numbered with the domains first, then the sources."""
-    n_domains, n_sources = len(mixture.domain_weights), len(source_weights)
-    sizes = _expected_tokens(members.withColumn("rate", F.lit(1.0)), n_domains, n_sources)
-    budget = mixture.token_share * sum(sizes[:n_domains])
-    targets = [
-        *_shared_out(budget, [*mixture.domain_weights.values()], sizes[:n_domains]),
-        *_shared_out(budget, source_weights, sizes[n_domains:]),
-    ]
+def _source_key() -> Column:
+    """A join key for ``source``, by which null is a source of its own."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _weighted_sources(members: DataFrame, mixture: Mixture) -> DataFrame:
+    """Every source with its ``size`` in tokens, its tokens by domain, and its ``weight``."""
+    by_domain = _sums_by_domain(F.col("n_tokens"), mixture)
+    sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("size"), by_domain)
+    if mixture.source_weights is None:
+        weight = F.pow("size", float(mixture.source_exponent))
+    else:
+        given = [(name, float(weight)) for name, weight in mixture.source_weights.items()]
+        named = local_frame(members.sparkSession, given, "source string, weight double")
+        sizes = sizes.join(named.withColumn("source", _source_key()), "source", "left")
+        weight = F.coalesce("weight", F.lit(0.0))
+    return stage(sizes.withColumn("weight", F.when(F.col("size") > 0, weight).otherwise(0.0)))
+
+
+def _fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add ``rate``. Only the domains' totals and a few sums over the sources are collected."""
+    sources = _weighted_sources(members, mixture)
+    totals = [F.sum(F.col("by_domain")[i]) for i in range(len(mixture.domain_weights))]
+    n_sources, total_weight, *sizes = sources.agg(F.count("*"), F.sum("weight"), *totals).first()
+    if not any(sizes):
+        return members.withColumn("rate", F.lit(0.0))
+    share = (F.col("weight") / (total_weight or 1)).alias("share")
+    n_tasks = n_sources // _SOURCES_PER_TASK + 1
+    sources = stage(sources.select("source", "size", share).coalesce(n_tasks))
+    shares = _shares([*mixture.domain_weights.values()], sizes)
+    groups = _Groups(sizes, shares, sources, n_sources)
 
     start = float(min(mixture.token_share, mixture.max_rate))
     members = members.withColumn("rate", F.lit(start))
-    expected, last_loss = [start * size for size in sizes], float("inf")
-    for step in range(1, mixture.max_steps + 1):
-        groups = zip(expected, targets, sizes, strict=True)
-        misses = [(got - target) / size if size else 0.0 for got, target, size in groups]
-        loss = sum(miss * miss * size for miss, size in zip(misses, sizes, strict=True))
-        if max(map(abs, misses)) <= mixture.tolerance:
-            return members
-        if loss > (1 - _MIN_PROGRESS) * last_loss:
-            break
-        members = members.withColumn("rate", _descend(misses, n_domains, mixture.max_rate))
-        if step % _STEPS_PER_STAGE == 0:
-            members = stage(members)
-        expected, last_loss = _expected_tokens(members, n_domains, n_sources), loss
-    logger.warning("The mixture's targets %s were not met; the fit gives %s", targets, expected)
+    members, worst = _descend(members, groups, mixture.token_share * sum(sizes), mixture)
+    if worst > mixture.tolerance:
+        logger.warning("The mixture's targets were not met; one is off by %.3g of its size", worst)
     return members
 
 
-def _shared_out(budget: float, weights: list[float], sizes: list[float]) -> list[float]:
+def _shares(weights: list[float], sizes: list[float]) -> list[float]:
     present = [weight if size else 0.0 for weight, size in zip(weights, sizes, strict=True)]
     total = sum(present) or 1
-    return [budget * weight / total for weight in present]
-
-
-def _descend(misses: list[float], n_domains: int, max_rate: float) -> Column:
-    """One gradient step, scaled by the document's length and projected onto the allowed rates."""
-    miss = _literal(misses, "double")
-    by_domain = (F.col("posteriors")[i] * miss[i] for i in range(n_domains))
-    gradient = sum(by_domain, miss[F.col("source") + n_domains])
-    return F.least(F.greatest(F.col("rate") - _STEP * gradient, F.lit(0.0)), F.lit(max_rate))
-
-
-def _expected_tokens(members: DataFrame, n_domains: int, n_sources: int) -> list[float]:
-    drawn = members.withColumn("tokens", F.col("rate") * F.col("n_tokens"))
-    by_domain = (F.sum(F.col("tokens") * F.col("posteriors")[i]) for i in range(n_domains))
-    totals = [0.0] * (n_domains + n_sources)
-    for source, *parts in sorted(drawn.groupBy("source").agg(*by_domain).collect()):
-        totals[n_domains + source] = sum(parts)
-        for domain, tokens in enumerate(parts):
-            totals[domain] += tokens
-    return totals
+    return [weight / total for weight in present]
+
+
+def _descend(
+    members: DataFrame, groups: _Groups, budget: float, mixture: Mixture
+) -> tuple[DataFrame, float]:
+    """The members with their ``rate`` fitted to ``budget`` tokens, and the worst miss left."""
+    last_loss = float("inf")
+    for step in range(mixture.max_steps + 1):
+        misses = _misses(_drawn(members, groups, mixture), groups, budget)
+        stalled = misses.loss > (1 - _MIN_PROGRESS) * last_loss
+        if misses.worst <= mixture.tolerance or stalled or step == mixture.max_steps:
+            break
+        rate = F.greatest(F.col("rate") - _STEP * F.col("gradient"), F.lit(0.0))
+        members = _with_gradient(members, groups, misses)
+        members = members.withColumn("rate", F.least(rate, F.lit(mixture.max_rate)))
+        # A salted join reads its input twice, so a chain of them would double with every step.
+        if (step + 1) % _STEPS_PER_STAGE == 0 or groups.n_sources > skew.MAX_BROADCAST_ROWS:
+            members = stage(members)
+        last_loss = misses.loss
+    return members, misses.worst
+
+
+def _sums_by_domain(tokens: Column, mixture: Mixture) -> Column:
+    sums = (F.sum(tokens * F.col("posteriors")[i]) for i in range(len(mixture.domain_weights)))
+    return F.array(*sums).alias("by_domain")
+
+
+def _drawn(members: DataFrame, groups: _Groups, mixture: Mixture) -> DataFrame:
+    """Every source with its ``size``, its ``share``, and its expected tokens ``by_domain``."""
+    both = members.unionByName(groups.sources, allowMissingColumns=True)
+    drawn = both.groupBy("source").agg(
+        F.max("size").alias("size"),
+        F.max("share").alias("share"),
+        _sums_by_domain(F.col("rate") * F.col("n_tokens"), mixture),
+    )
+    return stage(drawn.coalesce(groups.n_sources // _SOURCES_PER_TASK + 1))
+
+
+def _misses(drawn: DataFrame, groups: _Groups, budget: float) -> _Misses:
+    parts = [F.col("by_domain")[i] for i in range(len(groups.sizes))]
+    miss = F.coalesce(F.try_divide(sum(parts) - budget * F.col("share"), "size"), F.lit(0.0))
+    worst, loss, *expected = drawn.agg(
+        F.max(F.abs(miss)), F.sum(miss * miss * F.col("size")), *map(F.sum, parts)
+    ).first()
+    domains = zip(expected, groups.shares, groups.sizes, strict=True)
+    by_domain = [(got - budget * share) / size if size else 0.0 for got, share, size in domains]
+    return _Misses(
+        by_domain,
+        drawn.select("source", miss.alias("miss")),
+        worst=max(worst, *map(abs, by_domain)),
+        loss=loss + sum(m * m * size for m, size in zip(by_domain, groups.sizes, strict=True)),
+    )
+
+
+def _with_gradient(members: DataFrame, groups: _Groups, misses: _Misses) -> DataFrame:
+    """Set ``gradient``, the slope of the loss in a document's rate, scaled by its length."""
+    joined = skew.lookup_join(members, misses.by_source, groups.n_sources, ["source"], "key")
+    by_domain = (F.col("posteriors")[i] * miss for i, miss in enumerate(misses.by_domain))
+    return joined.withColumn("gradient", sum(by_domain, F.col("miss"))).drop("miss")

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from reelmill.llm.mixing import Mixture, draw_copies, mix
+from reelmill.operators import skew
 from reelmill.session import local_frame
 
 
@@ -60,6 +61,26 @@ def test_sources_are_tempered_and_an_absent_domain_is_skipped(corpus):
     assert (drawn["big"] / drawn["small"]) ** 2 == pytest.approx(ratio, rel=0.05)
 
 
+def one_text_per_source(spark, lengths: dict):
+    """A made-up news text of the given length for each source, and the label of the first."""
+    rows = [(i, "news " * length, source) for i, (source, length) in enumerate(lengths.items())]
+    return (
+        local_frame(spark, rows, "doc_id long, text string, source string"),
+        local_frame(spark, [(0, "news")], "doc_id long, domain string"),
+    )
+
+
+@pytest.mark.parametrize("max_broadcast", [skew.MAX_BROADCAST_ROWS, 0])
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    lengths = {None: 9, "": 16} | {f"site{i}": 4 + i % 13 for i in range(2000)}
+    mixed = mix(*one_text_per_source(spark, lengths), Mixture({"news": 1}, token_share=0.5))
+
+    per_weight = 0.5 * sum(lengths.values()) / sum(n**0.5 for n in lengths.values())
+    rates = {source: per_weight / n**0.5 for source, n in lengths.items()}
+    assert dict(mixed.select("source", "rate").collect()) == pytest.approx(rates, abs=0.002)
+
+
 def test_unreachable_targets_give_the_nearest_mix_and_a_warning(corpus, caplog):
     rows = mix(*corpus, Mixture({"news": 1, "code": 9}, token_share=0.6)).collect()
     assert "were not met" in caplog.text
