@@ -6,11 +6,18 @@ Projected gradient descent finds rates that minimise the squared misses of the t
 divided by the group's size. One step is one aggregate over a narrow table, which tasks reduce to
 a row per source, so a hot source is no heavier than another. Those rows stay in a table that is
 joined back, so there may be any number of sources. Only Spark SQL runs on executors.
+
+Unless its size is given, the mix is the largest that meets the targets. Its budget starts at what
+the scarcest group can supply. Domains and sources may allow less together, which the misses reveal:
+price each group's tokens by how far it falls short. A mix that meets the targets is worth its
+budget times the *demand*, the prices weighted by the wanted shares. No mix is worth more than the
+*supply*, all documents of positive worth at the highest rate. So at each step the budget is lowered
+to supply over demand, and never below the largest one that can be met.
 """
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +29,12 @@ from reelmill.session import SEED, local_frame
 
 # A document's memberships sum to 2, which bounds the curvature; any step below 1 descends.
 _STEP = 0.9
+# With many rates at their bound, even steps crawl. These short ones damp what the long one stirs.
+_STEP_CYCLE = (0.5, 1.0, 2.4)
 _STEPS_PER_STAGE = 4
 _SOURCES_PER_TASK = 10_000
 _MIN_PROGRESS = 0.002
+_ROUNDING = 1e-9
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +46,10 @@ class Mixture:
     * ``source_weights``: sources that it does not name get weight 0. If it is None, a source's
       weight is its tokens to the power ``source_exponent``, which tames the large ones; rows
       without a source then count as one more source.
-    * ``token_share``: the size of the mixed corpus, relative to the input.
+    * ``token_share``: the size of the mixed corpus, relative to the input. If it is None, the mix
+      is the largest that meets the targets, so one scarce group can make it small. Only sources
+      that together should fill at most ``tolerance`` of it are taken whole instead. If no size is
+      found to meet the targets, it is the nearest mix of the size that each group could supply.
     * ``max_rate``: how often a document may be used, on average.
     * ``max_training_rows``: the most labelled documents that the classifier learns from.
     * ``tolerance``: the fit ends when each group misses by less than this share of its size, or
@@ -46,7 +59,7 @@ class Mixture:
     domain_weights: Mapping[str, float]
     source_weights: Mapping[str, float] | None = None
     source_exponent: float = 0.5
-    token_share: float = 0.5
+    token_share: float | None = None
     max_rate: float = 1.0
     max_training_rows: int = 10_000
     tolerance: float = 0.002
@@ -71,6 +84,8 @@ class _Misses:
     by_source: DataFrame
     worst: float
     loss: float
+    demand: float
+    last_supply: float
 
 
 def mix(documents: DataFrame, labels: DataFrame, mixture: Mixture) -> DataFrame:
@@ -149,12 +164,11 @@ def _fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
     shares = _shares([*mixture.domain_weights.values()], sizes)
     groups = _Groups(sizes, shares, sources, n_sources)
 
-    start = float(min(mixture.token_share, mixture.max_rate))
-    members = members.withColumn("rate", F.lit(start))
-    members, worst = _descend(members, groups, mixture.token_share * sum(sizes), mixture)
-    if worst > mixture.tolerance:
-        logger.warning("The mixture's targets were not met; one is off by %.3g of its size", worst)
-    return members
+    if mixture.token_share is not None:
+        return _nearest_mix(members, groups, mixture.token_share * sum(sizes), mixture)
+    groups, ceiling = _within_reach(groups, mixture)
+    largest = _largest_mix(members, groups, ceiling, mixture)
+    return _nearest_mix(members, groups, ceiling, mixture) if largest is None else largest
 
 
 def _shares(weights: list[float], sizes: list[float]) -> list[float]:
@@ -163,24 +177,66 @@ def _shares(weights: list[float], sizes: list[float]) -> list[float]:
     return [weight / total for weight in present]
 
 
-def _descend(
-    members: DataFrame, groups: _Groups, budget: float, mixture: Mixture
-) -> tuple[DataFrame, float]:
-    """The members with their ``rate`` fitted to ``budget`` tokens, and the worst miss left."""
-    last_loss = float("inf")
-    for step in range(mixture.max_steps + 1):
+def _within_reach(groups: _Groups, mixture: Mixture) -> tuple[_Groups, float]:
+    """The largest budget of which each group by itself could supply its share.
+
+    A few tiny sources must not shrink the whole mix, so their shares are lowered to what they have.
+    """
+    domains = zip(groups.sizes, groups.shares, strict=True)
+    limit = min((size / share for size, share in domains if share), default=sum(groups.sizes))
+    reach = F.col("size") / F.col("share")
+    bands = groups.sources.where("share > 0").groupBy(F.floor(F.log(1.01, reach)))
+    passed = 0.0
+    for _, least, share in sorted(bands.agg(F.min(reach), F.sum("share")).collect()):
+        passed += share
+        if passed > mixture.tolerance:
+            limit = min(limit, least)
+            break
+    lowered = F.least("share", F.col("size") / limit)
+    total = groups.sources.agg(F.sum(lowered)).first()[0] or 1
+    sources = groups.sources.withColumn("share", lowered / total)
+    return replace(groups, sources=sources), mixture.max_rate * limit * total
+
+
+def _largest_mix(
+    members: DataFrame, groups: _Groups, ceiling: float, mixture: Mixture
+) -> DataFrame | None:
+    """Add the ``rate`` that meets the targets with the most tokens; None if none is found."""
+    members = members.withColumns({"rate": F.lit(float(mixture.max_rate)), "gradient": F.lit(0.0)})
+    budget, demand = ceiling, 0.0
+    for step in range(1, mixture.max_steps + 1):
+        drawn = _drawn(members, groups, mixture)
+        misses = _misses(drawn, groups, budget)
+        if demand > _ROUNDING and misses.last_supply < budget * demand:
+            budget = misses.last_supply / demand
+            misses = _misses(drawn, groups, budget)
+        if budget <= mixture.tolerance * ceiling:
+            break
+        # Misses shrink with the budget, which must not pass for meeting the targets.
+        if misses.worst <= mixture.tolerance * budget / ceiling:
+            logger.info("The targets allow %.4g of the tokens", budget / sum(groups.sizes))
+            return members
+        length, demand = _STEP_CYCLE[(step - 1) % len(_STEP_CYCLE)], misses.demand
+        members = _descend(members, groups, misses, step, length, mixture.max_rate)
+    return None
+
+
+def _nearest_mix(members: DataFrame, groups: _Groups, budget: float, mixture: Mixture) -> DataFrame:
+    """Add the ``rate`` that comes nearest to the targets for ``budget`` tokens."""
+    start = float(min(budget / sum(groups.sizes), mixture.max_rate))
+    members = members.withColumns({"rate": F.lit(start), "gradient": F.lit(0.0)})
+    worst = last_loss = float("inf")
+    for step in range(1, mixture.max_steps + 1):
         misses = _misses(_drawn(members, groups, mixture), groups, budget)
-        stalled = misses.loss > (1 - _MIN_PROGRESS) * last_loss
-        if misses.worst <= mixture.tolerance or stalled or step == mixture.max_steps:
+        worst = misses.worst
+        if worst <= mixture.tolerance:
+            return members
+        if misses.loss > (1 - _MIN_PROGRESS) * last_loss:
             break
-        rate = F.greatest(F.col("rate") - _STEP * F.col("gradient"), F.lit(0.0))
-        members = _with_gradient(members, groups, misses)
-        members = members.withColumn("rate", F.least(rate, F.lit(mixture.max_rate)))
-        # A salted join reads its input twice, so a chain of them would double with every step.
-        if (step + 1) % _STEPS_PER_STAGE == 0 or groups.n_sources > skew.MAX_BROADCAST_ROWS:
-            members = stage(members)
+        members = _descend(members, groups, misses, step, _STEP, mixture.max_rate)
         last_loss = misses.loss
-    return members, misses.worst
+    logger.warning("The mixture's targets were not met; a group is off by %.3g of its size", worst)
+    return members
 
 
 def _sums_by_domain(tokens: Column, mixture: Mixture) -> Column:
@@ -189,21 +245,28 @@ def _sums_by_domain(tokens: Column, mixture: Mixture) -> Column:
 
 
 def _drawn(members: DataFrame, groups: _Groups, mixture: Mixture) -> DataFrame:
-    """Every source with its ``size``, its ``share``, and its expected tokens ``by_domain``."""
+    """Every source with its ``size``, ``share``, ``supply`` and expected tokens ``by_domain``."""
+    worth = F.col("n_tokens") * F.greatest(-F.col("gradient"), F.lit(0.0))
     both = members.unionByName(groups.sources, allowMissingColumns=True)
     drawn = both.groupBy("source").agg(
         F.max("size").alias("size"),
         F.max("share").alias("share"),
+        (mixture.max_rate * F.sum(worth)).alias("supply"),
         _sums_by_domain(F.col("rate") * F.col("n_tokens"), mixture),
     )
-    return stage(drawn.coalesce(groups.n_sources // _SOURCES_PER_TASK + 1))
+    n_tasks = groups.n_sources // _SOURCES_PER_TASK + 1
+    return stage(drawn.coalesce(n_tasks)).coalesce(n_tasks)
 
 
 def _misses(drawn: DataFrame, groups: _Groups, budget: float) -> _Misses:
     parts = [F.col("by_domain")[i] for i in range(len(groups.sizes))]
     miss = F.coalesce(F.try_divide(sum(parts) - budget * F.col("share"), "size"), F.lit(0.0))
-    worst, loss, *expected = drawn.agg(
-        F.max(F.abs(miss)), F.sum(miss * miss * F.col("size")), *map(F.sum, parts)
+    worst, loss, surplus, supply, *expected = drawn.agg(
+        F.max(F.abs(miss)),
+        F.sum(miss * miss * F.col("size")),
+        F.sum(miss * F.col("share")),
+        F.sum("supply"),
+        *map(F.sum, parts),
     ).first()
     domains = zip(expected, groups.shares, groups.sizes, strict=True)
     by_domain = [(got - budget * share) / size if size else 0.0 for got, share, size in domains]
@@ -212,11 +275,20 @@ def _misses(drawn: DataFrame, groups: _Groups, budget: float) -> _Misses:
         drawn.select("source", miss.alias("miss")),
         worst=max(worst, *map(abs, by_domain)),
         loss=loss + sum(m * m * size for m, size in zip(by_domain, groups.sizes, strict=True)),
+        demand=-surplus - sum(m * share for m, share in zip(by_domain, groups.shares, strict=True)),
+        last_supply=supply,
     )
 
 
-def _with_gradient(members: DataFrame, groups: _Groups, misses: _Misses) -> DataFrame:
-    """Set ``gradient``, the slope of the loss in a document's rate, scaled by its length."""
+def _descend(
+    members: DataFrame, groups: _Groups, misses: _Misses, step: int, length: float, max_rate: float
+) -> DataFrame:
+    """One gradient step, scaled by the document's length and projected onto the allowed rates."""
     joined = skew.lookup_join(members, misses.by_source, groups.n_sources, ["source"], "key")
     by_domain = (F.col("posteriors")[i] * miss for i, miss in enumerate(misses.by_domain))
-    return joined.withColumn("gradient", sum(by_domain, F.col("miss"))).drop("miss")
+    sloped = joined.withColumn("gradient", sum(by_domain, F.col("miss"))).drop("miss")
+    rate = F.greatest(F.col("rate") - length * F.col("gradient"), F.lit(0.0))
+    moved = sloped.withColumn("rate", F.least(rate, F.lit(max_rate)))
+    # A salted join reads its input twice, so a chain of them would double with every step.
+    is_salted = groups.n_sources > skew.MAX_BROADCAST_ROWS
+    return stage(moved) if is_salted or step % _STEPS_PER_STAGE == 0 else moved

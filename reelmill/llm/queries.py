@@ -22,7 +22,7 @@ SITE_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 JUNK = "junk"
-# Half of the corpus, without repeats: less English and junk, and flatter sources than it has.
+# As much of the corpus as fits, without repeats: less English and junk, and flatter sources.
 MIXTURE = Mixture({"en": 0.45, "de": 0.19, "fr": 0.19, "es": 0.13, JUNK: 0.04})
 TOXIC_FROM = 0.5
 

@@ -81,6 +81,41 @@ def test_each_of_thousands_of_sources_meets_its_own_target(spark, monkeypatch, m
     assert dict(mixed.select("source", "rate").collect()) == pytest.approx(rates, abs=0.002)
 
 
+def test_a_corpus_that_meets_its_targets_is_kept_whole(spark):
+    rows = mix(*one_text_per_source(spark, dict.fromkeys("abc", 9)), Mixture({"news": 1})).collect()
+    assert [(row.rate, row.copies) for row in rows] == [(1, 1)] * 3
+
+
+def test_the_scarcest_source_sets_the_size_unless_its_share_is_negligible(spark):
+    tables = one_text_per_source(spark, {"big": 8000, "small": 4000, "stub": 1})
+    mixed = mix(*tables, Mixture({"news": 1}, {"big": 500, "small": 500, "stub": 1}))
+    rates = dict(mixed.select("source", "rate").collect())
+    assert rates == pytest.approx({"big": 0.5, "small": 1, "stub": 1}, abs=0.002)
+
+
+def two_sources(spark, of_a: list[str], of_b: list[str]):
+    """Made-up labelled texts of equal length, each of which repeats the name of its domain."""
+    kinds = [(kind, "a") for kind in of_a] + [(kind, "b") for kind in of_b]
+    rows = [(i, f"{kind} " * 100, source, kind) for i, (kind, source) in enumerate(kinds)]
+    table = local_frame(spark, rows, "doc_id long, text string, source string, domain string")
+    return table.drop("domain"), table.select("doc_id", "domain")
+
+
+def test_the_mix_is_the_largest_that_domains_and_sources_allow_together(spark):
+    # Each group alone allows 8 texts. But a quarter must be code from "a", which has one such text.
+    tables = two_sources(spark, ["news"] * 5 + ["code"], ["code"] * 5)
+    rows = mix(*tables, Mixture({"news": 1, "code": 3}, {"a": 1, "b": 1})).collect()
+    targets = {"news": 1 / 11, "code": 3 / 11, "a": 2 / 11, "b": 2 / 11}
+    assert shares(rows, "rate") == pytest.approx(targets, abs=0.005)
+
+
+def test_targets_that_no_size_meets_do_not_empty_the_corpus(spark, caplog):
+    tables = two_sources(spark, ["news"] * 3, ["code"] * 3)
+    rows = mix(*tables, Mixture({"news": 1, "code": 3}, {"a": 1, "b": 1})).collect()
+    assert "were not met" in caplog.text
+    assert sum(row.rate for row in rows) == pytest.approx(4, abs=0.05)
+
+
 def test_unreachable_targets_give_the_nearest_mix_and_a_warning(corpus, caplog):
     rows = mix(*corpus, Mixture({"news": 1, "code": 9}, token_share=0.6)).collect()
     assert "were not met" in caplog.text
