@@ -81,7 +81,8 @@ def test_requests_too_many_to_broadcast_get_the_same_answers(spark, tiny_tables,
 
 
 @pytest.mark.parametrize(
-    "tables, line", [("small_tables", 256), ("small_tables", 12), ("odd_tables", 256)]
+    "tables, line",
+    [("small_tables", 256), ("small_tables", 12), ("odd_tables", 256), ("odd_tables", 1)],
 )
 def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(
     spark, request, monkeypatch, tables, line
@@ -142,11 +143,37 @@ def test_a_huge_group_of_copies_gets_full_lists_from_one_comparison(spark, tmp_p
 
 def test_comparisons_keep_in_step_with_a_crowded_catalogue(spark, tmp_path, monkeypatch, compared):
     monkeypatch.setattr(neighbours, "MOVIES_PER_LINE", 12)
+    totals = []
     for n_movies in (1200, 4800):
+        compared.clear()
         data = crowded_catalogue(tmp_path, n_movies, n_words=24)
         found = recommendation.approx_similar_movies(spark, data)
         assert found.where("similarity >= 0.5").count() >= 0.9 * 5 * n_movies
-    assert compared[1] < 8 * compared[0]
+        totals.append(sum(compared))
+    assert totals[1] < 8 * totals[0]
+
+
+def loose_pairs_catalogue(folder) -> str:
+    """Made-up plots of nine words from a small stock, in pairs that share five of them."""
+    words = ["".join(letters) for letters in product("abcdefghijkl", repeat=3)][:120]
+    draw, plots = random.Random(0), []
+    for _ in range(1000):
+        both = draw.sample(words, 13)
+        plots += [" ".join(both[:9]), " ".join(both[4:])]
+    movies = [stored(no, overview=plot) for no, plot in enumerate(plots)]
+    return write_tables(folder, stored_movies=movies, stop_words=[])
+
+
+def test_splitting_crowded_keys_loses_no_strong_match(spark, tmp_path, monkeypatch):
+    data = loose_pairs_catalogue(tmp_path)
+    vectors, vocabulary = text.saved_vectors(Workspace(spark, data), text.TermSettings(max_ngram=1))
+
+    def n_strong(line: int) -> int:
+        monkeypatch.setattr(neighbours, "MOVIES_PER_LINE", line)
+        found = neighbours.similar_movies(vectors, vocabulary.df, 5)
+        return found.where("similarity >= 0.5").count()
+
+    assert n_strong(line=4) == n_strong(line=2000) > 2000
 
 
 def test_requests_score_a_small_share_of_the_catalogue(spark, tmp_path, compared):
