@@ -5,9 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.session import staging_path
+from reelmill.session import stage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_ROWS_TO_SPREAD = 50_000
 
 
@@ -19,23 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder, and free the shuffle files that made them.
-
-    The table outlives any executor, and a job's peak disk use is that of its largest step
-    rather than the sum of all steps.
-    """
-    spark = frame.sparkSession
-    path = staging_path(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def keyed(documents: DataFrame) -> DataFrame:
     """One ``(key, row)`` per document: a unique number, and all its columns in a struct.
 

@@ -13,6 +13,7 @@ from reelmill.session import concurrently
 from reelmill.sources.workspace import Workspace
 from tests.builders import request, stored, write_tables
 from tests.expected import assert_matches_sql, by_movie, overview_matrix, rows_of
+from tests.stages import finished_stages
 
 
 def test_the_text_job_saves_every_vector_and_its_reports(spark, odd_tables, work):
@@ -105,7 +106,7 @@ def test_similar_movies_have_true_cosines_and_miss_few_strong_ones(
 
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
-    """Gets the number of pairs whenever true cosines are computed."""
+    """Gets the number of pairs whenever pairs with true cosines are passed on."""
     counts, with_cosines = [], similarity.with_cosines
 
     def counting(pairs, *arguments):
@@ -114,6 +115,17 @@ def compared(monkeypatch) -> list[int]:
 
     monkeypatch.setattr(similarity, "with_cosines", counting)
     monkeypatch.setattr(neighbours, "with_cosines", counting)
+
+    def counting_results(search):
+        def counted(*arguments):
+            found = search(*arguments)
+            if n_found := found.count():
+                counts.append(n_found)
+            return found
+
+        return counted
+
+    monkeypatch.setattr(neighbours, "_matches", counting_results(neighbours._matches))
     return counts
 
 
@@ -176,6 +188,23 @@ def test_splitting_crowded_keys_loses_no_strong_match(spark, tmp_path, monkeypat
     assert n_strong(line=4) == n_strong(line=2000) > 2000
 
 
+def test_blocks_and_waves_change_no_list(spark, tmp_path, monkeypatch):
+    data = loose_pairs_catalogue(tmp_path)
+    vectors, vocabulary = text.saved_vectors(Workspace(spark, data), text.TermSettings(max_ngram=1))
+    whole = rows_of(neighbours.similar_movies(vectors, vocabulary.df, 20))
+    monkeypatch.setattr(neighbours, "_MOVIES_PER_BLOCK", 50)
+    monkeypatch.setattr(neighbours, "_MIN_ROWS_PER_WAVE", 9000)
+    assert rows_of(neighbours.similar_movies(vectors, vocabulary.df, 20)) == whole
+
+
+def test_similar_movies_shuffle_no_compared_pairs(spark, tmp_path):
+    data = crowded_catalogue(tmp_path, 4800, n_words=40)
+    vectors, vocabulary = text.saved_vectors(Workspace(spark, data), text.TermSettings(max_ngram=1))
+    with finished_stages(spark) as stages:
+        assert neighbours.similar_movies(vectors, vocabulary.df, 5).count() == 5 * 4800
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100 * 4800
+
+
 def test_requests_score_a_small_share_of_the_catalogue(spark, tmp_path, compared):
     data = crowded_catalogue(tmp_path, 2400, n_words=1000)
     answers = recommendation.recommend_for_requests(spark, data)
