@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from reelmill.operators import neighbours, similarity, skew, tfidf
+from reelmill.operators import neighbours, side_input, similarity, skew, tfidf
 from reelmill.operators.lookups import UnknownTitleError
 from reelmill.operators.projection import leading_axes
 from reelmill.plans import recommendation, recommendation_sql, text, text_sql
@@ -126,6 +126,7 @@ def compared(monkeypatch) -> list[int]:
         return counted
 
     monkeypatch.setattr(neighbours, "_matches", counting_results(neighbours._matches))
+    monkeypatch.setattr(similarity, "_shortlists", counting_results(similarity._shortlists))
     return counts
 
 
@@ -210,3 +211,13 @@ def test_requests_score_a_small_share_of_the_catalogue(spark, tmp_path, compared
     answers = recommendation.recommend_for_requests(spark, data)
     assert_matches_sql(answers, recommendation_sql.RECOMMEND_FOR_REQUESTS, data)
     assert sum(compared) < 0.01 * 240 * 2400
+
+
+def test_requests_with_only_common_terms_shuffle_no_compared_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(side_input, "MAX_BROADCAST_BYTES", 100_000)
+    monkeypatch.setattr(similarity, "_MIN_MOVIES_PER_TASK", 1000)
+    data = crowded_catalogue(tmp_path, 2400, n_words=24)
+    with finished_stages(spark) as stages:
+        answers = recommendation.recommend_for_requests(spark, data)
+        assert_matches_sql(answers, recommendation_sql.RECOMMEND_FOR_REQUESTS, data)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 0.05 * 240 * 2400
