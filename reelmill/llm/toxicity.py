@@ -32,6 +32,7 @@ _SIGNIFICANT = 16.0
 _L2_PENALTY = 3.0
 _SLICE_BYTES = 1 << 17
 _TRAINING_TASKS = 12
+_BUCKETS_PER_RANGE = N_BUCKETS // 32
 
 
 class ToxicityModel(NamedTuple):
@@ -60,7 +61,7 @@ def train_toxicity(
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("label") == i) for i in (0, 1))).first()
     prior = math.log((n_toxic + 0.5) / (n_clean + 1))
 
-    buckets, ratios = _log_count_ratios(*_document_counts(examples), max_features)
+    buckets, ratios = _log_count_ratios(_document_counts(examples), max_features)
     if not len(buckets):
         return ToxicityModel(buckets, ratios, np.zeros(0), prior)
     # Halfway to balancing the classes: the rare one matters more, without flagging too much.
@@ -114,37 +115,49 @@ def _labelled_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     return (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES))
 
 
-def _document_counts(examples: DataFrame) -> np.ndarray:
-    """Per label and bucket, the examples that hold it. Each of the few tasks sends one table."""
+def _document_counts(examples: DataFrame) -> DataFrame:
+    """Per ``bucket`` that occurs, the ``clean`` and the ``toxic`` examples that hold it.
+
+    Each of the few tasks fills one table, and the tables are added up range by range.
+    """
 
     def count_documents(batches):
         counts = np.zeros(2 * N_BUCKETS, np.int32)
         for rows in _labelled_slices(batches):
             owners, buckets, _, _ = count_ngrams(rows["text"])
             np.add.at(counts, rows["label"].to_numpy()[owners] * N_BUCKETS + buckets, np.int32(1))
-        yield pa.record_batch({"counts": [zstandard.compress(counts.tobytes(), 1)]})
+        for first in range(0, N_BUCKETS, _BUCKETS_PER_RANGE):
+            own = counts.reshape(2, -1)[:, first : first + _BUCKETS_PER_RANGE].tobytes()
+            yield pa.record_batch({"first": [first], "counts": [zstandard.compress(own, 1)]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        tables = (zstandard.decompress(part.as_py()) for part in parts["counts"])
+        clean, toxic = sum(np.frombuffer(table, np.int32) for table in tables).reshape(2, -1)
+        seen, first = np.flatnonzero(clean + toxic), parts["first"][0].as_py()
+        return pa.table({"bucket": first + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
-    totals = np.zeros(2 * N_BUCKETS, np.int32)
-    for row in examples.mapInArrow(count_documents, "counts binary").collect():
-        totals += np.frombuffer(zstandard.decompress(row.counts), np.int32)
-    return totals.reshape(2, -1)
+    ranges = examples.mapInArrow(count_documents, "first long, counts binary").groupBy("first")
+    return stage(ranges.applyInArrow(add_up, "bucket long, clean int, toxic int"))
 
 
-def _log_count_ratios(
-    clean: np.ndarray, toxic: np.ndarray, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted buckets that tell the classes apart best, and their naive Bayes ratios."""
-    if not (clean.any() and toxic.any()):
+    n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not (n_clean and n_toxic):
         return np.zeros(0, np.int64), np.zeros(0)
-    share = toxic.sum() / (toxic.sum() + clean.sum())
-    seen = np.flatnonzero(clean + toxic)
-    classes = [(toxic[seen], share), (clean[seen], 1 - share)]
-    total = toxic[seen] + clean[seen]
-    g_statistics = 2 * sum(n * np.log(np.maximum(n, 1) / (total * prior)) for n, prior in classes)
-    n_features = min(max(np.sum(g_statistics >= _SIGNIFICANT), _MIN_FEATURES), max_features)
-    best = np.sort(np.argsort(-g_statistics, kind="stable")[:n_features])
-    in_toxic, in_clean = (n[best] / prior + 2 for n, prior in classes)
-    return seen[best], np.log(in_toxic / in_clean)
+    share = n_toxic / (n_toxic + n_clean)
+    classes = {"toxic": share, "clean": 1 - share}.items()
+    total = F.col("toxic") + F.col("clean")
+    g_statistic = 2 * sum(
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (total * prior)) for name, prior in classes
+    )
+    rated = counts.withColumn("g_statistic", g_statistic)
+    top = rated.orderBy(F.desc("g_statistic"), "bucket").limit(max_features)
+    best = sorted(stage(top).collect(), key=lambda row: (-row.g_statistic, row.bucket))
+    n_features = max(sum(row.g_statistic >= _SIGNIFICANT for row in best), _MIN_FEATURES)
+    best = sorted(best[:n_features])
+    in_toxic, in_clean = (np.array([row[n] for row in best]) / prior + 2 for n, prior in classes)
+    return np.array([row.bucket for row in best], np.int64), np.log(in_toxic / in_clean)
 
 
 def _feature_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:

@@ -13,6 +13,7 @@ from reelmill.llm.queries import is_held_out, toxicity_scores, with_toxicity
 from reelmill.llm.toxicity import score_toxicity, train_toxicity
 from reelmill.session import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.stages import finished_stages
 
 # Made-up insults.
 INSULTS = ["grobnik", "flarghead", "Wuxwit", "quibjaw"]
@@ -65,3 +66,14 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, small_tables):
     flipped = labels.withColumn("toxic", F.abs(F.col("toxic") - is_held_out().cast("int")))
     again = by_id(with_toxicity(corpus, flipped).select("doc_id", "score"))
     assert [row.score for row in again] == pytest.approx([row.score for row in rows], abs=1e-3)
+
+
+def test_training_collects_only_the_chosen_features(spark):
+    # Made-up texts of random letters, which fill many buckets.
+    draw = random.Random(0)
+    rows = [(i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=2000))) for i in range(300)]
+    texts = local_frame(spark, rows, "doc_id long, text string")
+    with finished_stages(spark) as stages:
+        model = train_toxicity(texts, texts.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    assert len(model.buckets) == 128
+    assert max(stage.resultSize() for stage in stages) < 500_000
