@@ -13,12 +13,17 @@ price each group's tokens by how far it falls short. A mix that meets the target
 budget times the *demand*, the prices weighted by the wanted shares. No mix is worth more than the
 *supply*, all documents of positive worth at the highest rate. So at each step the budget is lowered
 to supply over demand, and never below the largest one that can be met.
+
+Descent crawls where groups nearly coincide, as when one source holds most of a domain. Such a fit
+is handed to Newton's method on the prices, whose number of steps hardly depends on that.
 """
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +37,9 @@ _STEP = 0.9
 # With many rates at their bound, even steps crawl. These short ones damp what the long one stirs.
 _STEP_CYCLE = (0.5, 1.0, 2.4)
 _STEPS_PER_STAGE = 4
+_STEPS_BEFORE_NEWTON = 40
+_DAMPING = 0.4
+_PRICE_GROWTH = 0.5
 _SOURCES_PER_TASK = 10_000
 _MIN_PROGRESS = 0.002
 _ROUNDING = 1e-9
@@ -202,9 +210,11 @@ def _largest_mix(
     members: DataFrame, groups: _Groups, ceiling: float, mixture: Mixture
 ) -> DataFrame | None:
     """Add the ``rate`` that meets the targets with the most tokens; None if none is found."""
+    unrated, budget, demand = members, ceiling, 0.0
     members = members.withColumns({"rate": F.lit(float(mixture.max_rate)), "gradient": F.lit(0.0)})
-    budget, demand = ceiling, 0.0
     for step in range(1, mixture.max_steps + 1):
+        if step > _STEPS_BEFORE_NEWTON:
+            return _priced_mix(unrated, groups, ceiling, budget, mixture)
         drawn = _drawn(members, groups, mixture)
         misses = _misses(drawn, groups, budget)
         if demand > _ROUNDING and misses.last_supply < budget * demand:
@@ -221,6 +231,106 @@ def _largest_mix(
     return None
 
 
+def _priced_mix(
+    members: DataFrame, groups: _Groups, ceiling: float, bound: float, mixture: Mixture
+) -> DataFrame | None:
+    """Like ``_largest_mix``, given a ``bound`` on its size, with rates that follow from prices.
+
+    A rate rises smoothly with the document's worth. Steps bring the groups into proportion, and
+    raise the level of the prices, which enlarges the mix until it reaches supply over demand.
+    """
+    prices, sources = [0.0] * len(groups.sizes), groups.sources.withColumn("price", F.lit(0.0))
+    worth, posteriors = F.col("worth"), [F.col("posteriors")[i] for i in range(len(prices))]
+    most, spread = mixture.max_rate * F.col("n_tokens"), F.sqrt(1 + worth * worth)
+    rate, slope = mixture.max_rate * (1 + worth / spread) / 2, most / (2 * spread**3)
+    figures = [
+        *(F.max(name).alias(name) for name in ("size", "share", "price")),
+        F.sum(most * F.greatest(worth, F.lit(0.0))).alias("supply"),
+        _sums_by_domain(F.col("rate") * F.col("n_tokens"), mixture),
+        F.array(*(_sums_by_domain(slope * own, mixture) for own in posteriors)).alias("slopes"),
+    ]
+    tokens = sum(F.col("by_domain")[i] for i in range(len(prices)))
+    totals = [F.sum(tokens), F.sum("supply"), F.sum(F.col("price") * F.col("share"))]
+    n_tasks = groups.n_sources // _SOURCES_PER_TASK + 1
+    for _ in range(mixture.max_steps - _STEPS_BEFORE_NEWTON):
+        priced = sources.select("source", "price")
+        joined = skew.lookup_join(members, priced, groups.n_sources, ["source"], "key")
+        valued = joined.withColumn("worth", F.col("price") + _dot(posteriors, prices))
+        rated = valued.drop("price").withColumn("rate", rate)
+        both = rated.unionByName(sources, allowMissingColumns=True)
+        drawn = stage(both.groupBy("source").agg(*figures).coalesce(n_tasks)).coalesce(n_tasks)
+
+        budget, supply, demand = drawn.agg(*totals).first()
+        demand += _dot(groups.shares, prices)
+        if demand > _ROUNDING:
+            bound = min(bound, supply / demand)
+        if bound <= mixture.tolerance * ceiling:
+            break
+        misses, gap = _misses(drawn, groups, budget), abs(bound - budget) / ceiling
+        is_largest = budget >= (1 - mixture.tolerance) * bound
+        if is_largest and misses.worst <= mixture.tolerance * budget / ceiling:
+            logger.info("The targets allow %.4g of the tokens", budget / sum(groups.sizes))
+            return rated.drop("worth")
+        level = 1 + abs(demand)
+        rise = _PRICE_GROWTH * level if misses.worst < gap and not is_largest else 0.0
+        damping = _DAMPING / (level + max(map(abs, prices)))
+        changes, sources = _newton_step(drawn, groups, misses, budget, rise, damping, gap)
+        prices = np.add(prices, changes).tolist()
+    return None
+
+
+def _newton_step(
+    drawn: DataFrame,
+    groups: _Groups,
+    misses: _Misses,
+    budget: float,
+    rise: float,
+    damping: float,
+    gap: float,
+) -> tuple[list[float], DataFrame]:
+    """The changes of the domains' prices, and the sources with new ones. Demand gains ``rise``.
+
+    Sources share no document, so each is eliminated by itself. That leaves one equation per domain
+    and one for the demand. Damping grows with a group's miss and the ``gap`` to the largest mix.
+    """
+    domains, size = range(len(groups.sizes)), F.col("size")
+    least = gap / 100 + _ROUNDING
+    excess = sum(F.col("by_domain")[i] for i in domains) - budget * F.col("share")
+    ties = [sum(F.col("slopes")[i][j] for j in domains) for i in domains]
+    stiffness = sum(ties) + damping * (F.abs(excess) + least * size)
+    drawn = drawn.withColumns(
+        {
+            "terms": F.array(*ties, "share", excess),
+            "give": F.coalesce(F.try_divide(F.lit(1.0), stiffness), F.lit(0.0)),
+        }
+    )
+    n = len(domains)
+    cells = product(range(n + 1), range(n + 2))
+    slopes, eliminated = drawn.agg(
+        F.array(*(F.expr(f"sum(slopes[{i}][{j}])") for i, j in product(domains, domains))),
+        F.array(*(F.expr(f"sum(terms[{i}] * terms[{j}] * give)") for i, j in cells)),
+    ).first()
+
+    sizes, missed = np.array(groups.sizes), np.array(misses.by_domain)
+    system = np.zeros((n + 1, n + 2))
+    system[:n, :n] = np.reshape(slopes, (n, n))
+    system[:n, :n] += np.diag(damping * sizes * (np.abs(missed) + least) + (sizes == 0))
+    system[:n, n] = system[n, :n] = groups.shares
+    system[:, -1] = *(-sizes * missed), rise
+    system -= np.reshape(eliminated, system.shape)
+    if not system[n, :-1].any():
+        # No group is wanted, so there is no demand to steer.
+        system[n, n] = 1
+    solved = np.linalg.solve(system[:, :-1], system[:, -1]).tolist()
+    pull = _dot([F.col("terms")[i] for i in range(n + 2)], [*solved, 1.0])
+    price = (F.col("price") - F.col("give") * pull).alias("price")
+    return solved[:n], drawn.select("source", "size", "share", price)
+
+
+def _dot(amounts: list, factors: list[float]) -> Column | float:
+    return sum(amount * factor for amount, factor in zip(amounts, factors, strict=True))
+
+
 def _nearest_mix(members: DataFrame, groups: _Groups, budget: float, mixture: Mixture) -> DataFrame:
     """Add the ``rate`` that comes nearest to the targets for ``budget`` tokens."""
     start = float(min(budget / sum(groups.sizes), mixture.max_rate))

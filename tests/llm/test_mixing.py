@@ -109,6 +109,26 @@ def test_the_mix_is_the_largest_that_domains_and_sources_allow_together(spark):
     assert shares(rows, "rate") == pytest.approx(targets, abs=0.005)
 
 
+def test_a_source_that_nearly_is_a_domain_takes_few_passes(spark, monkeypatch, caplog):
+    # Made-up texts. Only the short code text of "a" lets code exceed the half that "b" supplies.
+    texts = [("news", 20_000, "a"), ("code", 100, "a"), ("code", 20_000, "b"), ("news", 0, "c")]
+    rows = [(i, f"{kind} " * n, source, kind) for i, (kind, n, source) in enumerate(texts)]
+    table = local_frame(spark, rows, "doc_id long, text string, source string, domain string")
+    joins, lookup_join = [], skew.lookup_join
+
+    def counting(*arguments):
+        joins.append(arguments)
+        assert len(joins) < 80
+        return lookup_join(*arguments)
+
+    monkeypatch.setattr(skew, "lookup_join", counting)
+    weights = {"news": 0.495, "code": 0.505, "poems": 1}
+    mixture = Mixture(weights, {"a": 1, "b": 1}, tolerance=0.0001)
+    mixed = mix(table.drop("domain"), table.select("doc_id", "domain"), mixture).sort("doc_id")
+    assert [row.rate for row in mixed.collect()] == pytest.approx([0.495, 1, 0.5, 0], abs=0.01)
+    assert "were not met" not in caplog.text
+
+
 def test_targets_that_no_size_meets_do_not_empty_the_corpus(spark, caplog):
     tables = two_sources(spark, ["news"] * 3, ["code"] * 3)
     rows = mix(*tables, Mixture({"news": 1, "code": 3}, {"a": 1, "b": 1})).collect()
