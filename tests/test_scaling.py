@@ -146,3 +146,29 @@ def test_lookups_push_their_filter_and_columns_into_the_scan(spark, tiny_tables,
     assert "GreaterThanOrEqual(vote_count,1000)" in plan
     assert "TakeOrderedAndProject" in plan
     assert "overview" not in plan and "Exchange" not in plan
+
+
+def test_medians_of_ordinary_columns_are_exact_without_sketching_them(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "MAX_SORTED_VALUES", 100)
+    monkeypatch.delattr(summaries, "_measure")
+    columns = {
+        "spread": "exp(randn(1))",
+        "tied": "double(id % 7)",
+        "constant": "2D",
+        "halved": "double(id % 2)",
+    }
+    rows = spark.range(30_000).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    found = summaries.summarize(rows, list(columns), [0, 0.5, 1])
+    for name, values in rows.toPandas().items():
+        wanted = values.quantile([0, 0.5, 1]).to_dict()
+        assert found[name].quantiles == pytest.approx(wanted, rel=1e-12)
+
+
+@pytest.mark.parametrize("outlier", ["1e15D", "double('inf')"])
+def test_quantiles_are_exact_when_an_outlier_leaves_all_values_in_one_bin(
+    spark, monkeypatch, outlier
+):
+    monkeypatch.setattr(summaries, "MAX_SORTED_VALUES", 10)
+    n = 3_000_000
+    rows = spark.range(n + 1).selectExpr(f"if(id < {n}, id * 1000003 % {n}, {outlier}) AS value")
+    assert summarize(rows, ["value"], [0.75])["value"].quantiles == {0.75: 0.75 * n}
