@@ -4,6 +4,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
 
 from reelmill.operators import neighbours, side_input, similarity, skew, tfidf
 from reelmill.operators.lookups import UnknownTitleError
@@ -221,3 +223,18 @@ def test_requests_with_only_common_terms_shuffle_no_compared_pairs(spark, tmp_pa
         answers = recommendation.recommend_for_requests(spark, data)
         assert_matches_sql(answers, recommendation_sql.RECOMMEND_FOR_REQUESTS, data)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 0.05 * 240 * 2400
+
+
+def test_the_map_is_fitted_on_decoded_vectors_that_are_released_afterwards(spark, monkeypatch):
+    used, solve = [], RowMatrix.computeSVD
+
+    def recorded(matrix, *arguments, **options):
+        used.append(rows := matrix._java_matrix_wrapper._java_model.rows())
+        assert rows.getStorageLevel().deserialized() and rows.getStorageLevel().useDisk()
+        return solve(matrix, *arguments, **options)
+
+    monkeypatch.setattr(RowMatrix, "computeSVD", recorded)
+    listed = spark.range(10).selectExpr("array(3D * id, 4D * id) AS vector")
+    axes = leading_axes(listed.withColumn("vector", array_to_vector("vector")), 2, 1)
+    np.testing.assert_allclose(axes, [[0.6], [0.8]])
+    assert [rows.getStorageLevel().useMemory() for rows in used] == [False]
