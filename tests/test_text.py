@@ -7,11 +7,11 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 
-from reelmill.operators import neighbours, side_input, similarity, skew, tfidf
+from reelmill.operators import neighbours, side_input, similarity, skew, tfidf, top_terms
 from reelmill.operators.lookups import UnknownTitleError
 from reelmill.operators.projection import leading_axes
 from reelmill.plans import recommendation, recommendation_sql, text, text_sql
-from reelmill.session import concurrently
+from reelmill.session import concurrently, materialize
 from reelmill.sources.workspace import Workspace
 from tests.builders import request, stored, write_tables
 from tests.expected import assert_matches_sql, by_movie, overview_matrix, rows_of
@@ -238,3 +238,13 @@ def test_the_map_is_fitted_on_decoded_vectors_that_are_released_afterwards(spark
     axes = leading_axes(listed.withColumn("vector", array_to_vector("vector")), 2, 1)
     np.testing.assert_allclose(axes, [[0.6], [0.8]])
     assert [rows.getStorageLevel().useMemory() for rows in used] == [False]
+
+
+def test_typical_terms_read_the_vectors_once(spark):
+    listed = spark.range(4000).selectExpr("id % 2 AS kind", "array(id % 4 / 4D, 0.375D) AS vector")
+    vectors = materialize(listed.withColumn("vector", array_to_vector("vector")))
+    vocabulary = tfidf.Vocabulary.from_counts([("ferry", 3000, 3000), ("night", 4000, 4000)], 4000)
+    with finished_stages(spark) as stages:
+        found = top_terms.typical_terms(vectors, vocabulary, "kind", 1).collect()
+    assert sorted(found) == [(0, 1, "night", 0.375, 2000), (1, 1, "ferry", 0.5, 2000)]
+    assert sum(stage.inputRecords() for stage in stages) < 4100
